@@ -83,12 +83,12 @@ ISO_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 
 def parse_mdy(text: Column) -> Column:
     """Month/day/year text naming a real calendar day → date; anything else → NULL."""
-    return F.when(text.rlike(MDY_PATTERN), F.try_to_date(text, F.lit("M/d/yyyy")))
+    return F.when(text.rlike(MDY_PATTERN), F.try_to_date(text, "M/d/yyyy"))
 
 
 def parse_iso(text: Column) -> Column:
     """Year-month-day text naming a real calendar day → date; anything else → NULL."""
-    return F.when(text.rlike(ISO_PATTERN), F.try_to_date(text, F.lit("yyyy-M-d")))
+    return F.when(text.rlike(ISO_PATTERN), F.try_to_date(text, "yyyy-M-d"))
 
 
 def parse_iso_or_mdy(text: Column) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from starling.functions.columns import parse_decimal, parse_integer, parse_mdy
 from starling.schema import (MONEY_FIELDS, MONEY_LIMIT, RECORD_COLUMNS, RECORD_NAMES,
-                             TEXT_LIMITS)
+                             RECORD_TYPES, TEXT_LIMITS)
 from starling.sources.csv_records import (BOM, ESCAPED_FIELD, STRICT_FIELD, fields_rejoin,
                                           file_records, split_fields, unquote_escaped,
                                           unquote_strict)
@@ -86,26 +86,33 @@ def load_lenient(files: DataFrame, with_position: bool = False
     `with_position` adds `_loaded_at` (the file's modification time) and `_line` (the record's
     first line number) so callers can number rows in load order.
     """
-    recs = file_records(files, skip_escaped_quotes=True).where(F.col("record_no") > 0)
-    header = F.regexp_replace(F.col("header"), f"^{BOM}", "")
-    recs = recs.withColumn("_names", F.transform(split_fields(header, ESCAPED_FIELD),
-                                                 unquote_escaped))
+    wanted = [n for n in RECORD_NAMES if n != "id"]
+
+    def positions(header: Column) -> dict[str, Column]:
+        # Once per file: the header's names and the 1-based field position of every column.
+        names = F.transform(split_fields(F.regexp_replace(header, f"^{BOM}", ""),
+                                         ESCAPED_FIELD), unquote_escaped)
+        return {"_width": F.size(names),
+                "_pos": F.array(*[F.array_position(names, n).cast("int") for n in wanted])}
+
+    recs = file_records(files, skip_escaped_quotes=True, per_file=positions)
+    recs = recs.where(F.col("record_no") > 0)
     raw = split_fields(F.col("record"), ESCAPED_FIELD)
     recs = recs.withColumn("_raw", raw)
     # Lines with too many fields (or broken quoting) are skipped; short lines are padded.
     recs = recs.where(fields_rejoin(F.col("_raw"), F.col("record"))
-                      & (F.size("_raw") <= F.size("_names")))
-    values = F.transform("_raw", lambda r: F.when(
-        (r == "") | (r == '""') | unquote_escaped(r).isin(MISSING_TOKENS), F.lit(None))
-        .otherwise(unquote_escaped(r)))
+                      & (F.size("_raw") <= F.col("_width")))
+    # Empty fields (quoted or not) and the missing-value tokens become NULL.
+    unquoted = F.transform("_raw", unquote_escaped)
+    values = F.transform(unquoted, lambda v: F.when((v == "") | v.isin(MISSING_TOKENS),
+                                                    F.lit(None)).otherwise(v))
     recs = recs.withColumn("_v", values)
     typed = {}
     bad = []
-    for name, dtype in RECORD_COLUMNS:
-        if name == "id":
-            continue
-        pos = F.array_position(F.col("_names"), name)
-        text = F.when(pos > 0, F.try_element_at(F.col("_v"), pos.cast("int")))
+    for i, name in enumerate(wanted):
+        dtype = RECORD_TYPES[name]
+        pos = F.col("_pos")[i]
+        text = F.when(pos > 0, F.try_element_at(F.col("_v"), pos))
         if isinstance(dtype, T.DecimalType):
             wide = parse_decimal(text, T.DecimalType(38, 6))
             target = LENIENT_TYPES[name]
@@ -130,7 +137,7 @@ def load_lenient(files: DataFrame, with_position: bool = False
                .agg(F.min("first_line").alias("first_bad_line"),
                     F.count(F.lit(1)).alias("bad_lines")))
     kept = recs.join(skipped.select("file_name"), "file_name", "left_anti")
-    out_names = [n for n in RECORD_NAMES if n != "id"]
+    out_names = wanted
     position = ([F.col("modified_at").alias("_loaded_at"), F.col("first_line").alias("_line")]
                 if with_position else [])
     rows = kept.select(*out_names, F.col("file_name").alias("source_file"), *position)

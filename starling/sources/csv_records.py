@@ -14,6 +14,8 @@ quote. Everything runs as built-in expressions inside code generation; no Python
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,23 +31,35 @@ LOOSE_FIELD = r'"(?:[^"]++|"")*+"[^,]*+|(?:[^,"][^,]*+)?'
 # doubled quotes inside quotes stand for one.
 ESCAPED_FIELD = r'(?:"(?:[^"\\]++|\\[\s\S]|"")*+")?(?:[^,\\]++|\\[\s\S])*+'
 
+# A quoted field split into (inner text, characters after the closing quote).
+QUOTED_LOOSE = r'^"((?:[^"]++|"")*+)"([\s\S]*+)$'
+QUOTED_ESCAPED = r'^"((?:[^"\\]++|\\[\s\S]|"")*+)"([\s\S]*+)$'
+
 
 def quote_count(line: Column, skip_escaped: bool = False) -> Column:
     text = F.regexp_replace(line, r"\\[\s\S]", "") if skip_escaped else line
     return F.length(text) - F.length(F.regexp_replace(text, '"', ""))
 
 
-def file_records(files: DataFrame, skip_escaped_quotes: bool = False) -> DataFrame:
+def file_records(files: DataFrame, skip_escaped_quotes: bool = False,
+                 per_file: Callable[[Column], dict[str, Column]] | None = None) -> DataFrame:
     """One row per CSV record: file_name, modified_at, header (the file's first line, BOM
     kept), record_no (0 for the header line, then 1, 2, …), first_line (its line number, 1-based)
-    and record (text without the final line terminator)."""
-    lines = (files.repartition("file_name")
-             .select("file_name", "modified_at",
-                     F.split(F.col("content"), "\n").alias("_lines"))
-             .select("file_name", "modified_at",
-                     F.regexp_replace(F.element_at("_lines", 1), "\r$", "").alias("header"),
-                     F.posexplode("_lines").alias("line_no", "line"),
-                     F.size("_lines").alias("_n")))
+    and record (text without the final line terminator).
+
+    `per_file` maps the header column to extra columns computed once per file (for example the
+    position of every wanted column) and carried to each of its records.
+    """
+    by_file = (files.repartition("file_name")
+               .select("file_name", "modified_at",
+                       F.split(F.col("content"), "\n").alias("_lines"))
+               .withColumn("header",
+                           F.regexp_replace(F.element_at("_lines", 1), "\r$", "")))
+    extra = per_file(F.col("header")) if per_file else {}
+    by_file = by_file.withColumns(extra) if extra else by_file
+    lines = by_file.select("file_name", "modified_at", "header", *extra,
+                           F.posexplode("_lines").alias("line_no", "line"),
+                           F.size("_lines").alias("_n"))
     # The text after a final line break is not a line.
     lines = lines.where(~((F.col("line_no") == F.col("_n") - 1) & (F.col("line") == "")))
     w = Window.partitionBy("file_name").orderBy("line_no")
@@ -57,11 +71,12 @@ def file_records(files: DataFrame, skip_escaped_quotes: bool = False) -> DataFra
     grouped = lines.groupBy("file_name", "record_no").agg(
         F.first("modified_at").alias("modified_at"),
         F.first("header").alias("header"),
+        *[F.first(c).alias(c) for c in extra],
         F.min("line_no").alias("_first"),
         F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_parts"))
     text = F.array_join(F.transform("_parts", lambda p: p["line"]), "\n")
     return grouped.select(
-        "file_name", "modified_at", "header", "record_no",
+        "file_name", "modified_at", "header", *extra, "record_no",
         (F.col("_first") + 1).alias("first_line"),
         F.regexp_replace(text, "\r$", "").alias("record"))
 
@@ -87,17 +102,19 @@ def unquote_strict(raw: Column) -> Column:
 
 def unquote_loose(raw: Column) -> Column:
     """Line-reader CSV value: quoted part unescaped, trailing characters kept; empty → ""."""
-    quoted = F.regexp_extract(raw, r'^"((?:[^"]|"")*)"(.*)$', 1)
-    rest = F.regexp_extract(raw, r'^"((?:[^"]|"")*)"([\s\S]*)$', 2)
+    quoted = F.regexp_extract(raw, QUOTED_LOOSE, 1)
+    rest = F.regexp_extract(raw, QUOTED_LOOSE, 2)
     return F.when(raw.startswith('"'),
                   F.concat(F.regexp_replace(quoted, '""', '"'), rest)).otherwise(raw)
 
 
 def unquote_escaped(raw: Column) -> Column:
     """Backslash-escaping CSV value: quotes removed, `\\x` → x, doubled quotes → one."""
-    m = F.regexp_extract(raw, r'^"((?:[^"\\]|\\[\s\S]|"")*)"([\s\S]*)$', 1)
-    rest = F.regexp_extract(raw, r'^"((?:[^"\\]|\\[\s\S]|"")*)"([\s\S]*)$', 2)
+    m = F.regexp_extract(raw, QUOTED_ESCAPED, 1)
+    rest = F.regexp_extract(raw, QUOTED_ESCAPED, 2)
     inner = F.regexp_replace(F.regexp_replace(m, r"\\([\s\S])", "$1"), '""', '"')
     unq = F.regexp_replace(raw, r"\\([\s\S])", "$1")
-    return F.when(raw.startswith('"'),
-                  F.concat(inner, F.regexp_replace(rest, r"\\([\s\S])", "$1"))).otherwise(unq)
+    return (F.when(raw.startswith('"'),
+                   F.concat(inner, F.regexp_replace(rest, r"\\([\s\S])", "$1")))
+            .when(raw.contains("\\"), unq)
+            .otherwise(raw))

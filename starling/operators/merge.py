@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starling.functions.columns import arrival_struct
@@ -65,29 +65,40 @@ def insert_if_absent(target: DataFrame, incoming: DataFrame, key: Sequence[str],
 
 
 def scd1_upsert(target: DataFrame | None, incoming: DataFrame, key: Sequence[str],
-                attrs: Sequence[str], order: Sequence[Column], sk: str) -> DataFrame:
+                attrs: Sequence[str], order: Sequence[Column], sk: str,
+                start: int | None = None, bounded_incoming: bool = False) -> DataFrame:
     """Insert or overwrite every attribute (NULLs too) by business key, keeping surrogate keys.
 
     The target holds `key`, `attrs`, `sk` and `_seq` (the arrival position of the row that
     wrote the current values). An incoming row replaces a stored one only when it arrived
     later, so applying batches in any grouping gives the same table. Keys new to the target
-    are numbered from max(sk) + 1 in order of their first arrival.
+    are numbered from `start` (default max(sk) + 1) in order of their first arrival.
+
+    `bounded_incoming` declares that the incoming rows are a bounded micro-batch: its new keys
+    are then numbered with one window over them instead of the distributed numbering.
     """
+    def number(frame: DataFrame, first: int) -> DataFrame:
+        ordering = [F.col("_first"), *[F.col(k) for k in key]]
+        if bounded_incoming:
+            rank = F.row_number().over(Window.orderBy(*ordering))
+            return frame.withColumn(sk, (rank + F.lit(first - 1)).cast("long"))
+        return dense_number(frame, ordering, sk, first)
+
     latest = last_per_key(incoming, key, attrs, order, keep_order=True)
     first_seen = (incoming.where(_all_present(key)).groupBy(*key)
                   .agg(F.min(arrival_struct(order)).alias("_first")))
     latest = latest.join(first_seen, list(key))
     if target is None:
-        start = 1
+        start = 1 if start is None else start
         merged_old = None
     else:
-        start = (target.agg(F.max(sk)).first()[0] or 0) + 1
+        if start is None:
+            start = (target.agg(F.max(sk)).first()[0] or 0) + 1
         t = target.select(*key, *[F.col(a).alias(f"_t_{a}") for a in attrs],
                           F.col(sk), F.col("_seq").alias("_t_seq"))
         merged_old = latest.join(t, list(key), "full_outer")
     if merged_old is None:
-        return dense_number(latest, [F.col("_first"), *[F.col(k) for k in key]], sk, start) \
-            .select(*key, *attrs, sk, "_seq")
+        return number(latest, start).select(*key, *attrs, sk, "_seq")
     take_new = F.col("_t_seq").isNull() | (F.col("_seq").isNotNull()
                                            & (F.col("_seq") > F.col("_t_seq")))
     chosen = merged_old.select(
@@ -97,6 +108,6 @@ def scd1_upsert(target: DataFrame | None, incoming: DataFrame, key: Sequence[str
         F.when(take_new, F.col("_seq")).otherwise(F.col("_t_seq")).alias("_seq"))
     kept = chosen.where(F.col(sk).isNotNull())
     new = chosen.where(F.col(sk).isNull()).drop(sk)
-    numbered = dense_number(new, [F.col("_first"), *[F.col(k) for k in key]], sk, start)
+    numbered = number(new, start)
     return (kept.select(*key, *attrs, sk, "_seq")
             .unionByName(numbered.select(*key, *attrs, sk, "_seq")))

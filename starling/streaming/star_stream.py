@@ -25,10 +25,9 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starling.functions.keys import dense_number
 from starling.operators.merge import scd1_upsert
 from starling.streaming.messages import classify, decode, quarantine
 
@@ -133,25 +132,30 @@ class Warehouse:
         return self.spark.read.parquet(self.path(table, f"v={last}")).drop("_seq")
 
 
-def _date_upsert(prev: DataFrame | None, good: DataFrame) -> DataFrame:
+def _date_upsert(prev: DataFrame | None, good: DataFrame, start: int) -> DataFrame:
     dates = good.select("sale_date").distinct()
     if prev is not None:
         dates = dates.join(prev.select("sale_date"), "sale_date", "left_anti")
-    start = 1 if prev is None else (prev.agg(F.max("date_sk")).first()[0] or 0) + 1
-    new = dense_number(dates, ["sale_date"], "date_sk", start).withColumns(DATE_PARTS)
-    new = new.select("sale_date", "date_sk", *DATE_PARTS)
+    # New dates of one micro-batch: a bounded set, numbered in one window.
+    rank = F.row_number().over(Window.orderBy("sale_date"))
+    new = dates.withColumn("date_sk", (rank + F.lit(start - 1)).cast("long"))
+    new = new.withColumns(DATE_PARTS).select("sale_date", "date_sk", *DATE_PARTS)
     return new if prev is None else prev.unionByName(new)
 
 
-def _dimension_upsert(prev: DataFrame | None, good: DataFrame, dim: StreamDimension
-                      ) -> DataFrame:
+def _dimension_upsert(prev: DataFrame | None, good: DataFrame, dim: StreamDimension,
+                      start: int) -> DataFrame:
     incoming = good.select(F.col(dim.source_key).alias(dim.key),
                            *[F.col(src).alias(a) for a, src in dim.attrs.items()],
                            *ARRIVAL)
-    merged = scd1_upsert(prev, incoming, [dim.key], list(dim.attrs), ARRIVAL, dim.sk)
+    merged = scd1_upsert(prev, incoming, [dim.key], list(dim.attrs), ARRIVAL, dim.sk,
+                         start=start, bounded_incoming=True)
     return merged.select(dim.key, dim.sk, *dim.attrs, "_seq")
 
 
+SK_COLUMNS = {"dim_date": "date_sk", **{d.table: d.sk for d in STREAM_DIMENSIONS}}
+
+
 def enrich(good: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Six surrogate keys plus quantity, total and the message's own unit price."""
     out = good.select("msg_offset", "published_at", "sale_date", "sale_customer_id",
@@ -196,27 +200,32 @@ def apply_batch(spark: SparkSession, wh: Warehouse, batch: DataFrame, batch_id:
             .parquet(wh.path("quarantine", f"batch={batch_id}"))
         good = decode(classified).persist()
         versions: dict[str, int] = {}
+        max_keys: dict[str, int] = {}
         dims: dict[str, DataFrame] = {}
         has_good = not good.isEmpty()
         for table in ["dim_date", *[d.table for d in STREAM_DIMENSIONS]]:
             old_version = prev[f"{table}_version"] if prev else None
+            old_max = (prev[f"{table}_max_sk"] or 0) if prev else 0
             old = wh.dimension(table, old_version)
             if not has_good and old is not None:
-                versions[table], dims[table] = old_version, old
+                versions[table], dims[table], max_keys[table] = old_version, old, old_max
                 continue
             if table == "dim_date":
-                new = _date_upsert(old, good)
+                new = _date_upsert(old, good, old_max + 1)
             else:
                 spec = next(d for d in STREAM_DIMENSIONS if d.table == table)
-                new = _dimension_upsert(old, good, spec)
+                new = _dimension_upsert(old, good, spec, old_max + 1)
             path = wh.path(table, f"v={batch_id}")
             new.write.mode("overwrite").parquet(path)
             versions[table] = batch_id
             dims[table] = spark.read.parquet(path)
+            max_keys[table] = dims[table].agg(F.max(SK_COLUMNS[table])).first()[0] or 0
             checkpoint(table)
         enriched = enrich(good, dims)
         base = prev["facts"] if prev else 0
-        facts = dense_number(enriched, ARRIVAL, "sale_sk", base + 1)
+        # Facts of one micro-batch: numbered in one window over the bounded batch.
+        rank = F.row_number().over(Window.orderBy(*ARRIVAL))
+        facts = enriched.withColumn("sale_sk", (rank + F.lit(base)).cast("long"))
         facts.write.mode("overwrite") \
             .option("maxRecordsPerFile", 1000) \
             .parquet(wh.path("fact_sales", f"batch={batch_id}"))
@@ -233,7 +242,8 @@ def apply_batch(spark: SparkSession, wh: Warehouse, batch: DataFrame, batch_id:
                 print_rows(written)
         n_facts = written.count()
         marker = {"facts": base + n_facts,
-                  **{f"{t}_version": v for t, v in versions.items()}}
+                  **{f"{t}_version": v for t, v in versions.items()},
+                  **{f"{t}_max_sk": v for t, v in max_keys.items()}}
         spark.createDataFrame([marker]).write.mode("overwrite") \
             .parquet(wh.path("_commits", f"batch={batch_id}"))
     finally:

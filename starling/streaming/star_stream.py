@@ -67,19 +67,23 @@ STREAM_DIMENSIONS = [
                                          "country"]), "supplier_sk"),
 ]
 
-DATE_PARTS = {
-    "year": F.year("sale_date"),
-    "quarter": F.quarter("sale_date"),
-    "month": F.month("sale_date"),
-    "day": F.dayofmonth("sale_date"),
-    # ISO day of week: Monday 1 … Sunday 7 (`dayofweek` would make Sunday 1).
-    "weekday": F.weekday("sale_date") + 1,
-}
+def date_parts() -> dict:
+    """Calendar parts of the date dimension."""
+    return {
+        "year": F.year("sale_date"),
+        "quarter": F.quarter("sale_date"),
+        "month": F.month("sale_date"),
+        "day": F.dayofmonth("sale_date"),
+        # ISO day of week: Monday 1 … Sunday 7 (`dayofweek` would make Sunday 1).
+        "weekday": F.weekday("sale_date") + 1,
+    }
 
 TABLES = ["dim_date", "dim_customer", "dim_seller", "dim_product", "dim_store",
           "dim_supplier", "fact_sales", "quarantine"]
 
-ARRIVAL = [F.col("published_at"), F.col("msg_offset")]
+def arrival() -> list:
+    """Arrival order of messages: publish time, then offset."""
+    return [F.col("published_at"), F.col("msg_offset")]
 
 
 class StopRequested(RuntimeError):
@@ -139,7 +143,7 @@ def _date_upsert(prev: DataFrame | None, good: DataFrame, start: int) -> DataFra
     # New dates of one micro-batch: a bounded set, numbered in one window.
     rank = F.row_number().over(Window.orderBy("sale_date"))
     new = dates.withColumn("date_sk", (rank + F.lit(start - 1)).cast("long"))
-    new = new.withColumns(DATE_PARTS).select("sale_date", "date_sk", *DATE_PARTS)
+    new = new.withColumns(date_parts()).select("sale_date", "date_sk", *date_parts())
     return new if prev is None else prev.unionByName(new)
 
 
@@ -147,8 +151,8 @@ def _dimension_upsert(prev: DataFrame | None, good: DataFrame, dim: StreamDimens
                       start: int) -> DataFrame:
     incoming = good.select(F.col(dim.source_key).alias(dim.key),
                            *[F.col(src).alias(a) for a, src in dim.attrs.items()],
-                           *ARRIVAL)
-    merged = scd1_upsert(prev, incoming, [dim.key], list(dim.attrs), ARRIVAL, dim.sk,
+                           *arrival())
+    merged = scd1_upsert(prev, incoming, [dim.key], list(dim.attrs), arrival(), dim.sk,
                          start=start, bounded_incoming=True)
     return merged.select(dim.key, dim.sk, *dim.attrs, "_seq")
 
@@ -224,7 +228,7 @@ def apply_batch(spark: SparkSession, wh: Warehouse, batch: DataFrame, batch_id:
         enriched = enrich(good, dims)
         base = prev["facts"] if prev else 0
         # Facts of one micro-batch: numbered in one window over the bounded batch.
-        rank = F.row_number().over(Window.orderBy(*ARRIVAL))
+        rank = F.row_number().over(Window.orderBy(*arrival()))
         facts = enriched.withColumn("sale_sk", (rank + F.lit(base)).cast("long"))
         facts.write.mode("overwrite") \
             .option("maxRecordsPerFile", 1000) \

@@ -20,7 +20,9 @@ from starling.streaming.star_stream import (STREAM_DIMENSIONS, StopRequested, St
 from starling.streaming.topic import csv_messages, publish, read_topic
 
 CHUNK_ROWS = 1000
-FILES_PER_BATCH = 1
+# A micro-batch takes up to eight published chunks (at most 8,000 messages); facts are still
+# written in files of at most 1,000 rows.
+FILES_PER_BATCH = 8
 
 
 def _topic(spark: SparkSession, folder: str, root: str) -> str:
@@ -135,7 +137,7 @@ def stream_star(spark: SparkSession, folder: str) -> DataFrame:
     return table_counts(spark, wh.root)
 
 
-def stream_star_restart(spark: SparkSession, folder: str, stop_batch: int = 1,
+def stream_star_restart(spark: SparkSession, folder: str, stop_batch: int = 0,
                         stop_stage: str = "dim_product") -> DataFrame:
     """Stop the streaming star inside a batch, restart it from its checkpoint, and report.
 

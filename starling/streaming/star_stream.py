@@ -204,16 +204,11 @@ def apply_batch(spark: SparkSession, wh: Warehouse, batch: DataFrame, batch_id:
             .parquet(wh.path("quarantine", f"batch={batch_id}"))
         good = decode(classified).persist()
         versions: dict[str, int] = {}
-        max_keys: dict[str, int] = {}
         dims: dict[str, DataFrame] = {}
-        has_good = not good.isEmpty()
         for table in ["dim_date", *[d.table for d in STREAM_DIMENSIONS]]:
             old_version = prev[f"{table}_version"] if prev else None
             old_max = (prev[f"{table}_max_sk"] or 0) if prev else 0
             old = wh.dimension(table, old_version)
-            if not has_good and old is not None:
-                versions[table], dims[table], max_keys[table] = old_version, old, old_max
-                continue
             if table == "dim_date":
                 new = _date_upsert(old, good, old_max + 1)
             else:
@@ -223,7 +218,6 @@ def apply_batch(spark: SparkSession, wh: Warehouse, batch: DataFrame, batch_id:
             new.write.mode("overwrite").parquet(path)
             versions[table] = batch_id
             dims[table] = spark.read.parquet(path)
-            max_keys[table] = dims[table].agg(F.max(SK_COLUMNS[table])).first()[0] or 0
             checkpoint(table)
         enriched = enrich(good, dims)
         base = prev["facts"] if prev else 0
@@ -244,7 +238,15 @@ def apply_batch(spark: SparkSession, wh: Warehouse, batch: DataFrame, batch_id:
                 .parquet(wh.path("tap", f"batch={batch_id}"))
             if options.print_tap:
                 print_rows(written)
-        n_facts = written.count()
+        # One job gathers the batch's fact count and every dimension's largest key.
+        stats = written.agg(F.lit("facts").alias("name"), F.count(F.lit(1)).alias("value"))
+        for table, frame in dims.items():
+            stats = stats.unionByName(frame.agg(F.lit(table).alias("name"),
+                                                F.max(SK_COLUMNS[table]).cast("long")
+                                                .alias("value")))
+        values = {r["name"]: r["value"] or 0 for r in stats.collect()}
+        n_facts = values["facts"]
+        max_keys = {t: values[t] for t in dims}
         marker = {"facts": base + n_facts,
                   **{f"{t}_version": v for t, v in versions.items()},
                   **{f"{t}_max_sk": v for t, v in max_keys.items()}}

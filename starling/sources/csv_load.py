@@ -8,13 +8,13 @@ lenient — fields by header name, backslash escapes, empty fields and NA-like t
           is skipped whole when a number does not convert or a value breaks the relational
           staging limits.
 
-A file's verdict is a grouped aggregate over its bad lines, applied with a `left_anti` join,
-so accepting or rejecting files never funnels their rows through one task or the driver.
+A file's verdict is a window over its own records (records are already partitioned by file
+name), so accepting or rejecting files is one pass that never moves rows between tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,22 +49,40 @@ def load_strict(files: DataFrame) -> tuple[DataFrame, DataFrame]:
         "_shape_ok", fields_rejoin(F.col("_raw"), F.col("record"))
         & (F.size("_raw") == len(RECORD_COLUMNS)))
     recs = recs.withColumn("_v", F.transform("_raw", unquote_strict))
-    typed = {}
-    bad = [~F.col("_shape_ok")]
-    for i, (name, dtype) in enumerate(RECORD_COLUMNS):
-        text = F.try_element_at(F.col("_v"), F.lit(i + 1))
-        value = _convert(text, dtype)
-        typed[name] = value
-        if not isinstance(dtype, T.StringType):
-            bad.append(text.isNotNull() & value.isNull())
-    recs = recs.withColumns(typed).withColumn("_bad", _any(bad))
-    rejected = (recs.where("_bad").groupBy("file_name")
-                .agg(F.min("first_line").alias("first_bad_line"),
-                     F.count(F.lit(1)).alias("bad_lines")))
-    accepted = recs.join(rejected.select("file_name"), "file_name", "left_anti")
-    rows = accepted.select(*RECORD_NAMES, F.col("file_name").alias("source_file"),
-                           F.col("modified_at").alias("loaded_at"))
-    return rows, rejected
+    texts = {f"_t_{name}": F.try_element_at(F.col("_v"), F.lit(i + 1))
+             for i, (name, _) in enumerate(RECORD_COLUMNS)}
+    recs = recs.withColumns(texts)
+    recs = recs.withColumns({name: _convert(F.col(f"_t_{name}"), dtype)
+                             for name, dtype in RECORD_COLUMNS})
+    bad = [~F.col("_shape_ok")] + [
+        F.col(f"_t_{name}").isNotNull() & F.col(name).isNull()
+        for name, dtype in RECORD_COLUMNS if not isinstance(dtype, T.StringType)]
+    recs = _judge_files(recs.withColumn("_bad", _any(bad)))
+    rows = recs.where(~F.col("_file_bad")).select(
+        *RECORD_NAMES, F.col("file_name").alias("source_file"),
+        F.col("modified_at").alias("loaded_at"))
+    return rows, _rejected(recs)
+
+
+def _judge_files(recs: DataFrame) -> DataFrame:
+    """Mark every record of a file that has any bad record.
+
+    Records arrive hash-partitioned by file name, so this window adds no shuffle, and a file
+    is bounded in size, so a window partition never exceeds one file.
+    """
+    return recs.withColumn("_file_bad", F.max("_bad").over(Window.partitionBy("file_name")))
+
+
+def _rejected(recs: DataFrame) -> DataFrame:
+    """Files with bad records, their first bad line and the number of bad records.
+
+    The filter comes after the aggregate on purpose: a filter on `_bad` itself would be pushed
+    below the projections and re-evaluate every conversion inside the predicate.
+    """
+    per_file = recs.groupBy("file_name").agg(
+        F.min(F.when(F.col("_bad"), F.col("first_line"))).alias("first_bad_line"),
+        F.count_if(F.col("_bad")).alias("bad_lines"))
+    return per_file.where(F.col("bad_lines") > 0)
 
 
 # Text tokens the lenient loader reads as missing values.
@@ -107,38 +125,40 @@ def load_lenient(files: DataFrame, with_position: bool = False
     values = F.transform(unquoted, lambda v: F.when((v == "") | v.isin(MISSING_TOKENS),
                                                     F.lit(None)).otherwise(v))
     recs = recs.withColumn("_v", values)
-    typed = {}
-    bad = []
-    for i, name in enumerate(wanted):
-        dtype = RECORD_TYPES[name]
-        pos = F.col("_pos")[i]
-        text = F.when(pos > 0, F.try_element_at(F.col("_v"), pos))
+    recs = recs.withColumns({
+        f"_t_{name}": F.when(F.col("_pos")[i] > 0,
+                             F.try_element_at(F.col("_v"), F.col("_pos")[i]))
+        for i, name in enumerate(wanted)})
+    typed: dict[str, Column] = {}
+    wide: dict[str, Column] = {}
+    for name in wanted:
+        dtype, text = RECORD_TYPES[name], F.col(f"_t_{name}")
         if isinstance(dtype, T.DecimalType):
-            wide = parse_decimal(text, T.DecimalType(38, 6))
-            target = LENIENT_TYPES[name]
-            value = wide.try_cast(target)
-            bad.append(text.isNotNull() & wide.isNull())
-            bad.append(wide.isNotNull() & value.isNull())
-            if name in MONEY_FIELDS:
-                bad.append(F.abs(wide) > F.lit(MONEY_LIMIT).cast("decimal(12,2)"))
+            wide[f"_w_{name}"] = parse_decimal(text, T.DecimalType(38, 6))
+            typed[name] = F.col(f"_w_{name}").try_cast(LENIENT_TYPES[name])
         elif isinstance(dtype, (T.IntegerType, T.LongType)):
-            value = parse_integer(text, dtype)
-            bad.append(text.isNotNull() & value.isNull())
+            typed[name] = parse_integer(text, dtype)
         elif isinstance(dtype, T.DateType):
-            value = parse_mdy(text)
+            typed[name] = parse_mdy(text)
         else:
-            value = text
-            limit = TEXT_LIMITS.get(name)
-            if limit is not None:
-                bad.append(F.length(text) > limit)
-        typed[name] = value
-    recs = recs.withColumns(typed).withColumn("_bad", _any(bad))
-    skipped = (recs.where("_bad").groupBy("file_name")
-               .agg(F.min("first_line").alias("first_bad_line"),
-                    F.count(F.lit(1)).alias("bad_lines")))
-    kept = recs.join(skipped.select("file_name"), "file_name", "left_anti")
+            typed[name] = text
+    recs = recs.withColumns(wide).withColumns(typed)
+    bad = []
+    for name in wanted:
+        dtype, text = RECORD_TYPES[name], F.col(f"_t_{name}")
+        if isinstance(dtype, T.DecimalType):
+            w = F.col(f"_w_{name}")
+            bad += [text.isNotNull() & w.isNull(), w.isNotNull() & F.col(name).isNull()]
+            if name in MONEY_FIELDS:
+                bad.append(F.abs(w) > F.lit(MONEY_LIMIT).cast("decimal(12,2)"))
+        elif isinstance(dtype, (T.IntegerType, T.LongType)):
+            bad.append(text.isNotNull() & F.col(name).isNull())
+        elif isinstance(dtype, T.StringType) and TEXT_LIMITS.get(name) is not None:
+            bad.append(F.length(text) > TEXT_LIMITS[name])
+    recs = _judge_files(recs.withColumn("_bad", _any(bad)))
+    kept = recs.where(~F.col("_file_bad"))
     out_names = wanted
     position = ([F.col("modified_at").alias("_loaded_at"), F.col("first_line").alias("_line")]
                 if with_position else [])
     rows = kept.select(*out_names, F.col("file_name").alias("source_file"), *position)
-    return rows, skipped
+    return rows, _rejected(recs)

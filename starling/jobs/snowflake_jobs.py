@@ -248,6 +248,10 @@ def snowflake_load(spark: SparkSession, folder: str, target: str | None = None)
     counts = {n: tables[n].count() for n in SNOW_TABLES}
     bad = {n: violations[n].count() for n in SNOW_TABLES}
     ok = all(v == 0 for v in bad.values())
+    for name, n in bad.items():
+        if n:
+            # The violating rows (by key) are kept beside the unpublished attempt.
+            overwrite_table(violations[name], os.path.join(target, "_violations", name))
     if ok:
         previous = published_version(spark, target)
         publish_version(spark, tables, target, (previous or 0) + 1)

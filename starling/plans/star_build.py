@@ -42,11 +42,22 @@ def build_star(sales: DataFrame) -> dict[str, DataFrame]:
 def write_star(spark: SparkSession, sales: DataFrame, target: str) -> dict[str, str]:
     """Create or replace the seven star tables under `target`, dimensions before the fact.
 
-    Returns the path of every written table. The fact is written last and computes its keys
-    from the same attribute hash as the written dimensions, so the two always agree.
+    Each dimension is written once and its keys are checked on the written table; only a
+    dimension whose hash collided is rewritten with dense keys, and only then does the fact
+    join it. Otherwise the fact computes its keys from the same attribute hash as the written
+    dimensions, so the two always agree. Returns the path of every written table.
     """
     paths: dict[str, str] = {}
-    for name, frame in build_star(sales).items():
+    dense: dict[str, DataFrame] = {}
+    for spec in STAR_DIMENSIONS:
+        path = os.path.join(target, f"dim_{spec.name}")
+        overwrite_table(star_dimension(sales, spec), path)
+        if not key_collisions(spark.read.parquet(path), spec.key).isEmpty():
+            overwrite_table(star_dimension(sales, spec, dense=True), path)
+            dense[spec.name] = spark.read.parquet(path)
+        paths[f"dim_{spec.name}"] = path
+    for name, frame in [("dim_date", star_dim_date(sales)),
+                        ("fact_sales", star_fact_sales(sales, dense))]:
         path = os.path.join(target, name)
         overwrite_table(frame, path)
         paths[name] = path

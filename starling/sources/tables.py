@@ -30,6 +30,16 @@ def sale_messages(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, SALE_MESSAGES)
 
 
+def csv_folder_files(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
+    """The CSV files of a folder as rows (file_name, modified_at, content), as the loaders take
+    them. Spark's binary file source lists and reads the files in parallel, one row per file;
+    content is decoded as UTF-8."""
+    raw = (spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder))
+    return raw.select(F.element_at(F.split(F.col("path"), "/"), -1).alias("file_name"),
+                      F.col("modificationTime").alias("modified_at"),
+                      F.decode(F.col("content"), "UTF-8").alias("content"))
+
+
 def range_slice_predicates(column: str, lower: int, upper: int, slices: int) -> list[Column]:
     """Predicates that split a numeric column into `slices` ranges covering every row once.
 

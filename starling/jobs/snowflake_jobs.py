@@ -192,6 +192,9 @@ SNOW_TABLES = ["dim_product_category", "dim_pet_category", "dim_brand", "dim_mat
                "dim_seller", "dim_product", "fact_sales"]
 
 
+LOOKUP_TABLES = SNOW_TABLES[:6]
+
+
 def build_snowflake(staging: DataFrame) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
     """The twelve tables and, per table, its rows that break a constraint."""
     order = [F.col("sale_id")]
@@ -214,10 +217,10 @@ def build_snowflake(staging: DataFrame) -> tuple[dict[str, DataFrame], dict[str,
         pk = t.columns[0]
         bad = C.check_unique(t, [pk]).select(pk)
         bad = bad.unionByName(t.where(F.col(pk).isNull()).select(pk))
-        if name.startswith("dim_") and "name" in t.columns and name not in (
-                "dim_customer", "dim_seller"):
+        if "name" in t.columns:
+            # Every name column is NOT NULL; only the six lookups declare names unique.
             bad = bad.unionByName(t.where(F.col("name").isNull()).select(pk))
-            if name not in ("dim_supplier", "dim_store"):
+            if name in LOOKUP_TABLES:
                 bad = bad.unionByName(C.check_unique(t, ["name"]).join(t, "name").select(pk))
         violations[name] = bad
     # Suppliers without a name cannot be stored; they count against the supplier table.

@@ -10,8 +10,8 @@ One Structured Streaming query reads the topic from its first message; each micr
 4. append the facts under generated keys;
 5. write a commit marker for the batch.
 
-Exactly once: batch n reads only the dimension versions of the newest committed batch before
-n, and writes only folders named after n (overwriting them), then its marker. A replayed
+Exactly once: batch n reads only dimension deltas of batches committed before n, and writes
+only folders named after n (overwriting them), then its marker. A replayed
 batch (after a crash, or when Spark re-runs an uncommitted batch on restart) recomputes the
 same rows into the same folders, so nothing is duplicated or skipped. Spark's own checkpoint
 records which offsets each batch covered. Dimension state lives in versioned tables, not in
@@ -67,6 +67,9 @@ STREAM_DIMENSIONS = [
                                          "country"]), "supplier_sk"),
 ]
 
+DIMENSION_KEYS = {"dim_date": "sale_date", **{d.table: d.key for d in STREAM_DIMENSIONS}}
+
+
 def date_parts() -> dict:
     """Calendar parts of the date dimension."""
     return {
@@ -93,9 +96,14 @@ class StopRequested(RuntimeError):
 class Warehouse:
     """Folder layout of the streaming star under `root`.
 
-    dim_x/v=<n>/       the dimension as of batch n (written only when n changes it)
+    dim_x/batch=<n>/   the dimension rows batch n inserted or changed (key, attributes, sk,
+                       and _seq, the arrival position of the values)
     fact_sales/batch=<n>/, quarantine/batch=<n>/, tap/batch=<n>/   rows of batch n
-    _commits/batch=<n>/   marker: batch n is complete, with the version of every dimension
+    _commits/batch=<n>/   marker: batch n is complete, with running totals and largest keys
+
+    A dimension is read by merging its committed deltas: per key, the row with the latest
+    arrival. Batches write only what they change, so a batch costs its own size plus a scan
+    of the deltas restricted to its own keys, never a rewrite of the whole dimension.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -119,56 +127,119 @@ class Warehouse:
                .orderBy(F.col("batch").desc()).limit(1).collect())
         return row[0].asDict() if row else None
 
-    def dimension(self, table: str, version: int | None) -> DataFrame | None:
-        if version is None or version < 0:
+    def committed_ids(self, before: int | None = None) -> list[int]:
+        """Ids of the committed batches (before batch `before`, if given): one per batch."""
+        commits = self.commits()
+        if commits is None:
+            return []
+        if before is not None:
+            commits = commits.where(F.col("batch") < before)
+        return [r["batch"] for r in commits.select("batch").collect()]
+
+    def committed(self, table: str, before: int | None = None,
+                  done: list[int] | None = None) -> DataFrame | None:
+        """Rows of the committed batches (before batch `before`, if given) of a table.
+
+        Filtering on the committed ids as a static partition predicate prunes every other
+        batch folder at planning time, so a batch being rewritten by a replay is never part
+        of the scan.
+        """
+        if done is None:
+            done = self.committed_ids(before)
+        if not done:
             return None
-        return self.spark.read.parquet(self.path(table, f"v={version}"))
+        try:
+            data = self.spark.read.parquet(self.path(table))
+        except Exception:  # the table has no batch yet
+            return None
+        return data.where(F.col("batch").isin(done)).drop("batch")
 
     def rows(self, table: str) -> DataFrame:
         """Rows of an appended table, counting committed batches only."""
-        data = self.spark.read.parquet(self.path(table))
-        done = self.commits().select("batch")
-        return data.join(done, "batch", "left_semi").drop("batch")
+        return self.committed(table)
 
     def current(self, table: str) -> DataFrame:
-        """The newest committed version of a dimension table."""
-        last = self.commits().agg(F.max_by(F.col(f"{table}_version"), F.col("batch"))).first()[0]
-        return self.spark.read.parquet(self.path(table, f"v={last}")).drop("_seq")
-
-
-def _date_upsert(prev: DataFrame | None, good: DataFrame, start: int) -> DataFrame:
+        """A dimension as of the newest commit: the latest committed row per key."""
+        data = self.committed(table)
+        key = DIMENSION_KEYS[table]
+        if "_seq" not in data.columns:
+            return data
+        cols = [c for c in data.columns if c != key]
+        latest = data.groupBy(key).agg(F.max_by(F.struct(*cols), F.col("_seq")).alias("_r"))
+        return latest.select(key, *[F.col(f"_r.{c}").alias(c) for c in cols]).drop("_seq")
+
+
+def _history_for(wh: Warehouse, table: str, key: str, keys: DataFrame, done: list[int]
+                 ) -> DataFrame | None:
+    """The latest committed row of every key present in `keys` (a micro-batch's keys)."""
+    data = wh.committed(table, done=done)
+    if data is None:
+        return None
+    # The micro-batch's keys are bounded by the batch size, so they are broadcast.
+    present = data.join(F.broadcast(keys), key, "left_semi")
+    if "_seq" not in data.columns:
+        return present
+    cols = [c for c in data.columns if c != key]
+    latest = present.groupBy(key).agg(F.max_by(F.struct(*cols), F.col("_seq")).alias("_r"))
+    return latest.select(key, *[F.col(f"_r.{c}").alias(c) for c in cols])
+
+
+def _date_delta(wh: Warehouse, good: DataFrame, done: list[int], start: int
+                ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(new date rows of this batch, date → date_sk for every date of this batch, the
+    persisted frame both come from)."""
     dates = good.select("sale_date").distinct()
-    if prev is not None:
-        dates = dates.join(prev.select("sale_date"), "sale_date", "left_anti")
+    known = _history_for(wh, "dim_date", "sale_date", dates, done)
+    fresh = dates if known is None else dates.join(known, "sale_date", "left_anti")
     # New dates of one micro-batch: a bounded set, numbered in one window.
     rank = F.row_number().over(Window.orderBy("sale_date"))
-    new = dates.withColumn("date_sk", (rank + F.lit(start - 1)).cast("long"))
+    new = fresh.withColumn("date_sk", (rank + F.lit(start - 1)).cast("long"))
     new = new.withColumns(date_parts()).select("sale_date", "date_sk", *date_parts())
-    return new if prev is None else prev.unionByName(new)
+    new = new.persist()
+    keymap = new.select("sale_date", "date_sk")
+    if known is not None:
+        keymap = keymap.unionByName(known.select("sale_date", "date_sk"))
+    return new, keymap, new
 
 
-def _dimension_upsert(prev: DataFrame | None, good: DataFrame, dim: StreamDimension,
-                      start: int) -> DataFrame:
+def _dimension_delta(wh: Warehouse, good: DataFrame, dim: StreamDimension, done: list[int],
+                     start: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(rows this batch inserts or changes, key → sk for every key of this batch, the
+    persisted frame both come from)."""
     incoming = good.select(F.col(dim.source_key).alias(dim.key),
                            *[F.col(src).alias(a) for a, src in dim.attrs.items()],
                            *arrival())
-    merged = scd1_upsert(prev, incoming, [dim.key], list(dim.attrs), arrival(), dim.sk,
+    keys = incoming.where(F.col(dim.key).isNotNull()).select(dim.key).distinct()
+    current = _history_for(wh, dim.table, dim.key, keys, done)
+    merged = scd1_upsert(current, incoming, [dim.key], list(dim.attrs), arrival(), dim.sk,
                          start=start, bounded_incoming=True)
-    return merged.select(dim.key, dim.sk, *dim.attrs, "_seq")
+    # Bounded by the micro-batch's keys; kept so the delta and the key map share one numbering.
+    merged = merged.select(dim.key, dim.sk, *dim.attrs, "_seq").persist()
+    if current is None:
+        changed = merged
+    else:
+        old = current.select(dim.key, F.col("_seq").alias("_old_seq"))
+        changed = (merged.join(old, dim.key, "left")
+                   .where(F.col("_old_seq").isNull() | (F.col("_seq") != F.col("_old_seq")))
+                   .drop("_old_seq"))
+    return changed, merged.select(dim.key, dim.sk), merged
 
 
 SK_COLUMNS = {"dim_date": "date_sk", **{d.table: d.sk for d in STREAM_DIMENSIONS}}
 
 
-def enrich(good: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Six surrogate keys plus quantity, total and the message's own unit price."""
+def enrich(good: DataFrame, keymaps: dict[str, DataFrame]) -> DataFrame:
+    """Six surrogate keys plus quantity, total and the message's own unit price.
+
+    `keymaps` hold business key → surrogate key for the keys of this micro-batch only.
+    """
     out = good.select("msg_offset", "published_at", "sale_date", "sale_customer_id",
                       "sale_seller_id", "sale_product_id", "store_name", "supplier_name",
                       "sale_quantity", "sale_total_price",
                       F.col("product_price").alias("unit_price"))
-    out = out.join(dims["dim_date"].select("sale_date", "date_sk"), "sale_date", "left")
+    out = out.join(keymaps["dim_date"], "sale_date", "left")
     for dim in STREAM_DIMENSIONS:
-        side = dims[dim.table].select(F.col(dim.key).alias(dim.source_key), dim.sk)
+        side = keymaps[dim.table].select(F.col(dim.key).alias(dim.source_key), dim.sk)
         out = out.join(side, dim.source_key, "left")
     return out.select("msg_offset", "published_at", "date_sk", "customer_sk", "seller_sk",
                       "product_sk", "store_sk", "supplier_sk", "sale_quantity",
@@ -199,27 +270,29 @@ def apply_batch(spark: SparkSession, wh: Warehouse, batch: DataFrame, batch_id:
 
     prev = wh.last_commit_before(batch_id)
     classified = classify(batch).persist()
+    cached: list[DataFrame] = []
     try:
         quarantine(classified).write.mode("overwrite") \
             .parquet(wh.path("quarantine", f"batch={batch_id}"))
         good = decode(classified).persist()
-        versions: dict[str, int] = {}
-        dims: dict[str, DataFrame] = {}
+        cached.append(good)
+        keymaps: dict[str, DataFrame] = {}
+        written: dict[str, DataFrame] = {}
+        done = wh.committed_ids(batch_id)
         for table in ["dim_date", *[d.table for d in STREAM_DIMENSIONS]]:
-            old_version = prev[f"{table}_version"] if prev else None
             old_max = (prev[f"{table}_max_sk"] or 0) if prev else 0
-            old = wh.dimension(table, old_version)
             if table == "dim_date":
-                new = _date_upsert(old, good, old_max + 1)
+                delta, keymap, kept = _date_delta(wh, good, done, old_max + 1)
             else:
                 spec = next(d for d in STREAM_DIMENSIONS if d.table == table)
-                new = _dimension_upsert(old, good, spec, old_max + 1)
-            path = wh.path(table, f"v={batch_id}")
-            new.write.mode("overwrite").parquet(path)
-            versions[table] = batch_id
-            dims[table] = spark.read.parquet(path)
+                delta, keymap, kept = _dimension_delta(wh, good, spec, done, old_max + 1)
+            cached.append(kept)
+            path = wh.path(table, f"batch={batch_id}")
+            delta.write.mode("overwrite").parquet(path)
+            written[table] = spark.read.parquet(path)
+            keymaps[table] = keymap
             checkpoint(table)
-        enriched = enrich(good, dims)
+        enriched = enrich(good, keymaps)
         base = prev["facts"] if prev else 0
         # Facts of one micro-batch: numbered in one window over the bounded batch.
         rank = F.row_number().over(Window.orderBy(*arrival()))
@@ -227,33 +300,35 @@ def apply_batch(spark: SparkSession, wh: Warehouse, batch: DataFrame, batch_id:
         facts.write.mode("overwrite") \
             .option("maxRecordsPerFile", 1000) \
             .parquet(wh.path("fact_sales", f"batch={batch_id}"))
-        written = spark.read.parquet(wh.path("fact_sales", f"batch={batch_id}"))
+        facts_written = spark.read.parquet(wh.path("fact_sales", f"batch={batch_id}"))
         checkpoint("fact_sales")
         if options.tap:
-            totals = written.agg(F.count(F.lit(1)).alias("messages"),
+            totals = facts_written.agg(F.count(F.lit(1)).alias("messages"),
                                  F.sum("sale_quantity").cast("long").alias("total_quantity"),
                                  F.sum("sale_total_price").cast("decimal(38,2)")
                                  .alias("total_price"))
             totals.write.mode("overwrite") \
                 .parquet(wh.path("tap", f"batch={batch_id}"))
             if options.print_tap:
-                print_rows(written)
+                print_rows(facts_written)
         # One job gathers the batch's fact count and every dimension's largest key.
-        stats = written.agg(F.lit("facts").alias("name"), F.count(F.lit(1)).alias("value"))
-        for table, frame in dims.items():
+        stats = facts_written.agg(F.lit("facts").alias("name"),
+                                  F.count(F.lit(1)).alias("value"))
+        for table, frame in written.items():
             stats = stats.unionByName(frame.agg(F.lit(table).alias("name"),
                                                 F.max(SK_COLUMNS[table]).cast("long")
                                                 .alias("value")))
-        values = {r["name"]: r["value"] or 0 for r in stats.collect()}
+        values = {r["name"]: r["value"] for r in stats.collect()}
         n_facts = values["facts"]
-        max_keys = {t: values[t] for t in dims}
-        marker = {"facts": base + n_facts,
-                  **{f"{t}_version": v for t, v in versions.items()},
-                  **{f"{t}_max_sk": v for t, v in max_keys.items()}}
+        max_keys = {t: max(values[t] or 0, (prev[f"{t}_max_sk"] or 0) if prev else 0)
+                    for t in written}
+        marker = {"facts": base + n_facts, **{f"{t}_max_sk": v for t, v in max_keys.items()}}
         spark.createDataFrame([marker]).write.mode("overwrite") \
             .parquet(wh.path("_commits", f"batch={batch_id}"))
     finally:
         classified.unpersist()
+        for frame in cached:
+            frame.unpersist()
 
 
 def run_stream_star(spark: SparkSession, source: DataFrame, root: str,

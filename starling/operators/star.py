@@ -25,8 +25,8 @@ from starling.schema import (CUSTOMER_ATTRS, PRODUCT_ATTRS, SELLER_ATTRS, STORE_
 
 @dataclass(frozen=True)
 class DimensionSpec:
-    """A star dimension: its identity columns, the partial key the original star job joined
-    on, its key column and derived display columns."""
+    """A star dimension: its identity columns, the partial key of the partial-match fact, its
+    key column and derived display columns."""
 
     name: str
     attrs: Sequence[str]
@@ -131,7 +131,7 @@ def star_fact_sales(sales: DataFrame, dense_dims: dict[str, DataFrame] | None =
 
 def star_fact_sales_partial(sales: DataFrame, dims: dict[str, DataFrame],
                             dim_date: DataFrame) -> DataFrame:
-    """The original star job's fact: left joins on partial keys, by plain equality.
+    """The partial-match fact: left joins on partial keys, by plain equality.
 
     A sale repeats once per matching dimension variant; a key containing NULL matches nothing
     and gives a NULL key without multiplying.

@@ -68,6 +68,7 @@ STREAM_DIMENSIONS = [
 ]
 
 DIMENSION_KEYS = {"dim_date": "sale_date", **{d.table: d.key for d in STREAM_DIMENSIONS}}
+DIMENSION_TABLES = list(DIMENSION_KEYS)
 
 
 def date_parts() -> dict:
@@ -137,22 +138,39 @@ class Warehouse:
         return [r["batch"] for r in commits.select("batch").collect()]
 
     def committed(self, table: str, before: int | None = None,
-                  done: list[int] | None = None) -> DataFrame | None:
-        """Rows of the committed batches (before batch `before`, if given) of a table.
+                  done: list[int] | None = None, base: int = -1) -> DataFrame | None:
+        """Rows of a table from committed batches (before batch `before`, if given).
 
-        Filtering on the committed ids as a static partition predicate prunes every other
-        batch folder at planning time, so a batch being rewritten by a replay is never part
-        of the scan.
+        With `base` >= 0, the compacted snapshot of batches up to `base` replaces their
+        deltas. Filtering on the committed ids as a static partition predicate prunes every
+        other batch folder at planning time, so a batch being rewritten by a replay is never
+        part of the scan.
         """
         if done is None:
             done = self.committed_ids(before)
-        if not done:
+        done = [b for b in done if b > base]
+        parts = []
+        if base >= 0:
+            parts.append(self.spark.read.parquet(self.path(table, "_base", f"upto={base}")))
+        if done:
+            try:
+                data = self.spark.read.parquet(self.path(table))
+                parts.append(data.where(F.col("batch").isin(done)).drop("batch"))
+            except Exception:  # the table has no batch yet
+                pass
+        if not parts:
             return None
-        try:
-            data = self.spark.read.parquet(self.path(table))
-        except Exception:  # the table has no batch yet
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def latest_marker(self) -> dict | None:
+        commits = self.commits()
+        if commits is None:
             return None
-        return data.where(F.col("batch").isin(done)).drop("batch")
+        rows = commits.orderBy(F.col("batch").desc()).limit(1).collect()
+        return rows[0].asDict() if rows else None
 
     def rows(self, table: str) -> DataFrame:
         """Rows of an appended table, counting committed batches only."""
@@ -160,36 +178,49 @@ class Warehouse:
 
     def current(self, table: str) -> DataFrame:
         """A dimension as of the newest commit: the latest committed row per key."""
-        data = self.committed(table)
-        key = DIMENSION_KEYS[table]
-        if "_seq" not in data.columns:
-            return data
-        cols = [c for c in data.columns if c != key]
-        latest = data.groupBy(key).agg(F.max_by(F.struct(*cols), F.col("_seq")).alias("_r"))
-        return latest.select(key, *[F.col(f"_r.{c}").alias(c) for c in cols]).drop("_seq")
+        marker = self.latest_marker() or {}
+        data = self.committed(table, base=marker.get(f"{table}_base", -1))
+        return latest_rows(data, DIMENSION_KEYS[table]).drop("_seq")
+
+
+def latest_rows(data: DataFrame, key: str) -> DataFrame:
+    """Per key, the row with the latest arrival (`_seq`); rows without `_seq` are kept."""
+    if "_seq" not in data.columns:
+        return data
+    cols = [c for c in data.columns if c != key]
+    latest = data.groupBy(key).agg(F.max_by(F.struct(*cols), F.col("_seq")).alias("_r"))
+    return latest.select(key, *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
-def _history_for(wh: Warehouse, table: str, key: str, keys: DataFrame, done: list[int]
-                 ) -> DataFrame | None:
+def _history_for(wh: Warehouse, table: str, key: str, keys: DataFrame, done: list[int],
+                 base: int) -> DataFrame | None:
     """The latest committed row of every key present in `keys` (a micro-batch's keys)."""
-    data = wh.committed(table, done=done)
+    data = wh.committed(table, done=done, base=base)
     if data is None:
         return None
     # The micro-batch's keys are bounded by the batch size, so they are broadcast.
-    present = data.join(F.broadcast(keys), key, "left_semi")
-    if "_seq" not in data.columns:
-        return present
-    cols = [c for c in data.columns if c != key]
-    latest = present.groupBy(key).agg(F.max_by(F.struct(*cols), F.col("_seq")).alias("_r"))
-    return latest.select(key, *[F.col(f"_r.{c}").alias(c) for c in cols])
+    return latest_rows(data.join(F.broadcast(keys), key, "left_semi"), key)
+
 
+def compact(wh: Warehouse, table: str, done: list[int], base: int) -> int:
+    """Snapshot the latest committed row per key into `_base/upto=<last committed batch>`.
 
-def _date_delta(wh: Warehouse, good: DataFrame, done: list[int], start: int
+    Readers then skip every delta up to that batch. The snapshot is a pure function of
+    committed batches, so a replayed batch writes the same snapshot again.
+    """
+    upto = max(done)
+    data = wh.committed(table, done=done, base=base)
+    latest_rows(data, DIMENSION_KEYS[table]).write.mode("overwrite").parquet(
+        wh.path(table, "_base", f"upto={upto}"))
+    return upto
+
+
+def _date_delta(wh: Warehouse, good: DataFrame, done: list[int], base: int, start: int
                 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(new date rows of this batch, date → date_sk for every date of this batch, the
     persisted frame both come from)."""
     dates = good.select("sale_date").distinct()
-    known = _history_for(wh, "dim_date", "sale_date", dates, done)
+    known = _history_for(wh, "dim_date", "sale_date", dates, done, base)
     fresh = dates if known is None else dates.join(known, "sale_date", "left_anti")
     # New dates of one micro-batch: a bounded set, numbered in one window.
     rank = F.row_number().over(Window.orderBy("sale_date"))
@@ -203,14 +234,14 @@ def _date_delta(wh: Warehouse, good: DataFrame, done: list[int], start: int
 
 
 def _dimension_delta(wh: Warehouse, good: DataFrame, dim: StreamDimension, done: list[int],
-                     start: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+                     base: int, start: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(rows this batch inserts or changes, key → sk for every key of this batch, the
     persisted frame both come from)."""
     incoming = good.select(F.col(dim.source_key).alias(dim.key),
                            *[F.col(src).alias(a) for a, src in dim.attrs.items()],
                            *arrival())
     keys = incoming.where(F.col(dim.key).isNotNull()).select(dim.key).distinct()
-    current = _history_for(wh, dim.table, dim.key, keys, done)
+    current = _history_for(wh, dim.table, dim.key, keys, done, base)
     merged = scd1_upsert(current, incoming, [dim.key], list(dim.attrs), arrival(), dim.sk,
                          start=start, bounded_incoming=True)
     # Bounded by the micro-batch's keys; kept so the delta and the key map share one numbering.
@@ -256,8 +287,13 @@ def print_rows(frame: DataFrame) -> None:
 
 @dataclass
 class StreamOptions:
+    """tap: keep per-batch totals of the enriched rows; print_tap: also print every row;
+    compact_every: snapshot the dimensions every that many batches (0 never);
+    stop_at: (batch, stage) at which to stop the job, to exercise restarts."""
+
     tap: bool = False
     print_tap: bool = False
+    compact_every: int = 20
     stop_at: tuple[int, str] | None = None
 
 
@@ -279,13 +315,18 @@ def apply_batch(spark: SparkSession, wh: Warehouse, batch: DataFrame, batch_id:
         keymaps: dict[str, DataFrame] = {}
         written: dict[str, DataFrame] = {}
         done = wh.committed_ids(batch_id)
-        for table in ["dim_date", *[d.table for d in STREAM_DIMENSIONS]]:
+        bases: dict[str, int] = {}
+        for table in DIMENSION_TABLES:
             old_max = (prev[f"{table}_max_sk"] or 0) if prev else 0
+            base = prev[f"{table}_base"] if prev else -1
+            if options.compact_every and done and batch_id % options.compact_every == 0:
+                base = compact(wh, table, done, base)
+            bases[table] = base
             if table == "dim_date":
-                delta, keymap, kept = _date_delta(wh, good, done, old_max + 1)
+                delta, keymap, kept = _date_delta(wh, good, done, base, old_max + 1)
             else:
                 spec = next(d for d in STREAM_DIMENSIONS if d.table == table)
-                delta, keymap, kept = _dimension_delta(wh, good, spec, done, old_max + 1)
+                delta, keymap, kept = _dimension_delta(wh, good, spec, done, base, old_max + 1)
             cached.append(kept)
             path = wh.path(table, f"batch={batch_id}")
             delta.write.mode("overwrite").parquet(path)
@@ -293,10 +334,10 @@ def apply_batch(spark: SparkSession, wh: Warehouse, batch: DataFrame, batch_id:
             keymaps[table] = keymap
             checkpoint(table)
         enriched = enrich(good, keymaps)
-        base = prev["facts"] if prev else 0
+        fact_base = prev["facts"] if prev else 0
         # Facts of one micro-batch: numbered in one window over the bounded batch.
         rank = F.row_number().over(Window.orderBy(*arrival()))
-        facts = enriched.withColumn("sale_sk", (rank + F.lit(base)).cast("long"))
+        facts = enriched.withColumn("sale_sk", (rank + F.lit(fact_base)).cast("long"))
         facts.write.mode("overwrite") \
             .option("maxRecordsPerFile", 1000) \
             .parquet(wh.path("fact_sales", f"batch={batch_id}"))
@@ -322,7 +363,8 @@ def apply_batch(spark: SparkSession, wh: Warehouse, batch: DataFrame, batch_id:
         n_facts = values["facts"]
         max_keys = {t: max(values[t] or 0, (prev[f"{t}_max_sk"] or 0) if prev else 0)
                     for t in written}
-        marker = {"facts": base + n_facts, **{f"{t}_max_sk": v for t, v in max_keys.items()}}
+        marker = {"facts": fact_base + n_facts, **{f"{t}_max_sk": v for t, v in max_keys.items()},
+                  **{f"{t}_base": v for t, v in bases.items()}}
         spark.createDataFrame([marker]).write.mode("overwrite") \
             .parquet(wh.path("_commits", f"batch={batch_id}"))
     finally:

@@ -66,6 +66,8 @@ def test_one_fact_per_good_message_with_unique_keys(spark, small, small_batches)
 
 def test_results_do_not_depend_on_batching_or_restarts(spark, small, small_batches):
     one_batch = Warehouse(spark, os.path.join(_run(spark, small, 100000), "wh"))
+    compacted = Warehouse(spark, os.path.join(
+        _run(spark, small, 40, StreamOptions(compact_every=2)), "wh"))
     root = scratch_path(spark, "stream-restart")
     with pytest.raises(Exception):
         _run(spark, small, 60, StreamOptions(stop_at=(1, "dim_product")), root=root)
@@ -73,7 +75,7 @@ def test_results_do_not_depend_on_batching_or_restarts(spark, small, small_batch
     run_stream_star(spark, read_topic(spark, os.path.join(root, "topic")),
                     os.path.join(root, "wh"), os.path.join(root, "ck"))
     restarted = Warehouse(spark, os.path.join(root, "wh"))
-    for wh in (one_batch, restarted):
+    for wh in (one_batch, restarted, compacted):
         for dim in STREAM_DIMENSIONS:
             a = small_batches.current(dim.table).drop(dim.sk, "_seq").collect()
             b = wh.current(dim.table).drop(dim.sk, "_seq").collect()

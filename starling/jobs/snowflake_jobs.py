@@ -16,7 +16,7 @@ from starling.operators import snowflake as S
 from starling.operators.merge import first_per_key
 from starling.operators.merge import insert_if_absent as merge_insert_if_absent
 from starling.operators.merge import scd1_upsert as merge_scd1_upsert
-from starling.plans.star_build import build_star
+from starling.operators.star import star_fact_sales as narrow_star_fact
 from starling.schema import CUSTOMER_ATTRS, STORE_ATTRS
 from starling.session import scratch_path
 from starling.sources.csv_load import load_lenient, load_strict
@@ -86,7 +86,8 @@ def star_snowflake_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     Both facts are tagged and aggregated in one grouping (no join of the two results).
     """
     sales = _sales(spark, folder)
-    star = build_star(sales)["fact_sales"].select(
+    # Only the fact's date key and revenue are used, so its keys need no dimension check.
+    star = narrow_star_fact(sales).select(
         (F.col("date_key") / 10000).cast("int").alias("year"),
         ((F.col("date_key") / 100).cast("int") % 100).alias("month"),
         F.lit(1).alias("_star"), F.col("sale_total_price").alias("_star_rev"),

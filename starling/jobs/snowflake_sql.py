@@ -4,6 +4,8 @@ Arrival order of staging rows: loaded_at, then the number in source_file, then i
 """
 
 ARRIVAL = ("loaded_at, TRY_CAST(regexp_extract(source_file, '(\\d+)\\D*$', 1) AS BIGINT), id")
+LATEST_FIRST = ("loaded_at DESC, TRY_CAST(regexp_extract(source_file, '(\\d+)\\D*$', 1) AS BIGINT) "
+                "DESC, id DESC")
 
 ROW_ID_ASSIGN_SQL = f"""
 SELECT row_number() OVER (ORDER BY {ARRIVAL}) AS sale_id, source_file, id, loaded_at
@@ -41,7 +43,7 @@ SELECT sale_customer_id AS customer_id, customer_first_name, customer_last_name,
        customer_age, customer_email, customer_country, customer_postal_code,
        customer_pet_type, customer_pet_name, customer_pet_breed
 FROM sale_records WHERE sale_customer_id IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY sale_customer_id ORDER BY {ARRIVAL} DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY sale_customer_id ORDER BY {LATEST_FIRST}) = 1
 """
 
 CHECK_NOT_NULL_SQL = """

@@ -20,6 +20,7 @@ from starling.operators import reports as R
 from starling.operators.star import (CUSTOMER, PRODUCT, SELLER, STAR_DIMENSIONS, STORE,
                                      SUPPLIER, dimension_variant_audit as variant_audit,
                                      star_dim_date as date_dimension, star_dimension,
+                                     star_fact_sales as narrow_star_fact,
                                      star_fact_sales_partial as partial_fact)
 from starling.plans.star_build import STAR_TABLES, build_star, checked_dimension, write_star
 from starling.schema import STORE_ATTRS
@@ -276,7 +277,8 @@ def report_most_reviewed(spark: SparkSession, folder: str) -> DataFrame:
 def mart_revenue_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue of the star fact against the five sales marts built from it."""
     sales = _sales(spark, folder)
-    fact = build_star(sales)["fact_sales"]
+    # Only the fact's revenue is used, so its keys need no dimension check.
+    fact = narrow_star_fact(sales)
     with_rev = M.with_revenue(sales)
     sources = [("fact", fact.agg(F.sum("sale_total_price").cast("double").alias("revenue")))]
     for mart, (builder, col, _) in M.MARTS.items():

@@ -54,7 +54,8 @@ def report_category_revenue(sales: DataFrame) -> DataFrame:
 
 def _with_share(frame: DataFrame, value: str) -> DataFrame:
     total = F.sum(value).over(Window.partitionBy())
-    return frame.withColumn("share", F.col(value).cast("double") / total.cast("double"))
+    return frame.withColumn("share", F.try_divide(F.col(value).cast("double"),
+                                                  total.cast("double")))
 
 
 def report_supplier_countries(sales: DataFrame) -> DataFrame:

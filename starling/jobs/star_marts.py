@@ -25,7 +25,7 @@ from starling.operators.star import (CUSTOMER, PRODUCT, SELLER, STAR_DIMENSIONS,
 from starling.plans.star_build import STAR_TABLES, build_star, checked_dimension, write_star
 from starling.schema import STORE_ATTRS
 from starling.session import scratch_path
-from starling.sources.sinks import overwrite_table, sorted_write
+from starling.sources.sinks import sorted_write
 from starling.sources.tables import sale_records
 
 

@@ -99,7 +99,8 @@ class Warehouse:
 
     dim_x/batch=<n>/   the dimension rows batch n inserted or changed (key, attributes, sk,
                        and _seq, the arrival position of the values)
-    fact_sales/batch=<n>/, quarantine/batch=<n>/, tap/batch=<n>/   rows of batch n
+    decoded/batch=<n>/, fact_sales/batch=<n>/, quarantine/batch=<n>/, tap/batch=<n>/
+                       rows of batch n
     _commits/batch=<n>/   marker: batch n is complete, with running totals and largest keys
 
     A dimension is read by merging its committed deltas: per key, the row with the latest
@@ -310,8 +311,11 @@ def apply_batch(spark: SparkSession, wh: Warehouse, batch: DataFrame, batch_id:
     try:
         quarantine(classified).write.mode("overwrite") \
             .parquet(wh.path("quarantine", f"batch={batch_id}"))
-        good = decode(classified).persist()
-        cached.append(good)
+        # The decoded rows of the batch are kept as a table; reading them back also gives
+        # every later step a short plan instead of the whole parsing lineage.
+        decoded_path = wh.path("decoded", f"batch={batch_id}")
+        decode(classified).write.mode("overwrite").parquet(decoded_path)
+        good = spark.read.parquet(decoded_path)
         keymaps: dict[str, DataFrame] = {}
         written: dict[str, DataFrame] = {}
         done = wh.committed_ids(batch_id)

@@ -17,6 +17,7 @@ from starling.sources.tables import sale_csv_files, sale_messages
 from starling.streaming import messages as MSG
 from starling.streaming.star_stream import (STREAM_DIMENSIONS, StopRequested, StreamOptions,
                                             Warehouse, run_stream_star, table_counts)
+from starling.streaming.revenue import run_revenue_by_month
 from starling.streaming.topic import csv_messages, publish, read_topic
 
 CHUNK_ROWS = 1000
@@ -158,27 +159,12 @@ def stream_star_restart(spark: SparkSession, folder: str, stop_batch: int = 0,
 
 
 def stream_revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    """Revenue and sales per sale month, kept by a stateful streaming aggregation.
-
-    The running sums live in Spark's state store under the query checkpoint, so a restart
-    continues from them; late messages simply update their month's row.
-    """
+    """Revenue and sales per sale month, kept by a stateful streaming aggregation."""
     root = scratch_path(spark, "revenue")
     topic = _topic(spark, folder, root)
-    good = MSG.decode(MSG.classify(read_topic(spark, topic, FILES_PER_BATCH)))
-    totals = (good.groupBy(F.year("sale_date").alias("year"),
-                           F.month("sale_date").alias("month"))
-              .agg(F.sum("sale_total_price").cast("decimal(38,2)").alias("revenue"),
-                   F.count(F.lit(1)).alias("sales")))
     out = os.path.join(root, "revenue_by_month")
-
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
-
-    query = (totals.writeStream.outputMode("complete").foreachBatch(replace)
-             .option("checkpointLocation", os.path.join(root, "checkpoint"))
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    run_revenue_by_month(spark, read_topic(spark, topic, FILES_PER_BATCH), out,
+                         os.path.join(root, "checkpoint"))
     return spark.read.parquet(out)
 
 

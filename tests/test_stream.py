@@ -12,6 +12,7 @@ from starling.jobs import stream_jobs, stream_sql
 from starling.session import scratch_path
 from starling.streaming.star_stream import (STREAM_DIMENSIONS, StreamOptions, Warehouse,
                                             run_stream_star)
+from starling.streaming.revenue import run_revenue_by_month
 from starling.streaming.topic import publish, read_topic
 from starling.sources.tables import sale_messages
 
@@ -85,3 +86,41 @@ def test_results_do_not_depend_on_batching_or_restarts(spark, small, small_batch
                          wh.rows("fact_sales").select(*cols).collect())
         assert_same_rows(small_batches.rows("quarantine").collect(),
                          wh.rows("quarantine").collect())
+
+
+def _publish_in_two_parts(spark, folder, topic, chunk_rows):
+    messages = sale_messages(spark, folder)
+    middle = messages.approxQuantile("msg_offset", [0.5], 0.0)[0]
+    return (lambda: publish(messages.where(F.col("msg_offset") < middle), topic, chunk_rows),
+            lambda: publish(messages.where(F.col("msg_offset") >= middle), topic, chunk_rows))
+
+
+def test_monthly_revenue_state_survives_restarts(spark, small):
+    root = scratch_path(spark, "revenue-test")
+    topic, out, ck = (os.path.join(root, n) for n in ("topic", "out", "ck"))
+    first, second = _publish_in_two_parts(spark, small, topic, 50)
+    first()
+    run_revenue_by_month(spark, read_topic(spark, topic), out, ck)
+    second()
+    run_revenue_by_month(spark, read_topic(spark, topic), out, ck)
+    assert_same_rows(spark.read.parquet(out).collect(),
+                     duckdb_rows(small, stream_sql.STREAM_REVENUE_BY_MONTH_SQL))
+
+
+def test_star_fed_in_two_deliveries_equals_one_run(spark, small, small_batches):
+    root = scratch_path(spark, "stream-two")
+    topic = os.path.join(root, "topic")
+    first, second = _publish_in_two_parts(spark, small, topic, 50)
+    first()
+    run_stream_star(spark, read_topic(spark, topic), os.path.join(root, "wh"),
+                    os.path.join(root, "ck"))
+    second()
+    run_stream_star(spark, read_topic(spark, topic), os.path.join(root, "wh"),
+                    os.path.join(root, "ck"))
+    wh = Warehouse(spark, os.path.join(root, "wh"))
+    for dim in STREAM_DIMENSIONS:
+        assert_same_rows(small_batches.current(dim.table).drop(dim.sk).collect(),
+                         wh.current(dim.table).drop(dim.sk).collect())
+    facts = wh.rows("fact_sales")
+    assert facts.count() == small_batches.rows("fact_sales").count()
+    assert facts.select("sale_sk").distinct().count() == facts.count()

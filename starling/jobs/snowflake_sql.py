@@ -106,6 +106,54 @@ FROM star LEFT JOIN snow ON star.year IS NOT DISTINCT FROM snow.year
                         AND star.month IS NOT DISTINCT FROM snow.month
 """
 
+
+def _type_bound_sql() -> str:
+    from starling.schema import MONEY_FIELDS, MONEY_LIMIT, RATING_LIMIT, TEXT_LIMITS
+    parts = [f"SELECT source_file, id, loaded_at, '{c}' AS column_name, {c} AS value "
+             f"FROM sale_records WHERE length({c}) > {n}"
+             for c, n in TEXT_LIMITS.items() if n is not None]
+    parts += [f"SELECT source_file, id, loaded_at, '{c}', {c}::VARCHAR FROM sale_records "
+              f"WHERE abs({c}) > {MONEY_LIMIT}" for c in MONEY_FIELDS]
+    parts.append(f"SELECT source_file, id, loaded_at, 'product_rating', "
+                 f"product_rating::VARCHAR FROM sale_records "
+                 f"WHERE round(abs(product_rating), 1) >= {RATING_LIMIT}")
+    return "\nUNION ALL\n".join(parts)
+
+
+CHECK_TYPE_BOUNDS_SQL = _type_bound_sql()
+
+# A product reaches the snowflake product dimension when at least one of its rows has every
+# supplier and lookup column present; fact rows of any other product are orphans.
+_LINKED = " AND ".join(f"{c} IS NOT NULL" for c in [
+    "supplier_name", "supplier_contact", "supplier_email", "supplier_phone",
+    "supplier_address", "supplier_city", "supplier_country", "product_category",
+    "pet_category", "product_brand", "product_material", "product_color", "product_size"])
+
+CHECK_FOREIGN_KEY_SQL = f"""
+WITH store AS (SELECT DISTINCT store_name, store_location, store_city, store_state,
+                 store_country, store_phone, store_email FROM sale_records),
+     fact AS (SELECT s.sale_product_id AS product_id FROM sale_records s JOIN store d
+                ON s.store_name = d.store_name AND s.store_location = d.store_location
+               AND s.store_city = d.store_city AND s.store_state = d.store_state
+               AND s.store_country = d.store_country AND s.store_phone = d.store_phone
+               AND s.store_email = d.store_email),
+     products AS (SELECT DISTINCT sale_product_id AS product_id FROM sale_records
+                  WHERE sale_product_id IS NOT NULL AND {_LINKED})
+SELECT product_id, count(*) AS rows FROM fact
+WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM products)
+GROUP BY product_id
+"""
+
+SNOW_DIM_PRODUCT_VALUES_SQL = f"""
+SELECT sale_product_id AS product_id, product_name AS name, product_price AS price,
+       product_quantity AS quantity, product_weight AS weight,
+       product_description AS description, product_rating AS rating,
+       product_reviews AS reviews, product_release_date AS release_date,
+       product_expiry_date AS expiry_date
+FROM sale_records WHERE sale_product_id IS NOT NULL AND {_LINKED}
+QUALIFY row_number() OVER (PARTITION BY sale_product_id ORDER BY {ARRIVAL}) = 1
+"""
+
 ORACLE_SQL = {
     "row_id_assign": ROW_ID_ASSIGN_SQL,
     "snow_dim_customer": SNOW_DIM_CUSTOMER_SQL,
@@ -116,4 +164,6 @@ ORACLE_SQL = {
     "staging_scan": STAGING_SCAN_SQL,
     "table_overwrite": TABLE_OVERWRITE_SQL,
     "star_snowflake_reconcile": STAR_SNOWFLAKE_RECONCILE_SQL,
+    "check_type_bounds": CHECK_TYPE_BOUNDS_SQL,
+    "check_foreign_key": CHECK_FOREIGN_KEY_SQL,
 }

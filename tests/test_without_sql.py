@@ -216,3 +216,10 @@ def data_sf01():
 
 
 
+
+
+def test_snowflake_product_values_without_ids(spark, odd):
+    got = snowflake_jobs.snow_dim_product(spark, odd).select(
+        "product_id", "name", "price", "quantity", "weight", "description", "rating",
+        "reviews", "release_date", "expiry_date").collect()
+    assert_same_rows(got, duckdb_rows(odd, snowflake_sql.SNOW_DIM_PRODUCT_VALUES_SQL))

@@ -154,6 +154,13 @@ FROM sale_records WHERE sale_product_id IS NOT NULL AND {_LINKED}
 QUALIFY row_number() OVER (PARTITION BY sale_product_id ORDER BY {ARRIVAL}) = 1
 """
 
+def _append_twice() -> str:
+    from starling.jobs.star_marts_sql import MART_SALES_BY_TIME_SQL
+    return f"{MART_SALES_BY_TIME_SQL}\nUNION ALL\n{MART_SALES_BY_TIME_SQL}"
+
+
+TABLE_APPEND_BATCHED_SQL = _append_twice()
+
 ORACLE_SQL = {
     "row_id_assign": ROW_ID_ASSIGN_SQL,
     "snow_dim_customer": SNOW_DIM_CUSTOMER_SQL,
@@ -166,4 +173,5 @@ ORACLE_SQL = {
     "star_snowflake_reconcile": STAR_SNOWFLAKE_RECONCILE_SQL,
     "check_type_bounds": CHECK_TYPE_BOUNDS_SQL,
     "check_foreign_key": CHECK_FOREIGN_KEY_SQL,
+    "table_append_batched": TABLE_APPEND_BATCHED_SQL,
 }

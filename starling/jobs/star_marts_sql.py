@@ -251,6 +251,41 @@ SELECT count(*) FROM sale_records s LEFT JOIN p
   ON s.product_name = p.product_name AND s.product_category = p.product_category
 """
 
+_DIMENSION_COLUMNS = {
+    "dim_customer": "customer_first_name, customer_last_name, customer_age, customer_email, "
+                    "customer_country, customer_postal_code, customer_pet_type, "
+                    "customer_pet_name, customer_pet_breed",
+    "dim_seller": "seller_first_name, seller_last_name, seller_email, seller_country, "
+                  "seller_postal_code",
+    "dim_product": "product_name, product_category, product_price, product_quantity, "
+                   "product_weight, product_color, product_size, product_brand, "
+                   "product_material, product_description, product_rating, product_reviews, "
+                   "product_release_date, product_expiry_date, pet_category",
+    "dim_supplier": "supplier_name, supplier_contact, supplier_email, supplier_phone, "
+                    "supplier_address, supplier_city, supplier_country",
+    "dim_store": "store_name, store_location, store_city, store_state, store_country, "
+                 "store_phone, store_email",
+    "dim_date": "sale_date",
+}
+
+STAR_LOAD_SQL = "\nUNION ALL\n".join(
+    [f"SELECT '{t}' AS table_name, count(*) AS rows FROM (SELECT DISTINCT {c} FROM sale_records)"
+     for t, c in _DIMENSION_COLUMNS.items()]
+    + ["SELECT 'fact_sales', count(*) FROM sale_records"])
+
+MART_REFRESH_SQL = f"""
+SELECT 'mart_sales_by_products' AS mart, count(*) AS rows, sum(total_revenue) AS revenue
+FROM ({MART_SALES_BY_PRODUCTS_SQL})
+UNION ALL SELECT 'mart_sales_by_customers', count(*), sum(total_purchases)
+FROM ({MART_SALES_BY_CUSTOMERS_SQL})
+UNION ALL SELECT 'mart_sales_by_time', count(*), sum(monthly_revenue) FROM ({MART_SALES_BY_TIME_SQL})
+UNION ALL SELECT 'mart_sales_by_stores', count(*), sum(total_revenue)
+FROM ({MART_SALES_BY_STORES_SQL})
+UNION ALL SELECT 'mart_sales_by_suppliers', count(*), sum(total_revenue)
+FROM ({MART_SALES_BY_SUPPLIERS_SQL})
+UNION ALL SELECT 'mart_product_quality', count(*), NULL::DOUBLE FROM ({MART_PRODUCT_QUALITY_SQL})
+"""
+
 ORACLE_SQL = {
     "cast_columns": CAST_COLUMNS_SQL,
     "total_price_fallback": TOTAL_PRICE_FALLBACK_SQL,
@@ -276,4 +311,6 @@ ORACLE_SQL = {
     "report_most_reviewed": REPORT_MOST_REVIEWED_SQL,
     "dimension_variant_audit": DIMENSION_VARIANT_AUDIT_SQL,
     "mart_revenue_reconcile": MART_REVENUE_RECONCILE_SQL,
+    "star_load": STAR_LOAD_SQL,
+    "mart_refresh": MART_REFRESH_SQL,
 }

@@ -112,6 +112,19 @@ FROM (SELECT msg_offset, {_day(_f('sale_date'))} AS d
       FROM (SELECT *, CASE WHEN obj THEN payload END AS j FROM ({_OBJ})))
 """
 
+STREAM_STAR_SQL = f"""
+WITH good AS ({GOOD_MESSAGES_SQL}),
+     bad AS ({STREAM_QUARANTINE_SQL})
+SELECT 'dim_date' AS table_name, count(DISTINCT sale_date) AS rows FROM good
+UNION ALL SELECT 'dim_customer', count(DISTINCT sale_customer_id) FROM good
+UNION ALL SELECT 'dim_seller', count(DISTINCT sale_seller_id) FROM good
+UNION ALL SELECT 'dim_product', count(DISTINCT sale_product_id) FROM good
+UNION ALL SELECT 'dim_store', count(DISTINCT store_name) FROM good
+UNION ALL SELECT 'dim_supplier', count(DISTINCT supplier_name) FROM good
+UNION ALL SELECT 'fact_sales', count(*) FROM good
+UNION ALL SELECT 'quarantine', count(*) FROM bad
+"""
+
 
 def latest_attributes_sql(key_source: str, key: str, attrs: dict[str, str]) -> str:
     """Last-arriving good message's attributes per business key (surrogate keys aside)."""
@@ -129,4 +142,6 @@ ORACLE_SQL = {
     "stream_tap": STREAM_TAP_SQL,
     "date_parse_coerce": DATE_PARSE_COERCE_SQL,
     "date_parse_multi": DATE_PARSE_MULTI_SQL,
+    "stream_star": STREAM_STAR_SQL,
+    "stream_star_restart": STREAM_STAR_SQL,
 }

@@ -58,7 +58,7 @@ def test_dense_keys_do_not_depend_on_partitioning(spark):
     one = dense_number(stores.coalesce(1), STORE_ATTRS, "k").collect()
     many = dense_number(stores.repartition(7), STORE_ATTRS, "k").collect()
     assert sorted(map(tuple, one)) == sorted(map(tuple, many))
-    assert sorted(r["k"] for r in one) == list(range(1, 8 * 0 + len(one) + 1))
+    assert sorted(r["k"] for r in one) == list(range(1, len(one) + 1))
 
 
 def test_total_fallback_is_exact(spark):
@@ -171,3 +171,21 @@ def test_date_parsing(spark):
 def test_product_dimension_keeps_price_variants(spark):
     rows = sales(spark, {}, {"product_price": Decimal("11.00")})
     assert star_dimension(rows, PRODUCT).count() == 2
+
+
+def test_arrival_numbering_ignores_partitioning(spark, small):
+    from starling.functions.keys import row_id_assign
+    rows = spark.read.parquet(f"{small}/sale_records.parquet").select("source_file", "id",
+                                                                     "loaded_at")
+    order = staging_arrival_order()
+    one = row_id_assign(rows.coalesce(1), order).collect()
+    many = row_id_assign(rows.repartition(13), order).collect()
+    assert sorted(map(tuple, one)) == sorted(map(tuple, many))
+    ids = sorted(r["sale_id"] for r in one)
+    assert ids == list(range(1, len(ids) + 1))
+
+
+def test_identical_rows_take_consecutive_numbers(spark):
+    df = spark.createDataFrame([("a", 1), ("b", 1), ("a", 1), ("a", 1)], "k string, v int")
+    got = sorted((r["k"], r["n"]) for r in dense_number(df, ["k", "v"], "n").collect())
+    assert got == [("a", 1), ("a", 2), ("a", 3), ("b", 4)]

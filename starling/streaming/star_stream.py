@@ -14,8 +14,9 @@ Exactly once: batch n reads only dimension deltas of batches committed before n,
 only folders named after n (overwriting them), then its marker. A replayed
 batch (after a crash, or when Spark re-runs an uncommitted batch on restart) recomputes the
 same rows into the same folders, so nothing is duplicated or skipped. Spark's own checkpoint
-records which offsets each batch covered. Dimension state lives in versioned tables, not in
-the streaming state store, so it has no watermark and never expires: no message is ever late.
+records which offsets each batch covered. Dimension state lives in tables (per-batch deltas and
+periodic snapshots), not in the streaming state store, so it has no watermark and never
+expires: no message is ever late.
 Because a stored row is replaced only by a later arrival, the tables do not depend on how
 messages are grouped into batches.
 """
@@ -101,7 +102,9 @@ class Warehouse:
                        and _seq, the arrival position of the values)
     decoded/batch=<n>/, fact_sales/batch=<n>/, quarantine/batch=<n>/, tap/batch=<n>/
                        rows of batch n
-    _commits/batch=<n>/   marker: batch n is complete, with running totals and largest keys
+    dim_x/_base/upto=<k>/   snapshot of the dimension as of batch k (latest row per key)
+    _commits/batch=<n>/   marker: batch n is complete, with the running fact count, the largest
+                          key and the snapshot in use for every dimension
 
     A dimension is read by merging its committed deltas: per key, the row with the latest
     arrival. Batches write only what they change, so a batch costs its own size plus a scan

@@ -168,6 +168,18 @@ def stream_revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def quarantine_by_reason(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages that cannot be applied, counted per reason and publish month.
+
+    A feed-quality monitor over the whole topic: the same classification as the quarantine,
+    aggregated (partial aggregation per task, so one noisy month never lands in one task).
+    """
+    bad = MSG.quarantine(MSG.classify(sale_messages(spark, folder)))
+    return (bad.groupBy(F.date_trunc("month", "published_at").cast("date").alias("month"),
+                        "reason")
+            .agg(F.count(F.lit(1)).alias("messages")))
+
+
 def date_parse_coerce(spark: SparkSession, folder: str) -> DataFrame:
     return MSG.dates_month_day_year(sale_messages(spark, folder))
 

@@ -125,6 +125,12 @@ UNION ALL SELECT 'fact_sales', count(*) FROM good
 UNION ALL SELECT 'quarantine', count(*) FROM bad
 """
 
+QUARANTINE_BY_REASON_SQL = f"""
+SELECT date_trunc('month', published_at AT TIME ZONE 'UTC')::DATE AS month, reason,
+       count(*) AS messages
+FROM ({STREAM_QUARANTINE_SQL}) GROUP BY 1, 2
+"""
+
 
 def latest_attributes_sql(key_source: str, key: str, attrs: dict[str, str]) -> str:
     """Last-arriving good message's attributes per business key (surrogate keys aside)."""
@@ -144,4 +150,5 @@ ORACLE_SQL = {
     "date_parse_multi": DATE_PARSE_MULTI_SQL,
     "stream_star": STREAM_STAR_SQL,
     "stream_star_restart": STREAM_STAR_SQL,
+    "quarantine_by_reason": QUARANTINE_BY_REASON_SQL,
 }

@@ -190,26 +190,14 @@ def star_sales(spark: SparkSession, paths: dict[str, str], dims: list[str]) -> D
     return fact
 
 
-MART_DIMENSIONS = {
-    "mart_sales_by_products": ["product"],
-    "mart_sales_by_customers": ["customer"],
-    "mart_sales_by_time": ["date"],
-    "mart_sales_by_stores": ["store"],
-    "mart_sales_by_suppliers": ["supplier"],
-    "mart_product_quality": ["product"],
-}
-
-
 def mart_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the star, then write the six marts from it, each sorted by its sort key."""
     root = scratch_path(spark, "marts")
     paths = write_star(spark, _sales(spark, folder), os.path.join(root, "star"))
+    marts = refresh_marts(spark, paths, root)
     rows = []
-    for mart, (builder, revenue_col, sort_key) in M.MARTS.items():
-        sales = star_sales(spark, paths, MART_DIMENSIONS[mart])
-        path = os.path.join(root, mart)
-        sorted_write(builder(sales), path, sort_key)
-        stored = spark.read.parquet(path)
+    for mart, (_, revenue_col, _) in M.MARTS.items():
+        stored = spark.read.parquet(marts[mart])
         rev = F.sum(revenue_col) if revenue_col else F.lit(None).cast("double")
         rows.append(stored.agg(F.lit(mart).alias("mart"), F.count(F.lit(1)).alias("rows"),
                                rev.alias("revenue")))
@@ -219,6 +207,34 @@ def mart_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def refresh_marts(spark: SparkSession, paths: dict[str, str], root: str) -> dict[str, str]:
+    """Write the six marts from the written star tables; return their paths.
+
+    Five marts aggregate the fact per dimension key first and join only those key totals to
+    the dimension. The quality mart needs row-level pairs for its correlation, so it joins
+    the fact's rating and quantity to the product names.
+    """
+    fact = spark.read.parquet(paths["fact_sales"]).withColumnRenamed("sale_total_price",
+                                                                    M.REVENUE)
+    out = {}
+    for mart, (_, _, sort_key) in M.MARTS.items():
+        if mart in M.MARTS_FROM_TOTALS:
+            dim_name, builder = M.MARTS_FROM_TOTALS[mart]
+            key = f"{dim_name}_key"
+            dim = spark.read.parquet(paths[f"dim_{dim_name}"])
+            if dim_name == "date":
+                dim = dim.select("date_key", "sale_date")
+            else:
+                dim = dim.drop("product_rating")
+            frame = builder(M.key_totals(fact, key).join(dim, key, "inner"))
+        else:
+            frame = M.mart_product_quality(star_sales(spark, paths, ["product"]))
+        path = os.path.join(root, mart)
+        sorted_write(frame, path, sort_key)
+        out[mart] = path
+    return out
+
+
 # ---- reports -------------------------------------------------------------------------------
 
 def report_top_products(spark: SparkSession, folder: str) -> DataFrame:

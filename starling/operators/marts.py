@@ -117,3 +117,79 @@ MARTS = {
     "mart_sales_by_suppliers": (mart_sales_by_suppliers, "total_revenue", ["supplier_name"]),
     "mart_product_quality": (mart_product_quality, None, ["product_name"]),
 }
+
+
+# ---- marts from a star fact pre-aggregated per dimension key --------------------------------
+#
+# A star fact holds keys, not attributes. Joining the whole fact to a dimension before
+# grouping would shuffle every sale; instead the fact is first reduced to one row per key
+# (sums and counts, combined map-side), and only that key-level result is joined to the
+# dimension and regrouped by the display attributes. Every aggregate of these five marts
+# decomposes over keys, and a key maps to exactly one dimension row.
+
+def key_totals(fact: DataFrame, key: str) -> DataFrame:
+    """One row per dimension key with the sums and counts the sales marts need."""
+    return fact.groupBy(key).agg(
+        F.sum(REVENUE).alias("_rev"),
+        F.count(REVENUE).alias("_rev_n"),
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("sale_quantity").alias("_qty"),
+        F.sum("product_rating").alias("_rating"),
+        F.count("product_rating").alias("_rating_n"))
+
+
+def _regroup_mean(total: str, count: str) -> Column:
+    return F.sum(total).cast("double") / F.sum(count)
+
+
+def products_from_totals(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("product_name", "product_category").agg(
+        F.sum("_rev").cast("double").alias("total_revenue"),
+        F.sum("_qty").cast("long").alias("total_quantity"),
+        _regroup_mean("_rating", "_rating_n").alias("avg_rating"),
+        F.sum("_rating_n").cast("long").alias("review_count"))
+
+
+def customers_from_totals(totals: DataFrame) -> DataFrame:
+    named = totals.withColumn("customer_name",
+                              full_name("customer_first_name", "customer_last_name"))
+    return named.groupBy("customer_name", "customer_country").agg(
+        F.sum("_rev").cast("double").alias("total_purchases"),
+        F.sum("_n").cast("long").alias("num_orders"),
+        _regroup_mean("_rev", "_rev_n").alias("avg_order_value"),
+        F.count_distinct("customer_pet_type").alias("pet_types_count"))
+
+
+def time_from_totals(totals: DataFrame) -> DataFrame:
+    return (totals.where(F.col("sale_date").isNotNull())
+            .groupBy(F.year("sale_date").alias("year"), F.month("sale_date").alias("month"))
+            .agg(F.sum("_rev").cast("double").alias("monthly_revenue"),
+                 F.sum("_n").cast("long").alias("num_orders"),
+                 _regroup_mean("_rev", "_rev_n").alias("avg_order_amount")))
+
+
+def stores_from_totals(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("store_name", "store_city", "store_country").agg(
+        F.sum("_rev").cast("double").alias("total_revenue"),
+        F.sum("_n").cast("long").alias("num_orders"),
+        _regroup_mean("_rev", "_rev_n").alias("avg_order_value"))
+
+
+def suppliers_from_totals(totals: DataFrame) -> DataFrame:
+    return (totals.groupBy("supplier_name", "supplier_country")
+            .agg(F.sum("_rev").alias("_r"), F.sum("_qty").alias("_q"))
+            .select("supplier_name", "supplier_country",
+                    F.col("_r").cast("double").alias("total_revenue"),
+                    F.when(F.col("_q") != 0,
+                           F.col("_r").cast("double") / F.col("_q").cast("double"))
+                    .alias("avg_price")))
+
+
+# Mart → (dimension it needs, builder over that dimension's key totals).
+MARTS_FROM_TOTALS = {
+    "mart_sales_by_products": ("product", products_from_totals),
+    "mart_sales_by_customers": ("customer", customers_from_totals),
+    "mart_sales_by_time": ("date", time_from_totals),
+    "mart_sales_by_stores": ("store", stores_from_totals),
+    "mart_sales_by_suppliers": ("supplier", suppliers_from_totals),
+}

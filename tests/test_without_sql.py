@@ -223,3 +223,17 @@ def test_snowflake_product_values_without_ids(spark, odd):
         "product_id", "name", "price", "quantity", "weight", "description", "rating",
         "reviews", "release_date", "expiry_date").collect()
     assert_same_rows(got, duckdb_rows(odd, snowflake_sql.SNOW_DIM_PRODUCT_VALUES_SQL))
+
+
+def test_refreshed_marts_equal_direct_marts(spark, odd):
+    from starling.operators import marts as M
+    from starling.plans.star_build import write_star
+    from starling.session import scratch_path
+    root = scratch_path(spark, "t-refresh")
+    sales = spark.read.parquet(f"{odd}/sale_records.parquet")
+    paths = write_star(spark, sales, f"{root}/star")
+    written = star_marts.refresh_marts(spark, paths, root)
+    for mart, (builder, _, _) in M.MARTS.items():
+        direct = builder(M.with_revenue(sales))
+        stored = spark.read.parquet(written[mart]).select(*direct.columns)
+        assert_same_rows(stored.collect(), direct.collect())

@@ -1,0 +1 @@
+"""Column expressions and key numbering shared by every model."""

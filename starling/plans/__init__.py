@@ -1,0 +1 @@
+"""Multi-table builds: the star schema with checked keys and ordered writes."""

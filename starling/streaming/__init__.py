@@ -1,0 +1 @@
+"""Message classification, the topic, and the streaming star."""

@@ -177,12 +177,17 @@ def csv_load_lenient(spark: SparkSession, folder: str) -> DataFrame:
     return rows
 
 
-def staging_scan(spark: SparkSession, folder: str, column: str = "id") -> DataFrame:
-    """The whole staging table read as parallel range slices of a numeric column."""
+def staging_scan(spark: SparkSession, folder: str, column: str = "id",
+                 slices: int = 4) -> DataFrame:
+    """The whole staging table read as parallel range slices of a numeric column.
+
+    Each slice is itself a Parquet scan split into many tasks, so a few slices already keep
+    every core busy; the count stays small because a slice re-reads row groups whose value
+    range overlaps it (min/max statistics skip only what the column's clustering allows).
+    """
     path = os.path.join(folder, "sale_records.parquet")
     bounds = spark.read.parquet(path).agg(F.min(column), F.max(column)).first()
     lower, upper = (bounds[0] or 0), (bounds[1] or 0) + 1
-    slices = spark.sparkContext.defaultParallelism
     return parallel_range_scan(spark, path, column, lower, upper, slices)
 
 

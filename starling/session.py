@@ -47,7 +47,6 @@ def checkpoint_root(spark: SparkSession) -> str:
             raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
         # A single-machine session has no shared folder to name; it gets a folder of its own.
         root = tempfile.mkdtemp(prefix="starling-checkpoint-")
-        spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root
 

@@ -15,6 +15,7 @@ from starling.llm.labelled import held_out
 from starling.llm.license_scan import with_licenses
 from starling.llm.near_duplicates import duplicate_classes
 from starling.llm.packing import pack_documents
+from starling.llm.piece_matching import with_pieces
 from starling.llm.quality_rules import with_quality_rules
 from starling.llm.token_counts import with_token_counts
 from starling.llm.tokens import tokenizer_path
@@ -74,3 +75,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best matches by inner product for every hundredth vector, against all others."""
     vectors = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
     return top_k(vectors.where("vec_id % 100 = 0"), vectors, k=10)
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of every document, and whether they decode to its text."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return with_pieces(docs, tokenizer_path("piece_bpe_32k.model")).drop("text")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField
 
 from starling.llm.batches import with_text_columns
-from starling.llm.labelled import bounded_ids
+from starling.llm.labelled import bounded_ids, fit_curve
 
 # At most this many documents of each class are fitted on, by one passage each.
 SAMPLE_DOCUMENTS = 2000
@@ -53,16 +53,6 @@ def design(features: np.ndarray) -> np.ndarray:
     return np.column_stack([a, b, a * a, b * b, a * b, np.ones(len(a))])
 
 
-def fit_curve(rows: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Logistic regression by Newton steps, slightly regularised."""
-    weight = np.zeros(rows.shape[1])
-    for _ in range(40):
-        guess = 1 / (1 + np.exp(-np.clip(rows @ weight, -30, 30)))
-        bend = (rows * (guess * (1 - guess))[:, None]).T @ rows + 0.1 * np.eye(len(weight))
-        weight = weight + np.linalg.solve(bend, rows.T @ (labels - guess) - 0.1 * weight)
-    return weight
-
-
 def fit_quality(docs: DataFrame, labels: DataFrame,
                 sample: int = SAMPLE_DOCUMENTS) -> tuple[bytes, bytes, np.ndarray] | None:
     """Dictionaries of good and bad text and the curve, or None if a class has no text.

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField
 
 from starling.llm.batches import with_text_columns
-from starling.llm.labelled import bounded_ids
+from starling.llm.labelled import bounded_ids, fit_curve
 
 DECAY = 0.7
 LONGEST = 16
@@ -39,6 +39,8 @@ POSITIVE_WORDS, NEGATIVE_WORDS = 400, 50_000
 # A word is an example of an insult if chance would put it in toxic texts alone with a
 # probability below e to the minus this.
 EVIDENCE = 14
+# Insults more like a clean word than this can't be told from it and are no examples.
+MOST_ALIKE = 0.75
 MEMO_WORDS = 600_000
 SPELLED_OUT = re.compile(r"(?<!\S)(?:\S ){3,}\S(?!\S)")
 
@@ -98,6 +100,15 @@ def kernel(words: list[str], landmarks: np.ndarray) -> np.ndarray:
     return np.array([weights[0] @ landmarks[codes[0]] for codes, weights in found])
 
 
+def telling(toxic: list[str], clean: list[str]) -> list[str]:
+    """The toxic words that no clean word with the same beginning comes close to."""
+    alike: dict[str, list[str]] = {}
+    for word in clean:
+        alike.setdefault(word[:3], []).append(word)
+    return [word for word in toxic if score_words(
+        alike.get(word[:3], []), dense([word])[:, 0]).max(initial=0.0) < MOST_ALIKE]
+
+
 def fit_machine(toxic: list[str], clean: list[str], rounds: int = 8) -> np.ndarray:
     """Weights of the subsequences. Each round adds the clean words that score worst."""
     hard = clean[:LANDMARKS]
@@ -148,22 +159,6 @@ def worst_words(model: np.ndarray) -> Callable[[pa.Array], np.ndarray]:
     return score
 
 
-def fit_curve(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a logistic curve from values to labels, with both classes of equal
-    weight."""
-    if len(set(labels.tolist())) < 2:
-        return 0.0, -5.0
-    rows = np.column_stack([values, np.ones(len(values))])
-    share = np.where(labels > 0, 0.5 / (labels > 0).sum(), 0.5 / (labels <= 0).sum())
-    weight = np.zeros(2)
-    for _ in range(50):
-        guess = 1 / (1 + np.exp(-np.clip(rows @ weight, -30, 30)))
-        slope = rows.T @ (share * (labels - guess)) - 1e-5 * weight
-        bend = (rows * (share * guess * (1 - guess))[:, None]).T @ rows + 1e-5 * np.eye(2)
-        weight = weight + np.linalg.solve(bend, slope)
-    return float(weight[0]), float(weight[1])
-
-
 def fit_toxicity(docs: DataFrame, labels: DataFrame,
                  sample: int = SAMPLE_DOCUMENTS) -> tuple[np.ndarray, float, float]:
     """Fit the machine and its curve on at most `sample` documents of each class.
@@ -176,9 +171,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame,
               .withColumn("toxic", F.lit(toxic)) for toxic in (0, 1)]
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
     own = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
-    # Near copies share the least hash of their words mostly; one of them is enough.
-    texts = (texts.withColumn("own", own).withColumn(
-        "least", F.array_min(F.transform("own", lambda word: F.xxhash64(word)))))
+    # Near copies mostly share the least hash of their long words, which other texts hardly ever
+    # do; one of them is enough.
+    long_words = F.filter("own", lambda word: F.length(word) >= 8)
+    least_hash = F.array_min(F.transform(long_words, lambda word: F.xxhash64(word)))
+    texts = texts.withColumn("own", own).withColumn("least", F.coalesce(least_hash, "doc_id"))
     single = texts.dropDuplicates(["least"]).select("toxic", "own")
     words = (single.select("toxic", F.explode("own").alias("word")).where("length(word) > 2")
              .groupBy("word").agg(F.sum("toxic").alias("bad"), F.count("*").alias("all")))
@@ -188,13 +185,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame,
              .orderBy(F.desc("bad"), "word").limit(POSITIVE_WORDS).collect()]
     clean = [row["word"] for row in words.where("bad < 0.5 * all")
              .orderBy(F.desc("all"), "word").limit(NEGATIVE_WORDS).collect()]
+    toxic = telling(toxic, clean)
     if not toxic or not clean:
         return np.zeros(LETTERS ** 3), 0.0, -5.0
     model = fit_machine(toxic, clean)
     seen = with_text_columns(texts.select("text", "toxic"), lambda: lambda t, f=worst_words(model): [f(t)],
                              [StructField("value", DoubleType())]).select("value", "toxic")
     seen = seen.toPandas()
-    return model, *fit_curve(seen["value"].to_numpy(), seen["toxic"].to_numpy())
+    rows = np.column_stack([seen["value"], np.ones(len(seen))])
+    return model, *fit_curve(rows, seen["toxic"].to_numpy()).tolist()
 
 
 def with_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.5,

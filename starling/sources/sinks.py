@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.functions.keys import dense_number
+from starling.sources.tables import read_if_written
 
 
 def overwrite_table(frame: DataFrame, path: str) -> None:
@@ -78,8 +79,5 @@ def publish_version(spark: SparkSession, tables: dict[str, DataFrame], target: s
 def published_version(spark: SparkSession, target: str) -> int | None:
     """The newest published version under `target`, or None when nothing was published."""
     marker_root = os.path.join(target, "_published")
-    try:
-        row = spark.read.parquet(marker_root).agg(F.max("version")).first()
-    except Exception:  # no marker folder yet
-        return None
-    return None if row is None else row[0]
+    markers = read_if_written(spark, marker_root)
+    return None if markers is None else markers.agg(F.max("version")).first()[0]

@@ -18,7 +18,8 @@ from starling.schema import RECORD_COLUMNS
 
 MESSAGE_FIELDS = [(n, t) for n, t in RECORD_COLUMNS if n != "id"]
 NUMBER_FIELDS = [(n, t) for n, t in MESSAGE_FIELDS
-                 if isinstance(t, (T.IntegerType, T.LongType, T.DecimalType))]
+                 if isinstance(t, (T.IntegerType, T.LongType, T.DecimalType))
+                 and n != "product_quantity"]  # stock on hand: without a number it is NULL
 OPTIONAL_DATES = ["product_release_date", "product_expiry_date"]
 
 # Reasons a message cannot be applied, in order of precedence.
@@ -28,8 +29,14 @@ _MAP = "_fields"
 
 
 def parse_payload(messages: DataFrame, payload: str = "payload") -> DataFrame:
-    """Add the payload parsed as a string map (NULL when it is not a JSON object)."""
-    return messages.withColumn(_MAP, F.from_json(F.col(payload), "map<string,string>"))
+    """Add the payload parsed as a string map (NULL when it is not exactly one JSON object).
+
+    Parsed as an array of one, so that text or a second object after the first makes it invalid.
+    """
+    objects = F.from_json(F.concat(F.lit("["), F.col(payload), F.lit("]")),
+                          "array<map<string,string>>",
+                          {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return messages.withColumn(_MAP, F.when(F.size(objects) == 1, F.get(objects, 0)))
 
 
 def field(name: str) -> Column:

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starling.operators.merge import scd1_upsert
+from starling.sources.tables import read_if_written
 from starling.streaming.messages import classify, decode, quarantine
 
 
@@ -119,10 +120,7 @@ class Warehouse:
         return os.path.join(self.root, *parts)
 
     def commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path("_commits"))
-        except Exception:  # nothing committed yet
-            return None
+        return read_if_written(self.spark, self.path("_commits"))
 
     def last_commit_before(self, batch_id: int) -> dict | None:
         commits = self.commits()
@@ -157,11 +155,9 @@ class Warehouse:
         if base >= 0:
             parts.append(self.spark.read.parquet(self.path(table, "_base", f"upto={base}")))
         if done:
-            try:
-                data = self.spark.read.parquet(self.path(table))
+            data = read_if_written(self.spark, self.path(table))
+            if data is not None:
                 parts.append(data.where(F.col("batch").isin(done)).drop("batch"))
-            except Exception:  # the table has no batch yet
-                pass
         if not parts:
             return None
         out = parts[0]

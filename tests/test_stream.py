@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 import pytest
@@ -14,7 +15,8 @@ from starling.streaming.star_stream import (STREAM_DIMENSIONS, StreamOptions, Wa
                                             run_stream_star)
 from starling.streaming.revenue import run_revenue_by_month
 from starling.streaming.topic import publish, read_topic
-from starling.sources.tables import sale_messages
+from starling.sources.tables import read_if_written, sale_messages
+from starling.streaming.messages import MESSAGE_FIELDS, classify
 
 CASES = list(stream_sql.ORACLE_SQL.items())
 
@@ -124,3 +126,29 @@ def test_star_fed_in_two_deliveries_equals_one_run(spark, small, small_batches):
     facts = wh.rows("fact_sales")
     assert facts.count() == small_batches.rows("fact_sales").count()
     assert facts.select("sale_sk").distinct().count() == facts.count()
+
+
+def test_only_a_missing_table_counts_as_empty(spark, tmp_path):
+    """A table that can't be read stops the job instead of passing for an empty one."""
+    assert read_if_written(spark, str(tmp_path / "nothing")) is None
+    broken = tmp_path / "table"
+    broken.mkdir()
+    # Deliberately not a Parquet file.
+    (broken / "part-0.parquet").write_bytes(b"made up for the test")
+    with pytest.raises(Exception):
+        read_if_written(spark, str(broken))
+
+
+def test_message_must_be_one_strict_json_object(spark):
+    """Payloads are made up for the test: a good record, then one altered in each way."""
+    names = [name for name, _ in MESSAGE_FIELDS]
+    record = {name: "1" for name in names} | {
+        "sale_date": "1/2/2024", "product_release_date": "", "product_expiry_date": ""}
+    good = json.dumps(record)
+    cases = [(good, None), (json.dumps(record | {"product_quantity": ""}), None),
+             (json.dumps(record | {"sale_quantity": ""}), "bad_number"), (good + " more", "not_json"),
+             (good + "," + good, "not_json"), (good.replace('"', "'"), "not_json"),
+             (good[:-1] + ', "x": NaN}', "not_json"), (None, "null")]
+    frame = spark.createDataFrame(list(enumerate(p for p, _ in cases)), "n int, payload string")
+    found = {r.n: r.reason for r in classify(frame).collect()}
+    assert found == {n: reason for n, (_, reason) in enumerate(cases)}

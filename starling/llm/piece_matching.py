@@ -66,8 +66,9 @@ class PieceModel:
                   if len(name) == 1 or self.left[i] >= 0]
         self.pieces = np.array([i for _, i in usable])
         self.lengths = np.array([len(name) for name, _ in usable])
-        self.low = self._keys(b"".join(n.ljust(KEY_BYTES, b"\0") for n, _ in usable), KEY_BYTES)
-        self.high = self._keys(b"".join(n.ljust(KEY_BYTES, b"\xff") for n, _ in usable), KEY_BYTES)
+        each = np.arange(len(usable)) * KEY_BYTES
+        self.low = self._keys(b"".join(n.ljust(KEY_BYTES, b"\0") for n, _ in usable), each)
+        self.high = self._keys(b"".join(n.ljust(KEY_BYTES, b"\xff") for n, _ in usable), each)
         self.memo: dict[str, bytes] = {}
 
     def _last_merge(self, name: str) -> tuple[int, int]:
@@ -83,10 +84,9 @@ class PieceModel:
         return self.ids.get(parts[0], -1), self.ids.get(parts[1], -1)
 
     @staticmethod
-    def _keys(data: bytes, step: int) -> list[np.ndarray]:
-        """Every `step` bytes, the next 32 bytes as four numbers that sort like them."""
+    def _keys(data: bytes, starts: np.ndarray) -> list[np.ndarray]:
+        """From each start, the next 32 bytes as four numbers that sort like them."""
         padded = np.frombuffer(data + b"\0" * KEY_BYTES, np.uint8)
-        starts = np.arange(0, len(data), step)
         windows = np.lib.stride_tricks.sliding_window_view(padded, 8)
         return [np.ascontiguousarray(windows[starts + at]).view(">u8").ravel().astype(np.uint64)
                 for at in range(0, KEY_BYTES, 8)]
@@ -114,11 +114,24 @@ class PieceModel:
                           np.where(undo_one, other, self.left[other]))
         return out
 
-    def _edges(self, data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start, length and id of every occurrence of a piece."""
-        keys = self._keys(data, 1)
-        suffixes = np.lexsort(keys[::-1])
-        keys = [key[suffixes] for key in keys]
+    @staticmethod
+    def _sorted(keys: list[np.ndarray]) -> np.ndarray:
+        """The order of the suffixes with these keys. The first key settles most of it; only
+        suffixes that share it are compared by the others."""
+        order = np.argsort(keys[0])
+        first = keys[0][order]
+        same = first[1:] == first[:-1]
+        tied = np.flatnonzero(np.append(same, False) | np.append(False, same))
+        among = order[tied]
+        order[tied] = among[np.lexsort([key[among] for key in keys[:0:-1]] + [first[tied]])]
+        return order
+
+    def _edges(self, data: bytes, heads: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, length and id of every occurrence of a piece. `heads` are the places where a
+        character starts; no piece starts elsewhere."""
+        keys = self._keys(data, heads)
+        order = self._sorted(keys)
+        suffixes, keys = heads[order], [key[order] for key in keys]
 
         def search(bounds: list[np.ndarray]) -> np.ndarray:
             low = np.zeros(len(self.pieces), np.int64)
@@ -146,10 +159,10 @@ class PieceModel:
         data = b"\xff".join(texts)
         sizes = np.array([len(text) for text in texts])
         begins = np.cumsum(sizes + 1) - sizes - 1
-        start, length, piece = self._edges(data)
-        # A character without a piece is an edge of its own.
         raw = np.frombuffer(data, np.uint8)
         heads = np.flatnonzero(((raw & 0xC0) != 0x80) & (raw != 0xFF))
+        start, length, piece = self._edges(data, heads)
+        # A character without a piece is an edge of its own.
         wide = 1 + (raw[heads] >= 0xC0) + (raw[heads] >= 0xE0).astype(int) + (raw[heads] >= 0xF0)
         known = np.zeros(len(data) + 1, np.int64)
         single = self.rank[piece] == 0
@@ -159,8 +172,7 @@ class PieceModel:
         length = np.concatenate([length, wide[lone]])
         piece = np.concatenate([piece, np.full(lone.sum(), self.unknown)])
 
-        unit = np.searchsorted(begins, start, "right") - 1
-        end_in_unit = start + length - begins[unit]
+        end_in_unit = start + length - np.repeat(begins, sizes + 1)[start]
         order = np.argsort(end_in_unit, kind="stable")
         start, length, piece = start[order], length[order], piece[order]
         steps = np.flatnonzero(np.diff(end_in_unit[order], prepend=-1))
@@ -199,7 +211,7 @@ class PieceModel:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, as the library gives them."""
         parts = [split_words(text) if text else [] for text in texts]
-        new = list(set().union(*parts) - self.memo.keys())
+        room, new = MEMO_WORDS - len(self.memo), list(set().union(*parts) - self.memo.keys())
         own = dict.fromkeys(new, b"")
         plain = [part for part in new if part and " " not in part and SPACE not in part]
         if plain:
@@ -207,10 +219,12 @@ class PieceModel:
         for part in new:
             if not own[part]:
                 own[part] = np.array(self.library.encode(part), "<i4").tobytes()
-        out = [np.frombuffer(b"".join([own[p] if p in own else self.memo[p] for p in split]), "<i4")
+        self.memo.update(own)
+        out = [np.frombuffer(b"".join(map(self.memo.__getitem__, split)), "<i4")
                for split in parts]
-        if len(self.memo) < MEMO_WORDS:
-            self.memo.update((p, ids) for p, ids in own.items() if len(p) <= MEMO_CHARS)
+        for place, part in enumerate(new):
+            if place >= room or len(part) > MEMO_CHARS:
+                del self.memo[part]
         return out
 
     def decode(self, ids: np.ndarray) -> str:

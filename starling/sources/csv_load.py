@@ -21,9 +21,9 @@ from pyspark.sql import types as T
 from starling.functions.columns import parse_decimal, parse_integer, parse_mdy
 from starling.schema import (MONEY_FIELDS, MONEY_LIMIT, RECORD_COLUMNS, RECORD_NAMES,
                              RECORD_TYPES, TEXT_LIMITS)
-from starling.sources.csv_records import (BOM, ESCAPED_FIELD, STRICT_FIELD, fields_rejoin,
-                                          file_records, split_fields, unquote_escaped,
-                                          unquote_strict)
+from starling.sources.csv_records import (BOM, ESCAPED_FIELD, ESCAPED_RECORD, STRICT_FIELD,
+                                          STRICT_RECORD, fields_rejoin, file_records,
+                                          split_fields, unquote_escaped, unquote_strict)
 
 
 def _convert(value: Column, dtype: T.DataType) -> Column:
@@ -43,7 +43,7 @@ def _any(flags: list[Column]) -> Column:
 
 def load_strict(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(staging rows of the accepted files, rejected files with their first bad line)."""
-    recs = file_records(files).where(F.col("record_no") > 0)
+    recs = file_records(files, STRICT_RECORD, skip_blank=False).where(F.col("record_no") > 0)
     raw = split_fields(F.col("record"), STRICT_FIELD)
     recs = recs.withColumn("_raw", raw).withColumn(
         "_shape_ok", fields_rejoin(F.col("_raw"), F.col("record"))
@@ -113,13 +113,12 @@ def load_lenient(files: DataFrame, with_position: bool = False
         return {"_width": F.size(names),
                 "_pos": F.array(*[F.array_position(names, n).cast("int") for n in wanted])}
 
-    recs = file_records(files, skip_escaped_quotes=True, per_file=positions)
+    recs = file_records(files, ESCAPED_RECORD, per_file=positions)
     recs = recs.where(F.col("record_no") > 0)
     raw = split_fields(F.col("record"), ESCAPED_FIELD)
     recs = recs.withColumn("_raw", raw)
-    # Lines with too many fields (or broken quoting) are skipped; short lines are padded.
-    recs = recs.where(fields_rejoin(F.col("_raw"), F.col("record"))
-                      & (F.size("_raw") <= F.col("_width")))
+    # Lines with too many fields are skipped; short lines are padded.
+    recs = recs.where(F.size("_raw") <= F.col("_width"))
     # Empty fields (quoted or not) and the missing-value tokens become NULL.
     unquoted = F.transform("_raw", unquote_escaped)
     values = F.transform(unquoted, lambda v: F.when((v == "") | v.isin(MISSING_TOKENS),

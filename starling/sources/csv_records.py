@@ -1,11 +1,10 @@
 """CSV export files held as rows (file name, modification time, whole content) parsed in Spark.
 
-The content column is split into physical lines, and lines are grouped into records: a line
-break belongs to a record when an odd number of quote characters precede it in the file (it is
-inside a quoted field). The running quote count is a window per file; the file table is
-hash-partitioned by file name once, and every later step (explode, window, regrouping) keeps
-that partitioning, so a file's lines never move again. Files are bounded in size, so a window
-partition never exceeds one file.
+A file's content is cut into records by its dialect's own pattern, inside its row: a line break
+belongs to a record only where the dialect reads it as quoted or escaped. Line numbers come from a
+window per file. The file table is hash-partitioned by file name once, and later steps keep that
+partitioning, so records never move. Files are bounded in size, so a window partition never
+exceeds one file.
 
 Records are then cut into fields with a regular expression per dialect and validated by
 re-joining the fields: a record whose fields do not re-join to the original text has a stray
@@ -26,59 +25,60 @@ BOM = "\ufeff"
 STRICT_FIELD = r'"(?:[^"]++|"")*+"|[^,"]*+'
 # Line-reader CSV: a quoted part may be followed by more characters up to the comma (a quote
 # that is not doubled ends the quoted part); an unquoted field may contain quote characters.
-LOOSE_FIELD = r'"(?:[^"]++|"")*+"[^,]*+|(?:[^,"][^,]*+)?'
+LOOSE_FIELD = r'"(?:[^"]++|"")*+(?:"[^,\r\n]*+|\z)|(?:[^,"\r\n][^,\r\n]*+)?+'
 # Backslash-escaping CSV: inside and outside quotes a backslash escapes the next character and
-# doubled quotes inside quotes stand for one.
-ESCAPED_FIELD = r'(?:"(?:[^"\\]++|\\[\s\S]|"")*+")?(?:[^,\\]++|\\[\s\S])*+'
+# doubled quotes inside quotes stand for one. A quote inside an unquoted field is plain text.
+ESCAPED_FIELD = (r'(?:"(?:[^"\\]++|\\(?:[\s\S]|\z)|"")*+(?:"|\z))?+'
+                 r'(?:[^,\\\r\n]++|\\(?:[\s\S]|\z))*+')
 
-# A quoted field split into (inner text, characters after the closing quote).
-QUOTED_LOOSE = r'^"((?:[^"]++|"")*+)"([\s\S]*+)$'
-QUOTED_ESCAPED = r'^"((?:[^"\\]++|\\[\s\S]|"")*+)"([\s\S]*+)$'
+# A quoted field split into (inner text, characters after the closing quote). The closing quote is
+# missing where the file ends inside the field.
+QUOTED_LOOSE = r'^"((?:[^"]++|"")*+)"?([\s\S]*+)$'
+QUOTED_ESCAPED = r'^"((?:[^"\\]++|\\[\s\S]|"")*+)"?([\s\S]*+)$'
 
 
-def quote_count(line: Column, skip_escaped: bool = False) -> Column:
-    text = F.regexp_replace(line, r"\\[\s\S]", "") if skip_escaped else line
-    return F.length(text) - F.length(F.regexp_replace(text, '"', ""))
+def record_of(field_pattern: str) -> str:
+    """The pattern of a record whose fields follow `field_pattern`."""
+    return f"(?:{field_pattern})(?:,(?:{field_pattern}))*+"
 
 
-def file_records(files: DataFrame, skip_escaped_quotes: bool = False,
+# Database CSV: every quote opens or closes a quoted part, wherever it stands.
+STRICT_RECORD = r'(?:[^"\n]++|"[^"]*+(?:"|\z))*+'
+LOOSE_RECORD = record_of(LOOSE_FIELD)
+ESCAPED_RECORD = record_of(ESCAPED_FIELD)
+
+
+def file_records(files: DataFrame, record_pattern: str, skip_blank: bool = True,
                  per_file: Callable[[Column], dict[str, Column]] | None = None) -> DataFrame:
-    """One row per CSV record: file_name, modified_at, header (the file's first line, BOM
-    kept), record_no (0 for the header line, then 1, 2, …), first_line (its line number, 1-based)
+    """One row per CSV record: file_name, modified_at, header (the file's first record, BOM
+    kept), record_no (0 for the header, then 1, 2, …), first_line (its line number, 1-based)
     and record (text without the final line terminator).
 
-    `per_file` maps the header column to extra columns computed once per file (for example the
-    position of every wanted column) and carried to each of its records.
+    With `skip_blank`, blank lines are no records. `per_file` maps the header column to extra
+    columns computed once per file (for example the position of every wanted column) and carried
+    to each of its records.
     """
-    by_file = (files.repartition("file_name")
-               .select("file_name", "modified_at",
-                       F.split(F.col("content"), "\n").alias("_lines"))
-               .withColumn("header",
-                           F.regexp_replace(F.element_at("_lines", 1), "\r$", "")))
+    cut = F.regexp_extract_all("content", F.lit(f"({record_pattern})(?:\\r\\n?|\\n|\\z)"), F.lit(1))
+    by_file = files.repartition("file_name").select("file_name", "modified_at",
+                                                    cut.alias("_records"))
+    # The pattern also matches the empty rest after the last record.
+    by_file = by_file.withColumn("_records", F.slice(
+        "_records", 1, F.greatest(F.size("_records") - 1, F.lit(0))))
+    is_record = (lambda text: text != "") if skip_blank else (lambda text: F.lit(True))
+    by_file = by_file.withColumn("header", F.regexp_replace(
+        F.get(F.filter("_records", is_record), F.lit(0)), "\r$", ""))
     extra = per_file(F.col("header")) if per_file else {}
     by_file = by_file.withColumns(extra) if extra else by_file
-    lines = by_file.select("file_name", "modified_at", "header", *extra,
-                           F.posexplode("_lines").alias("line_no", "line"),
-                           F.size("_lines").alias("_n"))
-    # The text after a final line break is not a line.
-    lines = lines.where(~((F.col("line_no") == F.col("_n") - 1) & (F.col("line") == "")))
-    w = Window.partitionBy("file_name").orderBy("line_no")
-    parity = F.sum(quote_count(F.col("line"), skip_escaped_quotes)).over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)) % 2
-    lines = lines.withColumn("_ends", (parity == 0).cast("int"))
-    lines = lines.withColumn("record_no", F.coalesce(F.sum("_ends").over(
-        w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    grouped = lines.groupBy("file_name", "record_no").agg(
-        F.first("modified_at").alias("modified_at"),
-        F.first("header").alias("header"),
-        *[F.first(c).alias(c) for c in extra],
-        F.min("line_no").alias("_first"),
-        F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_parts"))
-    text = F.array_join(F.transform("_parts", lambda p: p["line"]), "\n")
-    return grouped.select(
-        "file_name", "modified_at", "header", *extra, "record_no",
-        (F.col("_first") + 1).alias("first_line"),
-        F.regexp_replace(text, "\r$", "").alias("record"))
+    records = by_file.select("file_name", "modified_at", "header", *extra,
+                             F.posexplode("_records").alias("_place", "record"))
+    before = (Window.partitionBy("file_name").orderBy("_place")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    breaks = 1 + F.length("record") - F.length(F.replace("record", F.lit("\n"), F.lit("")))
+    return records.select(
+        "file_name", "modified_at", "header", *extra,
+        F.count_if(is_record(F.col("record"))).over(before).alias("record_no"),
+        (1 + F.coalesce(F.sum(breaks).over(before), F.lit(0))).alias("first_line"),
+        F.regexp_replace("record", "\r$", "").alias("record")).where(is_record(F.col("record")))
 
 
 def split_fields(record: Column, field_pattern: str) -> Column:

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starling.sources.csv_records import LOOSE_FIELD, file_records, split_fields, unquote_loose
+from starling.sources.csv_records import (LOOSE_FIELD, LOOSE_RECORD, file_records,
+                                          split_fields, unquote_loose)
 
 MESSAGE_SCHEMA = T.StructType([
     T.StructField("msg_offset", T.LongType()),
@@ -59,7 +60,7 @@ def csv_messages(files: DataFrame) -> DataFrame:
     name). Every value is a string; an empty field stays "". A short record maps its missing
     trailing keys to null; a long record adds the key "null" holding the list of extra values.
     """
-    recs = file_records(files).where(F.col("record_no") > 0)
+    recs = file_records(files, LOOSE_RECORD).where(F.col("record_no") > 0)
     names = F.transform(split_fields(F.col("header"), LOOSE_FIELD), unquote_loose)
     values = F.transform(split_fields(F.col("record"), LOOSE_FIELD), unquote_loose)
     recs = recs.withColumns({"_k": names, "_v": values})

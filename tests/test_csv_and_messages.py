@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import json
 from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
 
+import pandas as pd
+
 from helpers import BASE
 from starling.schema import RECORD_NAMES
 from starling.sources.csv_load import load_lenient, load_strict
@@ -102,6 +106,35 @@ def test_csv_messages_short_long_and_bom(spark):
     assert payloads[2] == {"﻿a": "3", "b": "4", "c": "5", "null": ["6", "7"]}
 
 
+# Made up: quotes at places where exporters shouldn't write them, and blank lines.
+STRAY_QUOTES = ('a,b,c\n1,x"y,2\n\n5" pipe,3,4\r\n"5" pipe",x,6\n"two\nlines",""q"",7\n'
+                '8,"it said ""no""",9\n10,11,"never closed\n12,13')
+
+
+def test_messages_cut_records_like_the_csv_module(spark):
+    made = csv_messages(_files(spark, ("e_1.csv", STRAY_QUOTES))).collect()
+    got = [json.loads(r["payload"]) for r in sorted(made, key=lambda r: r["record_no"])]
+    assert got == list(csv.DictReader(io.StringIO(STRAY_QUOTES, newline=""), restkey="null"))
+    assert sorted(r["record_no"] for r in made) == list(range(1, len(got) + 1))
+
+
+def test_lenient_keeps_lines_with_a_quote_inside_a_field(spark):
+    texts = ['a"b', '5" pipe', '"5" pipe"', "plain"]
+    content = "\n".join([HEADER, *[_line(product_description=t) for t in texts], "", ""])
+    rows, skipped = load_lenient(_files(spark, ("f_1.csv", content)))
+    read = pd.read_csv(io.StringIO(content), escapechar="\\")["product_description"]
+    assert sorted(r["product_description"] for r in rows.collect()) == sorted(read)
+    assert skipped.count() == 0
+
+
+def test_strict_names_the_line_of_a_stray_quote(spark):
+    content = "\n".join([HEADER, _line(product_description='"two\nlines"'),
+                         _line(product_description='a"b"'), _line()])
+    rows, rejected = load_strict(_files(spark, ("g_1.csv", content)))
+    assert rows.count() == 0
+    assert [r["first_bad_line"] for r in rejected.collect()] == [4]
+
+
 def _message(**changes):
     body = {}
     for name in RECORD_NAMES:

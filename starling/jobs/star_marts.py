@@ -291,20 +291,26 @@ def report_most_reviewed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mart_revenue_reconcile(spark: SparkSession, folder: str) -> DataFrame:
-    """Revenue of the star fact against the five sales marts built from it."""
+    """Revenue of the star fact against the five sales marts built from it.
+
+    A mart's revenue is a whole number of cents held as a double; it is summed as a decimal, so
+    equal revenues differ by exactly 0.
+    """
     sales = _sales(spark, folder)
     # Only the fact's revenue is used, so its keys need no dimension check.
     fact = narrow_star_fact(sales)
     with_rev = M.with_revenue(sales)
-    sources = [("fact", fact.agg(F.sum("sale_total_price").cast("double").alias("revenue")))]
+    sources = [("fact", fact.agg(F.sum("sale_total_price").cast("decimal(38,2)").alias("revenue")))]
     for mart, (builder, col, _) in M.MARTS.items():
         if col is None:
             continue
-        sources.append((mart, builder(with_rev).agg(F.sum(col).alias("revenue"))))
+        sources.append((mart, builder(with_rev).agg(
+            F.sum(F.col(col).cast("decimal(28,2)")).alias("revenue"))))
     frames = [df.select(F.lit(name).alias("source"), "revenue") for name, df in sources]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
     fact_rev = F.first(F.when(F.col("source") == "fact", F.col("revenue")), ignorenulls=True)
-    return out.withColumn("difference",
-                          F.col("revenue") - fact_rev.over(Window.partitionBy()))
+    difference = F.col("revenue") - fact_rev.over(Window.partitionBy())
+    return out.select("source", F.col("revenue").cast("double"),
+                      difference.cast("double").alias("difference"))

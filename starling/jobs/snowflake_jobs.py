@@ -19,11 +19,10 @@ from starling.operators.merge import scd1_upsert as merge_scd1_upsert
 from starling.operators.star import star_fact_sales as narrow_star_fact
 from starling.schema import CUSTOMER_ATTRS, STORE_ATTRS
 from starling.session import scratch_path
-from starling.sources.csv_load import load_lenient, load_strict
+from starling.sources.csv_load import lenient_report, load_lenient, load_strict
 from starling.sources.sinks import (append_table, overwrite_table, publish_version,
                                     published_version, read_in_storage_order, sorted_write)
-from starling.sources.tables import (parallel_range_scan, read_table, sale_csv_files,
-                                     sale_records)
+from starling.sources.tables import parallel_range_scan, sale_csv_files, sale_records
 
 # The split between the existing customer table and newly loaded rows in the merge jobs.
 MERGE_CUTOFF = datetime(2022, 1, 1, tzinfo=timezone.utc)
@@ -177,6 +176,11 @@ def csv_load_lenient(spark: SparkSession, folder: str) -> DataFrame:
     return rows
 
 
+def csv_lenient_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every CSV export: taken or skipped by the lenient loader, and why."""
+    return lenient_report(sale_csv_files(spark, folder))
+
+
 def staging_scan(spark: SparkSession, folder: str, column: str = "id",
                  slices: int = 4) -> DataFrame:
     """The whole staging table read as parallel range slices of a numeric column.
@@ -297,7 +301,3 @@ def mart_sorted_write(spark: SparkSession, folder: str) -> DataFrame:
     sorted_write(mart, path, ["customer_name"])
     out = read_in_storage_order(spark, path)
     return out.select("row_no", *mart.columns)
-
-
-def input_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return read_table(spark, folder, name)

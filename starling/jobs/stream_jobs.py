@@ -12,6 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starling.functions.columns import file_number
+from starling.functions.keys import dense_number
 from starling.session import scratch_path
 from starling.sources.tables import sale_csv_files, sale_messages
 from starling.streaming import messages as MSG
@@ -189,8 +191,13 @@ def date_parse_multi(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_to_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every CSV data record as one JSON message, written to a topic folder and read back."""
-    built = csv_messages(sale_csv_files(spark, folder))
-    out = os.path.join(scratch_path(spark, "csv-topic"), "messages")
-    built.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    """Every CSV data record as one JSON message, published to a topic that streams can read.
+
+    Offsets follow the files' order; a message's publish time is its file's modification time.
+    """
+    order = ["modified_at", file_number("file_name"), "file_name", "record_no"]
+    messages = dense_number(csv_messages(sale_csv_files(spark, folder)), order, "msg_offset")
+    publish(messages.withColumns({"topic_partition": F.lit(0),
+                                  "published_at": F.col("modified_at")}),
+            os.path.join(scratch_path(spark, "csv-topic"), "messages"))
+    return messages.select("file_name", "record_no", "payload")

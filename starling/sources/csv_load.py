@@ -97,14 +97,18 @@ LENIENT_TYPES: dict[str, T.DataType] = {
 }
 
 
-def load_lenient(files: DataFrame, with_position: bool = False
-                 ) -> tuple[DataFrame, DataFrame]:
-    """(rows of the kept files by header name, skipped files with their first bad line).
+LENIENT_COLUMNS = [n for n in RECORD_NAMES if n != "id"]
 
-    `with_position` adds `_loaded_at` (the file's modification time) and `_line` (the record's
-    first line number) so callers can number rows in load order.
-    """
-    wanted = [n for n in RECORD_NAMES if n != "id"]
+
+def _how_many(flags: list[Column]) -> Column:
+    return F.size(F.filter(F.array(*flags), lambda flag: flag))
+
+
+def lenient_records(files: DataFrame) -> DataFrame:
+    """Every record of the files by header name, in the relational staging types, with `_long`
+    (more fields than the header), `_bad_numbers` (values that do not convert) and `_over_limit`
+    (values beyond a staging limit)."""
+    wanted = LENIENT_COLUMNS
 
     def positions(header: Column) -> dict[str, Column]:
         # Once per file: the header's names and the 1-based field position of every column.
@@ -117,8 +121,7 @@ def load_lenient(files: DataFrame, with_position: bool = False
     recs = recs.where(F.col("record_no") > 0)
     raw = split_fields(F.col("record"), ESCAPED_FIELD)
     recs = recs.withColumn("_raw", raw)
-    # Lines with too many fields are skipped; short lines are padded.
-    recs = recs.where(F.size("_raw") <= F.col("_width"))
+    recs = recs.withColumn("_long", F.size("_raw") > F.col("_width"))
     # Empty fields (quoted or not) and the missing-value tokens become NULL.
     unquoted = F.transform("_raw", unquote_escaped)
     values = F.transform(unquoted, lambda v: F.when((v == "") | v.isin(MISSING_TOKENS),
@@ -142,22 +145,51 @@ def load_lenient(files: DataFrame, with_position: bool = False
         else:
             typed[name] = text
     recs = recs.withColumns(wide).withColumns(typed)
-    bad = []
+    unread, beyond = [], []
     for name in wanted:
         dtype, text = RECORD_TYPES[name], F.col(f"_t_{name}")
         if isinstance(dtype, T.DecimalType):
             w = F.col(f"_w_{name}")
-            bad += [text.isNotNull() & w.isNull(), w.isNotNull() & F.col(name).isNull()]
+            unread.append(text.isNotNull() & w.isNull())
+            too_large = F.col(name).isNull()
             if name in MONEY_FIELDS:
-                bad.append(F.abs(w) > F.lit(MONEY_LIMIT).cast("decimal(12,2)"))
+                too_large = too_large | (F.abs(w) > F.lit(MONEY_LIMIT).cast("decimal(12,2)"))
+            beyond.append(w.isNotNull() & too_large)
         elif isinstance(dtype, (T.IntegerType, T.LongType)):
-            bad.append(text.isNotNull() & F.col(name).isNull())
+            unread.append(text.isNotNull() & F.col(name).isNull())
         elif isinstance(dtype, T.StringType) and TEXT_LIMITS.get(name) is not None:
-            bad.append(F.length(text) > TEXT_LIMITS[name])
-    recs = _judge_files(recs.withColumn("_bad", _any(bad)))
+            beyond.append(F.length(text) > TEXT_LIMITS[name])
+    return recs.withColumns({"_bad_numbers": _how_many(unread), "_over_limit": _how_many(beyond)})
+
+
+def lenient_report(files: DataFrame) -> DataFrame:
+    """Per file: whether the lenient loader takes it, the rows it gives, the lines left out as too
+    long, and the values that make it fail. Files without records are reported too."""
+    short = ~F.col("_long")
+    found = lenient_records(files).groupBy("file_name").agg(
+        F.count_if(short).alias("_rows"), F.count_if(F.col("_long")).alias("long_lines"),
+        F.sum(F.when(short, F.col("_bad_numbers"))).alias("bad_numbers"),
+        F.sum(F.when(short, F.col("_over_limit"))).alias("over_limit"))
+    every = (files.select("file_name").join(found, "file_name", "left")
+             .na.fill(0, ["_rows", "long_lines", "bad_numbers", "over_limit"]))
+    loaded = (F.col("bad_numbers") == 0) & (F.col("over_limit") == 0)
+    return every.select("file_name", loaded.alias("loaded"),
+                        F.when(loaded, F.col("_rows")).otherwise(0).alias("rows"),
+                        "long_lines", "bad_numbers", "over_limit")
+
+
+def load_lenient(files: DataFrame, with_position: bool = False
+                 ) -> tuple[DataFrame, DataFrame]:
+    """(rows of the kept files by header name, skipped files with their first bad line).
+
+    Lines with too many fields are skipped; short lines are padded. `with_position` adds
+    `_loaded_at` (the file's modification time) and `_line` (the record's first line number) so
+    callers can number rows in load order.
+    """
+    recs = lenient_records(files).where(~F.col("_long"))
+    recs = _judge_files(recs.withColumn("_bad", F.col("_bad_numbers") + F.col("_over_limit") > 0))
     kept = recs.where(~F.col("_file_bad"))
-    out_names = wanted
     position = ([F.col("modified_at").alias("_loaded_at"), F.col("first_line").alias("_line")]
                 if with_position else [])
-    rows = kept.select(*out_names, F.col("file_name").alias("source_file"), *position)
+    rows = kept.select(*LENIENT_COLUMNS, F.col("file_name").alias("source_file"), *position)
     return rows, _rejected(recs)

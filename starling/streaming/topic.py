@@ -74,5 +74,5 @@ def csv_messages(files: DataFrame) -> DataFrame:
                               F.lit('"null":'), extras, F.lit("}"))
                      ).otherwise(F.col("_body"))
     return (recs.withColumn("_body", body)
-            .select("file_name", F.col("record_no").cast("int"),
+            .select("file_name", "modified_at", F.col("record_no").cast("int"),
                     payload.alias("payload")))

@@ -13,7 +13,7 @@ import pandas as pd
 
 from helpers import BASE
 from starling.schema import RECORD_NAMES
-from starling.sources.csv_load import load_lenient, load_strict
+from starling.sources.csv_load import lenient_report, load_lenient, load_strict
 from starling.streaming.messages import classify, decode
 from starling.streaming.topic import csv_messages
 
@@ -96,6 +96,15 @@ def test_lenient_skips_files_that_do_not_convert(spark):
     assert len(kept) == 1 and kept[0]["sale_date"] is None
 
 
+def test_lenient_report_counts_values(spark):
+    bad = "\n".join([HEADER, _line(customer_age="abc", product_price="123456789.00"),
+                     _line(customer_postal_code="1" * 21), _line(customer_age="abc") + ",extra"])
+    files = _files(spark, ("h_1.csv", bad), ("h_2.csv", HEADER + "\n"),
+                   ("h_3.csv", "\n".join([HEADER, _line(), _line() + ",extra"])))
+    assert sorted(map(tuple, lenient_report(files).collect())) == [
+        ("h_1.csv", False, 0, 1, 1, 2), ("h_2.csv", True, 0, 0, 0, 0), ("h_3.csv", True, 1, 1, 0, 0)]
+
+
 def test_csv_messages_short_long_and_bom(spark):
     content = "﻿a,b,c\n1,,NA\n2\n3,4,5,6,7\n"
     msgs = sorted(csv_messages(_files(spark, ("d_1.csv", content))).collect(),

@@ -69,7 +69,10 @@ def _numbered(sales: DataFrame) -> DataFrame:
 
 
 def snow_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
-    sales = _sales(spark, folder)
+    # Numbering sorts and checkpoints its rows, so they hold only what the fact needs.
+    sales = _sales(spark, folder).select(
+        *ROW_IDS, *STORE_ATTRS, "sale_date", "sale_customer_id", "sale_seller_id",
+        "sale_product_id", "sale_quantity", "sale_total_price")
     return S.snow_fact_sales(_numbered(sales), S.snow_dim_store(sales))
 
 
@@ -255,8 +258,8 @@ def snowflake_load(spark: SparkSession, folder: str, target: str | None = None)
     target = target or scratch_path(spark, "snowflake")
     staging, _ = load_lenient(sale_csv_files(spark, folder), with_position=True)
     order = [F.col("_loaded_at"), file_number("source_file"), F.col("_line")]
+    # Numbering has checkpointed the rows already.
     staging = number_rows(staging, order, "sale_id").drop("_loaded_at", "_line")
-    staging = staging.checkpoint(eager=True)
     tables, violations = build_snowflake(staging)
     counts = {n: tables[n].count() for n in SNOW_TABLES}
     bad = {n: violations[n].count() for n in SNOW_TABLES}

@@ -39,8 +39,8 @@ POSITIVE_WORDS, NEGATIVE_WORDS = 400, 50_000
 # A word is an example of an insult if chance would put it in toxic texts alone with a
 # probability below e to the minus this.
 EVIDENCE = 14
-# Insults more like a clean word than this can't be told from it and are no examples.
-MOST_ALIKE = 0.75
+# As many clean words closest to each insult are negative examples from the start.
+CLOSEST = 4
 MEMO_WORDS = 600_000
 SPELLED_OUT = re.compile(r"(?<!\S)(?:\S ){3,}\S(?!\S)")
 
@@ -100,21 +100,30 @@ def kernel(words: list[str], landmarks: np.ndarray) -> np.ndarray:
     return np.array([weights[0] @ landmarks[codes[0]] for codes, weights in found])
 
 
-def telling(toxic: list[str], clean: list[str]) -> list[str]:
-    """The toxic words that no clean word with the same beginning comes close to."""
+def closest(toxic: list[str], clean: list[str]) -> list[str]:
+    """The clean words most like each toxic word among those with the same beginning."""
     alike: dict[str, list[str]] = {}
     for word in clean:
         alike.setdefault(word[:3], []).append(word)
-    return [word for word in toxic if score_words(
-        alike.get(word[:3], []), dense([word])[:, 0]).max(initial=0.0) < MOST_ALIKE]
+    found = []
+    for word in toxic:
+        near = alike.get(word[:3], [])
+        order = np.argsort(-score_words(near, dense([word])[:, 0]), kind="stable")
+        found += [near[i] for i in order[:CLOSEST]]
+    return found
 
 
 def fit_machine(toxic: list[str], clean: list[str], rounds: int = 8) -> np.ndarray:
-    """Weights of the subsequences. Each round adds the clean words that score worst."""
-    hard = clean[:LANDMARKS]
+    """Weights of the subsequences, scaled so that insults reach a value of 1.
+
+    Every toxic word counts, however like a clean one it is: the clean words closest to it are
+    examples and landmarks too, so the machine learns what parts them. Each round adds the clean
+    words that score worst.
+    """
+    hard = list(dict.fromkeys(clean[:LANDMARKS] + closest(toxic, clean)))
     model = np.zeros(LETTERS ** 3)
     for _ in range(rounds):
-        landmarks = dense(toxic[:LANDMARKS] + hard[-3 * LANDMARKS:])
+        landmarks = dense(toxic + hard[-8 * LANDMARKS:])
         values, vectors = np.linalg.eigh(landmarks.T @ landmarks)
         used = values > 1e-4
         root = vectors[:, used] / np.sqrt(values[used])
@@ -128,10 +137,11 @@ def fit_machine(toxic: list[str], clean: list[str], rounds: int = 8) -> np.ndarr
             held = rows[inside] * share[inside, None]
             weight = np.linalg.solve(held.T @ rows[inside] + 1e-4 * np.eye(len(weight)),
                                      held.T @ sign[inside])
-        model = landmarks @ (root @ weight[:-1])
+        model = landmarks @ (root @ weight[:-1]).astype(np.float32)
         worst = np.argsort(-score_words(clean, model))[:LANDMARKS]
         hard = list(dict.fromkeys(hard + [clean[i] for i in worst]))
-    return model
+    # Insults lie at 1 with the constant added; without it, at 1 less the constant.
+    return model / (1 - weight[-1])
 
 
 def text_words(text: str) -> set[str]:
@@ -185,7 +195,6 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame,
              .orderBy(F.desc("bad"), "word").limit(POSITIVE_WORDS).collect()]
     clean = [row["word"] for row in words.where("bad < 0.5 * all")
              .orderBy(F.desc("all"), "word").limit(NEGATIVE_WORDS).collect()]
-    toxic = telling(toxic, clean)
     if not toxic or not clean:
         return np.zeros(LETTERS ** 3), 0.0, -5.0
     model = fit_machine(toxic, clean)

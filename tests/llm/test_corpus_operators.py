@@ -140,6 +140,18 @@ def test_classifiers_on_held_out_documents(spark, small):
         assert nothing.where("score between 0 and 1").count() == 5
 
 
+def test_insults_like_a_clean_word_are_found(spark):
+    """Made-up texts: each clean word stands in a single text and is close to an insult."""
+    rng = random.Random(5)
+    rows = [(i, " ".join(prose(rng, 30) + [("morons", "clowns")[i % 2]] * (i < 80)), int(i < 80))
+            for i in range(200)]
+    rows += [(200, "amber moronsy birch", 0), (201, "cedar clownss delta", 0)]
+    labels = spark.createDataFrame([(i, toxic) for i, _, toxic in rows], "doc_id long, toxic int")
+    docs = spark.createDataFrame([(i, text) for i, text, _ in rows], "doc_id long, text string")
+    found = {r.doc_id: r.predicted for r in toxicity.with_toxicity(docs, labels).collect()}
+    assert found == {i: toxic for i, _, toxic in rows}
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(300, 8)).round(1)

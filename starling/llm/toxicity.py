@@ -20,7 +20,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField
 
@@ -42,6 +42,7 @@ EVIDENCE = 14
 # As many clean words closest to each insult are negative examples from the start.
 CLOSEST = 4
 MEMO_WORDS = 600_000
+COPY_KEYS, KEY_HASHES = 2, 6
 SPELLED_OUT = re.compile(r"(?<!\S)(?:\S ){3,}\S(?!\S)")
 
 TRIPLES = {n: np.array(list(combinations(range(n), 3)), np.int64).reshape(-1, 3)
@@ -169,6 +170,17 @@ def worst_words(model: np.ndarray) -> Callable[[pa.Array], np.ndarray]:
     return score
 
 
+def copy_keys(words: str) -> list[Column]:
+    """Keys of a text's distinct words, each made of several independent minimum hashes. Two texts
+    agree in a key once in 15,000 times if they have a fifth of all their words in common, once in
+    64 times with half of them, and every other time with nine tenths."""
+    def least(seed: int) -> Column:
+        return F.array_min(F.transform(words, lambda word: F.xxhash64(word, F.lit(seed))))
+
+    return [F.xxhash64(*(least(number * KEY_HASHES + i) for i in range(KEY_HASHES)))
+            .alias(f"copy_key_{number}") for number in range(COPY_KEYS)]
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame,
                  sample: int = SAMPLE_DOCUMENTS) -> tuple[np.ndarray, float, float]:
     """Fit the machine and its curve on at most `sample` documents of each class.
@@ -181,12 +193,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame,
               .withColumn("toxic", F.lit(toxic)) for toxic in (0, 1)]
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
     own = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
-    # Near copies mostly share the least hash of their long words, which other texts hardly ever
-    # do; one of them is enough.
-    long_words = F.filter("own", lambda word: F.length(word) >= 8)
-    least_hash = F.array_min(F.transform(long_words, lambda word: F.xxhash64(word)))
-    texts = texts.withColumn("own", own).withColumn("least", F.coalesce(least_hash, "doc_id"))
-    single = texts.dropDuplicates(["least"]).select("toxic", "own")
+    texts = texts.withColumn("own", own)
+    # One text of each group of near copies is enough.
+    single = texts.select("toxic", "own", *copy_keys("own"))
+    for number in range(COPY_KEYS):
+        single = single.dropDuplicates([f"copy_key_{number}"])
     words = (single.select("toxic", F.explode("own").alias("word")).where("length(word) > 2")
              .groupBy("word").agg(F.sum("toxic").alias("bad"), F.count("*").alias("all")))
     share = single.agg(F.avg("toxic")).first()[0] or 0.5

@@ -140,16 +140,27 @@ def test_classifiers_on_held_out_documents(spark, small):
         assert nothing.where("score between 0 and 1").count() == 5
 
 
-def test_insults_like_a_clean_word_are_found(spark):
-    """Made-up texts: each clean word stands in a single text and is close to an insult."""
+def found_insults(spark, insults: list[str], clean: list[str]) -> tuple[dict, dict]:
+    """Predicted and true labels of made-up texts of short random words, 80 of them with an
+    insult; each of the clean words stands in a single text."""
     rng = random.Random(5)
-    rows = [(i, " ".join(prose(rng, 30) + [("morons", "clowns")[i % 2]] * (i < 80)), int(i < 80))
-            for i in range(200)]
-    rows += [(200, "amber moronsy birch", 0), (201, "cedar clownss delta", 0)]
-    labels = spark.createDataFrame([(i, toxic) for i, _, toxic in rows], "doc_id long, toxic int")
-    docs = spark.createDataFrame([(i, text) for i, text, _ in rows], "doc_id long, text string")
-    found = {r.doc_id: r.predicted for r in toxicity.with_toxicity(docs, labels).collect()}
-    assert found == {i: toxic for i, _, toxic in rows}
+    words = ["".join(rng.choices("abdegilmnoprstu", k=6)) for _ in range(2000)]
+    rows = [(i, " ".join(rng.sample(words, 30) + [insults[i % len(insults)]] * (i < 80)),
+             int(i < 80)) for i in range(200)]
+    rows += [(200 + i, " ".join(rng.sample(words, 5) + [w]), 0) for i, w in enumerate(clean)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    out = toxicity.with_toxicity(docs.drop("toxic"), docs.select("doc_id", "toxic")).collect()
+    return {r.doc_id: r.predicted for r in out}, {i: toxic for i, _, toxic in rows}
+
+
+def test_insults_like_a_clean_word_are_found(spark):
+    predicted, expected = found_insults(spark, ["morons", "clowns"], ["moronsy", "clownss"])
+    assert predicted == expected
+
+
+def test_texts_that_share_one_long_word_are_no_copies(spark):
+    predicted, expected = found_insults(spark, ["worthless"], [])
+    assert predicted == expected
 
 
 def test_top_k_equals_brute_force(spark):

@@ -1,8 +1,8 @@
 """Corpus jobs over a folder of input tables: each applies one operator to its whole table.
 
 A job is a function (spark, folder) returning a DataFrame. The folder holds documents.parquet
-(doc_id, text, lang, source, n_chars), labels.parquet (doc_id, quality, toxic) and
-embeddings.parquet (vec_id, embedding).
+(doc_id, text, lang, source, n_chars), labels.parquet (doc_id, quality, toxic), benchmark.parquet
+(item_id, text) and embeddings.parquet (vec_id, embedding).
 """
 
 from __future__ import annotations
@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.llm.compression_quality import with_compression_quality
+from starling.llm.filter_audit import audit_filters
+from starling.llm.id_archive import id_checksums, write_archive
 from starling.llm.labelled import held_out
+from starling.llm.lexical_scan import rank_documents
 from starling.llm.license_scan import with_licenses
 from starling.llm.near_duplicates import duplicate_classes
 from starling.llm.packing import pack_documents
@@ -21,6 +24,7 @@ from starling.llm.token_counts import with_token_counts
 from starling.llm.tokens import tokenizer_path
 from starling.llm.top_k_search import top_k
 from starling.llm.toxicity import with_toxicity
+from starling.session import scratch_path
 from starling.sources.tables import read_table
 
 
@@ -81,3 +85,20 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece ids of every document, and whether they decode to its text."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return with_pieces(docs, tokenizer_path("piece_bpe_32k.model")).drop("text")
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their common terms."""
+    return rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove in every order, for each language."""
+    return audit_filters(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def archived_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents written to an archive of token ids and read back by their keys."""
+    docs, archive = read_table(spark, folder, "documents"), scratch_path(spark, "id-archive")
+    write_archive(docs, archive, tokenizer_path("byte_bpe_50k.json"))
+    return id_checksums(spark, archive, docs)

@@ -10,14 +10,19 @@ from __future__ import annotations
 import base64
 import os
 import re
+import struct
 from collections.abc import Callable
 from functools import lru_cache
 
-import numpy as np
-
 # A single space with non-blank neighbours: no token and no rule of the tokenizers crosses it.
 BOUNDARY = re.compile(r"(?<=\S) (?=\S)")
 BLANKS = re.compile(r"\s |\s\s|\A\s|\s\Z")
+# Blanks that byte-level BPE takes as one piece: all but the last of a longer run, or a text's end.
+# Python counts the separators \x1c to \x1f as blanks, the tokenizer doesn't.
+LONG_BLANKS = re.compile(r"[^\S\x1c-\x1f]{2,}(?=[^\S\x1c-\x1f][\S\x1c-\x1f])|[^\S\x1c-\x1f]{2,}\Z")
+# Text with none of these has no long blanks; looking for them is faster than the pattern.
+BLANK_PAIRS = ["  ", "\n\n", " \n", "\n ", *"\t\r\v\f\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000",
+               *map(chr, range(0x2000, 0x200b))]
 # How byte-level BPE splits a text before merging, as the rank files need it.
 BYTE_LEVEL_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
                       r"""|\s+(?!\S)|\s+""")
@@ -75,17 +80,24 @@ def rank_encoder(path: str) -> Callable[[str], list[int]] | None:
                              special_tokens={}).encode_ordinary
 
 
+def as_bytes(ids: list[int]) -> bytes:
+    """Ids in little-endian unsigned 32-bit form."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 @lru_cache(maxsize=4)
 def id_memo(path: str) -> WordMemo:
-    """Words that follow a space, as their ids in little-endian unsigned 32-bit form."""
+    """Words with the blank before them, which is a space unless they start with a line break, as
+    their ids in little-endian unsigned 32-bit form."""
     any_word, plain = load_tokenizer(path).encode, rank_encoder(path)
 
     def encode(word: str) -> bytes:
+        spaced = word if word.startswith("\n") else " " + word
         if plain and (word.isascii() and "<|" not in word or word.isalpha()):
-            ids = plain(" " + word)
+            ids = plain(spaced)
         else:
-            ids = any_word(" " + word, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+            ids = any_word(spaced, add_special_tokens=False).ids
+        return as_bytes(ids)
 
     return WordMemo(encode)
 
@@ -98,7 +110,20 @@ def count_memo(path: str) -> WordMemo:
 
 
 def text_ids(text: str, path: str) -> bytes:
-    """A text's ids as the tokenizer gives them, in little-endian unsigned 32-bit form."""
-    first, *rest = split_words(text)
-    head = np.array(load_tokenizer(path).encode(first, add_special_tokens=False).ids, "<u4")
-    return head.tobytes() + b"".join(map(id_memo(path).__getitem__, rest))
+    """A text's ids as the byte-level tokenizer gives them, in little-endian unsigned 32-bit form."""
+    encode, known = load_tokenizer(path).encode, id_memo(path).__getitem__
+
+    def alone(part: str) -> bytes:
+        return as_bytes(encode(part, add_special_tokens=False).ids)
+
+    if "<|" in text:  # a special token may end a run of blanks
+        return alone(text)
+    out, at = [], 0
+    long_blanks = LONG_BLANKS.finditer(text) if any(map(text.__contains__, BLANK_PAIRS)) else ()
+    for blanks in [*long_blanks, None]:
+        first, *rest = text[at:blanks.start() if blanks else None].replace("\n", " \n").split(" ")
+        out += [alone(first), *map(known, rest)]
+        if blanks:
+            out.append(alone(blanks.group()))
+            at = blanks.end()
+    return b"".join(out)

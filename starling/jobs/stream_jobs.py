@@ -1,8 +1,8 @@
 """Streaming jobs over the sale message topic, and the jobs that build messages.
 
-Each job publishes the input message table into a fresh topic folder (the transport) and runs
-the Structured Streaming query over it until everything available is consumed
-(`availableNow`), in micro-batches of at most `files_per_batch` published chunks.
+Most jobs publish the input message table into a fresh topic folder (the transport) and run the
+Structured Streaming query over it until everything available is consumed. `stream_star_live`
+keeps one query running while messages are published.
 """
 
 from __future__ import annotations
@@ -18,19 +18,19 @@ from starling.session import scratch_path
 from starling.sources.tables import sale_csv_files, sale_messages
 from starling.streaming import messages as MSG
 from starling.streaming.star_stream import (STREAM_DIMENSIONS, StopRequested, StreamOptions,
-                                            Warehouse, run_stream_star, table_counts)
+                                            Warehouse, run_stream_star, start_stream_star,
+                                            table_counts)
 from starling.streaming.revenue import run_revenue_by_month
 from starling.streaming.topic import csv_messages, publish, read_topic
 
-CHUNK_ROWS = 1000
-# A micro-batch takes up to eight published chunks (at most 8,000 messages); facts are still
-# written in files of at most 1,000 rows.
-FILES_PER_BATCH = 8
+CHUNK_ROWS = 10_000
+# The restarted job takes its messages in small pieces, so that it stops between others.
+RESTART_CHUNK_ROWS, RESTART_FILES = 500, 2
 
 
-def _topic(spark: SparkSession, folder: str, root: str) -> str:
+def _topic(spark: SparkSession, folder: str, root: str, chunk_rows: int = CHUNK_ROWS) -> str:
     topic = os.path.join(root, "topic")
-    publish(sale_messages(spark, folder), topic, CHUNK_ROWS)
+    publish(sale_messages(spark, folder), topic, chunk_rows)
     return topic
 
 
@@ -38,8 +38,7 @@ def _run(spark: SparkSession, folder: str, options: StreamOptions | None = None
          ) -> Warehouse:
     root = scratch_path(spark, "stream")
     topic = _topic(spark, folder, root)
-    source = read_topic(spark, topic, FILES_PER_BATCH)
-    run_stream_star(spark, source, os.path.join(root, "warehouse"),
+    run_stream_star(spark, read_topic(spark, topic), os.path.join(root, "warehouse"),
                     os.path.join(root, "checkpoint"), options)
     return Warehouse(spark, os.path.join(root, "warehouse"))
 
@@ -49,7 +48,7 @@ def stream_source(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch_path(spark, "source")
     topic = _topic(spark, folder, root)
     out = os.path.join(root, "messages")
-    query = (read_topic(spark, topic, FILES_PER_BATCH).writeStream.format("parquet")
+    query = (read_topic(spark, topic).writeStream.format("parquet")
              .option("checkpointLocation", os.path.join(root, "checkpoint"))
              .trigger(availableNow=True).start(out))
     query.awaitTermination()
@@ -57,8 +56,7 @@ def stream_source(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    wh = _run(spark, folder)
-    return wh.rows("quarantine")
+    return _run(spark, folder, StreamOptions(tables=[])).rows("quarantine")
 
 
 def stream_decode(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,7 +64,7 @@ def stream_decode(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch_path(spark, "decode")
     topic = _topic(spark, folder, root)
     out = os.path.join(root, "decoded")
-    decoded = MSG.decode(MSG.classify(read_topic(spark, topic, FILES_PER_BATCH)))
+    decoded = MSG.decode(MSG.classify(read_topic(spark, topic)))
     query = (decoded.writeStream.format("parquet")
              .option("checkpointLocation", os.path.join(root, "checkpoint"))
              .trigger(availableNow=True).start(out))
@@ -75,7 +73,7 @@ def stream_decode(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _dimension(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    return _run(spark, folder).current(table)
+    return _run(spark, folder, StreamOptions(tables=[table])).current(table)
 
 
 def stream_dim_date(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,7 +101,7 @@ def stream_dim_supplier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_enrich(spark: SparkSession, folder: str) -> DataFrame:
-    facts = _run(spark, folder).rows("fact_sales")
+    facts = _run(spark, folder, StreamOptions(tables=["fact_sales"])).rows("fact_sales")
     return facts.select("msg_offset", "date_sk", "customer_sk", "seller_sk", "product_sk",
                         "store_sk", "supplier_sk", "sale_quantity", "sale_total_price",
                         "unit_price")
@@ -129,7 +127,7 @@ def stream_fact_sink(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_tap(spark: SparkSession, folder: str) -> DataFrame:
     """Totals seen by the tap over the whole topic (rows are printed as they pass)."""
-    wh = _run(spark, folder, StreamOptions(tap=True, print_tap=True))
+    wh = _run(spark, folder, StreamOptions(tables=["fact_sales"], tap=True, print_tap=True))
     return wh.rows("tap").agg(F.sum("messages").cast("long").alias("messages"),
                               F.sum("total_quantity").cast("long").alias("total_quantity"),
                               F.sum("total_price").cast("decimal(38,2)").alias("total_price"))
@@ -148,24 +146,54 @@ def stream_star_restart(spark: SparkSession, folder: str, stop_batch: int = 0,
     the batch committed; the second run resumes from the saved progress and replays that batch.
     """
     root = scratch_path(spark, "restart")
-    topic = _topic(spark, folder, root)
+    topic = _topic(spark, folder, root, RESTART_CHUNK_ROWS)
     warehouse, checkpoint = os.path.join(root, "warehouse"), os.path.join(root, "checkpoint")
     try:
-        run_stream_star(spark, read_topic(spark, topic, FILES_PER_BATCH), warehouse, checkpoint,
+        run_stream_star(spark, read_topic(spark, topic, RESTART_FILES), warehouse, checkpoint,
                         StreamOptions(stop_at=(stop_batch, stop_stage)))
     except Exception as exc:  # the requested stop surfaces as a failed streaming query
         if "StopRequested" not in str(exc) and not isinstance(exc, StopRequested):
             raise
-    run_stream_star(spark, read_topic(spark, topic, FILES_PER_BATCH), warehouse, checkpoint)
+    run_stream_star(spark, read_topic(spark, topic, RESTART_FILES), warehouse, checkpoint)
     return table_counts(spark, warehouse)
 
 
+def stream_star_live(spark: SparkSession, folder: str, interval: str = "1 second") -> DataFrame:
+    """Keep one streaming run up while messages are published month by month; report the tables
+    after each month.
+
+    The run starts on an empty topic and applies what has arrived whenever `interval` has passed.
+    A month is read only once all of its messages are applied.
+    """
+    root, messages = scratch_path(spark, "live"), sale_messages(spark, folder)
+    topic, warehouse = os.path.join(root, "topic"), os.path.join(root, "warehouse")
+    publish(messages.limit(0), topic)
+    month = F.trunc("published_at", "month")
+    waves = messages.groupBy(month.alias("month")).count().orderBy("month").collect()
+    query = start_stream_star(spark, read_topic(spark, topic), warehouse,
+                              os.path.join(root, "checkpoint"), interval=interval)
+    rows, published = [], 0
+    try:
+        for wave in waves:
+            publish(messages.where(month == F.lit(wave["month"])), topic, CHUNK_ROWS)
+            published += wave["count"]
+            query.processAllAvailable()
+            held = {r["table_name"]: r["rows"] for r in table_counts(
+                spark, warehouse, ["fact_sales", "quarantine", "dim_customer", "dim_product"]).collect()}
+            rows.append((wave["month"].year, wave["month"].month, published, held["fact_sales"],
+                         held["quarantine"], held["dim_customer"], held["dim_product"]))
+    finally:
+        query.stop()
+    return spark.createDataFrame(rows, "year int, month int, messages long, facts long, "
+                                       "quarantined long, customers long, products long")
+
+
 def stream_revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue and sales per sale month, kept by a stateful streaming aggregation."""
     root = scratch_path(spark, "revenue")
     topic = _topic(spark, folder, root)
     out = os.path.join(root, "revenue_by_month")
-    run_revenue_by_month(spark, read_topic(spark, topic, FILES_PER_BATCH), out,
+    run_revenue_by_month(spark, read_topic(spark, topic), out,
                          os.path.join(root, "checkpoint"))
     return spark.read.parquet(out)
 
@@ -190,14 +218,29 @@ def date_parse_multi(spark: SparkSession, folder: str) -> DataFrame:
     return MSG.sale_date_iso(sale_messages(spark, folder))
 
 
-def csv_to_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every CSV data record as one JSON message, published to a topic that streams can read.
+def publish_csv(spark: SparkSession, folder: str, topic: str) -> DataFrame:
+    """Publish every CSV data record as one JSON message to a topic, and return the messages.
 
     Offsets follow the files' order; a message's publish time is its file's modification time.
     """
     order = ["modified_at", file_number("file_name"), "file_name", "record_no"]
     messages = dense_number(csv_messages(sale_csv_files(spark, folder)), order, "msg_offset")
     publish(messages.withColumns({"topic_partition": F.lit(0),
-                                  "published_at": F.col("modified_at")}),
-            os.path.join(scratch_path(spark, "csv-topic"), "messages"))
+                                  "published_at": F.col("modified_at")}), topic, CHUNK_ROWS)
+    return messages
+
+
+def csv_to_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every CSV data record as one JSON message, published to a topic that streams can read."""
+    messages = publish_csv(spark, folder, os.path.join(scratch_path(spark, "csv-topic"), "messages"))
     return messages.select("file_name", "record_no", "payload")
+
+
+def csv_stream_star(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the CSV exports to a topic and build the streaming star from that topic; the facts
+    with their keys resolved. Records that cannot be applied go to quarantine."""
+    root = scratch_path(spark, "csv-stream")
+    topic, warehouse = os.path.join(root, "topic"), os.path.join(root, "warehouse")
+    publish_csv(spark, folder, topic)
+    run_stream_star(spark, read_topic(spark, topic), warehouse, os.path.join(root, "checkpoint"))
+    return resolved_facts(Warehouse(spark, warehouse)).drop("sale_sk")

@@ -98,6 +98,20 @@ SELECT count(*) AS messages, sum(sale_quantity)::BIGINT AS total_quantity,
 FROM ({GOOD_MESSAGES_SQL})
 """
 
+# The streaming star's tables after each month of messages.
+STREAM_STAR_LIVE_SQL = f"""
+WITH months AS (SELECT DISTINCT date_trunc('month', published_at) AS m FROM sale_messages),
+     good AS ({GOOD_MESSAGES_SQL}),
+     reached AS (SELECT m, count(g.msg_offset) AS facts, count(DISTINCT sale_customer_id) AS customers,
+                        count(DISTINCT sale_product_id) AS products
+                 FROM months LEFT JOIN good g ON date_trunc('month', g.published_at) <= m GROUP BY m),
+     sent AS (SELECT m, count(*) AS messages
+              FROM months JOIN sale_messages s ON date_trunc('month', s.published_at) <= m GROUP BY m)
+SELECT year(m)::INT AS year, month(m)::INT AS month, messages, facts, messages - facts AS quarantined,
+       customers, products
+FROM reached JOIN sent USING (m)
+"""
+
 DATE_PARSE_COERCE_SQL = f"""
 SELECT msg_offset,
        CASE WHEN obj THEN {_mdy(_f('sale_date'))} END AS sale_date,
@@ -150,5 +164,6 @@ ORACLE_SQL = {
     "date_parse_multi": DATE_PARSE_MULTI_SQL,
     "stream_star": STREAM_STAR_SQL,
     "stream_star_restart": STREAM_STAR_SQL,
+    "stream_star_live": STREAM_STAR_LIVE_SQL,
     "quarantine_by_reason": QUARANTINE_BY_REASON_SQL,
 }

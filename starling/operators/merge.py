@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starling.functions.columns import arrival_struct
@@ -66,23 +66,16 @@ def insert_if_absent(target: DataFrame, incoming: DataFrame, key: Sequence[str],
 
 def scd1_upsert(target: DataFrame | None, incoming: DataFrame, key: Sequence[str],
                 attrs: Sequence[str], order: Sequence[Column], sk: str,
-                start: int | None = None, bounded_incoming: bool = False) -> DataFrame:
+                start: int | None = None) -> DataFrame:
     """Insert or overwrite every attribute (NULLs too) by business key, keeping surrogate keys.
 
     The target holds `key`, `attrs`, `sk` and `_seq` (the arrival position of the row that
     wrote the current values). An incoming row replaces a stored one only when it arrived
     later, so applying batches in any grouping gives the same table. Keys new to the target
     are numbered from `start` (default max(sk) + 1) in order of their first arrival.
-
-    `bounded_incoming` declares that the incoming rows are a bounded micro-batch: its new keys
-    are then numbered with one window over them instead of the distributed numbering.
     """
     def number(frame: DataFrame, first: int) -> DataFrame:
-        ordering = [F.col("_first"), *[F.col(k) for k in key]]
-        if bounded_incoming:
-            rank = F.row_number().over(Window.orderBy(*ordering))
-            return frame.withColumn(sk, (rank + F.lit(first - 1)).cast("long"))
-        return dense_number(frame, ordering, sk, first)
+        return dense_number(frame, [F.col("_first"), *[F.col(k) for k in key]], sk, first)
 
     latest = last_per_key(incoming, key, attrs, order, keep_order=True)
     first_seen = (incoming.where(_all_present(key)).groupBy(*key)

@@ -118,3 +118,13 @@ def unquote_escaped(raw: Column) -> Column:
                    F.concat(inner, F.regexp_replace(rest, r"\\([\s\S])", "$1")))
             .when(raw.contains("\\"), unq)
             .otherwise(raw))
+
+
+def loose_values(record: Column) -> Column:
+    """The values of a record as the line reader gives them."""
+    return F.transform(split_fields(record, LOOSE_FIELD), unquote_loose)
+
+
+def header_names(header: Column) -> Column:
+    """The names in a header line, taken exactly."""
+    return loose_values(header)

@@ -8,6 +8,8 @@ exactly to the staging types, dates are read as ISO or month/day/year.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,11 +34,13 @@ def parse_payload(messages: DataFrame, payload: str = "payload") -> DataFrame:
     """Add the payload parsed as a string map (NULL when it is not exactly one JSON object).
 
     Parsed as an array of one, so that text or a second object after the first makes it invalid.
+    A JSON null is a blank value, so a field is NULL only where its key is absent.
     """
     objects = F.from_json(F.concat(F.lit("["), F.col(payload), F.lit("]")),
                           "array<map<string,string>>",
                           {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    return messages.withColumn(_MAP, F.when(F.size(objects) == 1, F.get(objects, 0)))
+    fields = F.transform_values(F.get(objects, 0), lambda _, value: F.coalesce(value, F.lit("")))
+    return messages.withColumn(_MAP, F.when(F.size(objects) == 1, fields))
 
 
 def field(name: str) -> Column:
@@ -93,10 +97,10 @@ def typed_fields() -> list[Column]:
     return cols
 
 
-def decode(classified: DataFrame) -> DataFrame:
-    """One typed sale row per good message, with msg_offset and published_at."""
+def decode(classified: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One typed sale row per good message, with msg_offset, published_at and the columns `keep`."""
     return (classified.where(F.col("reason").isNull())
-            .select("msg_offset", "published_at", *typed_fields()))
+            .select("msg_offset", "published_at", *keep, *typed_fields()))
 
 
 def dates_month_day_year(messages: DataFrame) -> DataFrame:

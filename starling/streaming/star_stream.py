@@ -4,21 +4,23 @@ One Structured Streaming query reads the topic from its first message; each micr
 `apply_batch` through `foreachBatch`:
 
 1. classify messages; bad ones go to the quarantine table and change nothing else;
-2. upsert the six dimensions (SCD type 1: the last arrival by (published_at, msg_offset) wins,
-   NULLs included; new keys are numbered from max(sk) + 1 in first-arrival order);
-3. resolve each good message's six surrogate keys against the new dimension versions;
-4. append the facts under generated keys;
-5. write a commit marker for the batch.
-
-Exactly once: batch n reads only dimension deltas of batches committed before n, and writes
-only folders named after n (overwriting them), then its marker. A replayed
-batch (after a crash, or when Spark re-runs an uncommitted batch on restart) recomputes the
-same rows into the same folders, so nothing is duplicated or skipped. Spark's own checkpoint
-records which offsets each batch covered. Dimension state lives in tables (per-batch deltas and
-periodic snapshots), not in the streaming state store, so it has no watermark and never
-expires: no message is ever late.
-Because a stored row is replaced only by a later arrival, the tables do not depend on how
-messages are grouped into batches.
+2. write, for each dimension, the latest attributes of every key in the batch;
+3. append one fact for each good message;
+4. write a commit marker for the batch.
+
+Every key is computed from the message itself: dates as yyyymmdd, customers, sellers, products,
+stores and suppliers as a hash of their id or name, facts from the message's partition and offset.
+So facts need no lookup, nothing is numbered, and a batch may have any size. (The hash of an id is
+one-to-one. Two of a million names share a hash with a chance of 3 in 100 million.)
+
+A dimension is read by merging the batches: per key, the row that arrived last. A row is replaced
+only by a later arrival, so results do not depend on how messages are grouped into batches.
+
+Exactly once: Spark runs batches one after another, and batch n writes only folders named after n,
+then its marker. A batch replayed after a crash writes the same rows into the same folders, and
+readers see only batches up to the last marker. Spark's own checkpoint records which messages each
+batch covered. Dimensions live in tables, not in the streaming state store, so no message is ever
+too late.
 """
 
 from __future__ import annotations
@@ -26,10 +28,12 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from starling.operators.merge import scd1_upsert
+from starling.operators.merge import last_per_key
+from starling.operators.star import date_key
 from starling.sources.tables import read_if_written
 from starling.streaming.messages import classify, decode, quarantine
 
@@ -99,17 +103,12 @@ class StopRequested(RuntimeError):
 class Warehouse:
     """Folder layout of the streaming star under `root`.
 
-    dim_x/batch=<n>/   the dimension rows batch n inserted or changed (key, attributes, sk,
-                       and _seq, the arrival position of the values)
-    decoded/batch=<n>/, fact_sales/batch=<n>/, quarantine/batch=<n>/, tap/batch=<n>/
-                       rows of batch n
-    dim_x/_base/upto=<k>/   snapshot of the dimension as of batch k (latest row per key)
-    _commits/batch=<n>/   marker: batch n is complete, with the running fact count, the largest
-                          key and the snapshot in use for every dimension
-
-    A dimension is read by merging its committed deltas: per key, the row with the latest
-    arrival. Batches write only what they change, so a batch costs its own size plus a scan
-    of the deltas restricted to its own keys, never a rewrite of the whole dimension.
+    dim_x/batch=<n>/        the latest attributes, in batch n, of every key in it; `_seq` is the
+                            arrival position of the message they come from
+    decoded/, fact_sales/, quarantine/, tap/, each with batch=<n>/
+                            rows of batch n
+    dim_x/_base/upto=<k>/   the dimension as of batch k, which stands for all batches up to k
+    _commits/batch=<n>/     marker: batch n is complete; `base` is the k in use
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -119,162 +118,87 @@ class Warehouse:
     def path(self, *parts: str) -> str:
         return os.path.join(self.root, *parts)
 
-    def commits(self) -> DataFrame | None:
-        return read_if_written(self.spark, self.path("_commits"))
-
-    def last_commit_before(self, batch_id: int) -> dict | None:
-        commits = self.commits()
+    def last_commit(self, before: int | None = None) -> tuple[int, int]:
+        """The last complete batch (of those before batch `before`, if given) and the base it
+        uses, each -1 if there is none."""
+        commits = read_if_written(self.spark, self.path("_commits"))
         if commits is None:
-            return None
-        row = (commits.where(F.col("batch") < batch_id)
-               .orderBy(F.col("batch").desc()).limit(1).collect())
-        return row[0].asDict() if row else None
-
-    def committed_ids(self, before: int | None = None) -> list[int]:
-        """Ids of the committed batches (before batch `before`, if given): one per batch."""
-        commits = self.commits()
-        if commits is None:
-            return []
+            return -1, -1
         if before is not None:
             commits = commits.where(F.col("batch") < before)
-        return [r["batch"] for r in commits.select("batch").collect()]
-
-    def committed(self, table: str, before: int | None = None,
-                  done: list[int] | None = None, base: int = -1) -> DataFrame | None:
-        """Rows of a table from committed batches (before batch `before`, if given).
-
-        With `base` >= 0, the compacted snapshot of batches up to `base` replaces their
-        deltas. Filtering on the committed ids as a static partition predicate prunes every
-        other batch folder at planning time, so a batch being rewritten by a replay is never
-        part of the scan.
-        """
-        if done is None:
-            done = self.committed_ids(before)
-        done = [b for b in done if b > base]
-        parts = []
-        if base >= 0:
-            parts.append(self.spark.read.parquet(self.path(table, "_base", f"upto={base}")))
-        if done:
-            data = read_if_written(self.spark, self.path(table))
-            if data is not None:
-                parts.append(data.where(F.col("batch").isin(done)).drop("batch"))
-        if not parts:
-            return None
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        last = commits.agg(F.max(F.struct("batch", "base"))).first()[0]
+        return (last["batch"], last["base"]) if last else (-1, -1)
 
-    def latest_marker(self) -> dict | None:
-        commits = self.commits()
-        if commits is None:
+    def rows(self, table: str) -> DataFrame | None:
+        """Rows of an appended table from complete batches; None before the first of them."""
+        return self._batches(table, -1, self.last_commit()[0])
+
+    def _batches(self, table: str, after: int, upto: int) -> DataFrame | None:
+        """Rows of the batches in a range. Other batches' folders are pruned when planning."""
+        data = read_if_written(self.spark, self.path(table)) if upto > after else None
+        if data is None:
             return None
-        rows = commits.orderBy(F.col("batch").desc()).limit(1).collect()
-        return rows[0].asDict() if rows else None
+        return data.where((F.col("batch") > after) & (F.col("batch") <= upto)).drop("batch")
 
-    def rows(self, table: str) -> DataFrame:
-        """Rows of an appended table, counting committed batches only."""
-        return self.committed(table)
+    def _latest(self, table: str, base: int, upto: int) -> DataFrame | None:
+        data = self._batches(table, base, upto)
+        if base >= 0:
+            stored = self.spark.read.parquet(self.path(table, "_base", f"upto={base}"))
+            data = stored if data is None else stored.unionByName(data)
+        return None if data is None else latest_rows(data, DIMENSION_KEYS[table])
 
-    def current(self, table: str) -> DataFrame:
-        """A dimension as of the newest commit: the latest committed row per key."""
-        marker = self.latest_marker() or {}
-        data = self.committed(table, base=marker.get(f"{table}_base", -1))
-        return latest_rows(data, DIMENSION_KEYS[table]).drop("_seq")
+    def current(self, table: str) -> DataFrame | None:
+        """A dimension as of the last complete batch; None before the first one."""
+        upto, base = self.last_commit()
+        found = self._latest(table, base, upto)
+        return None if found is None else found.drop("_seq")
+
+    def compact(self, upto: int, base: int, tables: list[str]) -> int:
+        """Store the dimensions as of batch `upto`; return the new base. The same batches always
+        give the same rows, so a replay does no harm."""
+        for table in tables:
+            self._latest(table, base, upto).write.mode("overwrite").parquet(
+                self.path(table, "_base", f"upto={upto}"))
+        return upto
 
 
 def latest_rows(data: DataFrame, key: str) -> DataFrame:
-    """Per key, the row with the latest arrival (`_seq`); rows without `_seq` are kept."""
+    """Per key, the row with the latest arrival (`_seq`); without `_seq`, equal rows once."""
     if "_seq" not in data.columns:
-        return data
+        return data.distinct()
     cols = [c for c in data.columns if c != key]
     latest = data.groupBy(key).agg(F.max_by(F.struct(*cols), F.col("_seq")).alias("_r"))
     return latest.select(key, *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
-def _history_for(wh: Warehouse, table: str, key: str, keys: DataFrame, done: list[int],
-                 base: int) -> DataFrame | None:
-    """The latest committed row of every key present in `keys` (a micro-batch's keys)."""
-    data = wh.committed(table, done=done, base=base)
-    if data is None:
-        return None
-    # The micro-batch's keys are bounded by the batch size, so they are broadcast.
-    return latest_rows(data.join(F.broadcast(keys), key, "left_semi"), key)
+def name_or_id_key(source_key: str) -> Column:
+    return F.xxhash64(source_key)
 
 
-def compact(wh: Warehouse, table: str, done: list[int], base: int) -> int:
-    """Snapshot the latest committed row per key into `_base/upto=<last committed batch>`.
+def date_rows(good: DataFrame) -> DataFrame:
+    """The dates of a batch with their key and calendar parts."""
+    return (good.select("sale_date").distinct()
+            .select("sale_date", date_key("sale_date").alias("date_sk"),
+                    *[part.alias(name) for name, part in date_parts().items()]))
 
-    Readers then skip every delta up to that batch. The snapshot is a pure function of
-    committed batches, so a replayed batch writes the same snapshot again.
-    """
-    upto = max(done)
-    data = wh.committed(table, done=done, base=base)
-    latest_rows(data, DIMENSION_KEYS[table]).write.mode("overwrite").parquet(
-        wh.path(table, "_base", f"upto={upto}"))
-    return upto
-
-
-def _date_delta(wh: Warehouse, good: DataFrame, done: list[int], base: int, start: int
-                ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(new date rows of this batch, date → date_sk for every date of this batch, the
-    persisted frame both come from)."""
-    dates = good.select("sale_date").distinct()
-    known = _history_for(wh, "dim_date", "sale_date", dates, done, base)
-    fresh = dates if known is None else dates.join(known, "sale_date", "left_anti")
-    # New dates of one micro-batch: a bounded set, numbered in one window.
-    rank = F.row_number().over(Window.orderBy("sale_date"))
-    new = fresh.withColumn("date_sk", (rank + F.lit(start - 1)).cast("long"))
-    new = new.withColumns(date_parts()).select("sale_date", "date_sk", *date_parts())
-    new = new.persist()
-    keymap = new.select("sale_date", "date_sk")
-    if known is not None:
-        keymap = keymap.unionByName(known.select("sale_date", "date_sk"))
-    return new, keymap, new
-
-
-def _dimension_delta(wh: Warehouse, good: DataFrame, dim: StreamDimension, done: list[int],
-                     base: int, start: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(rows this batch inserts or changes, key → sk for every key of this batch, the
-    persisted frame both come from)."""
+
+def dimension_rows(good: DataFrame, dim: StreamDimension) -> DataFrame:
+    """The last-arriving attributes of every key of a batch, with the surrogate key."""
     incoming = good.select(F.col(dim.source_key).alias(dim.key),
-                           *[F.col(src).alias(a) for a, src in dim.attrs.items()],
-                           *arrival())
-    keys = incoming.where(F.col(dim.key).isNotNull()).select(dim.key).distinct()
-    current = _history_for(wh, dim.table, dim.key, keys, done, base)
-    merged = scd1_upsert(current, incoming, [dim.key], list(dim.attrs), arrival(), dim.sk,
-                         start=start, bounded_incoming=True)
-    # Bounded by the micro-batch's keys; kept so the delta and the key map share one numbering.
-    merged = merged.select(dim.key, dim.sk, *dim.attrs, "_seq").persist()
-    if current is None:
-        changed = merged
-    else:
-        old = current.select(dim.key, F.col("_seq").alias("_old_seq"))
-        changed = (merged.join(old, dim.key, "left")
-                   .where(F.col("_old_seq").isNull() | (F.col("_seq") != F.col("_old_seq")))
-                   .drop("_old_seq"))
-    return changed, merged.select(dim.key, dim.sk), merged
-
-
-SK_COLUMNS = {"dim_date": "date_sk", **{d.table: d.sk for d in STREAM_DIMENSIONS}}
-
-
-def enrich(good: DataFrame, keymaps: dict[str, DataFrame]) -> DataFrame:
-    """Six surrogate keys plus quantity, total and the message's own unit price.
-
-    `keymaps` hold business key → surrogate key for the keys of this micro-batch only.
-    """
-    out = good.select("msg_offset", "published_at", "sale_date", "sale_customer_id",
-                      "sale_seller_id", "sale_product_id", "store_name", "supplier_name",
-                      "sale_quantity", "sale_total_price",
-                      F.col("product_price").alias("unit_price"))
-    out = out.join(keymaps["dim_date"], "sale_date", "left")
-    for dim in STREAM_DIMENSIONS:
-        side = keymaps[dim.table].select(F.col(dim.key).alias(dim.source_key), dim.sk)
-        out = out.join(side, dim.source_key, "left")
-    return out.select("msg_offset", "published_at", "date_sk", "customer_sk", "seller_sk",
-                      "product_sk", "store_sk", "supplier_sk", "sale_quantity",
-                      "sale_total_price", "unit_price")
+                           *[F.col(src).alias(a) for a, src in dim.attrs.items()], *arrival())
+    latest = last_per_key(incoming, [dim.key], list(dim.attrs), arrival(), keep_order=True)
+    return latest.select(dim.key, name_or_id_key(dim.key).alias(dim.sk), *dim.attrs, "_seq")
+
+
+def fact_rows(good: DataFrame) -> DataFrame:
+    """One fact for each good message: its own key, six dimension keys, quantity, total and the
+    message's own unit price."""
+    # Offsets count within a partition and stay far below 2 ** 48.
+    sale_sk = F.shiftleft(F.coalesce("topic_partition", F.lit(0)).cast("long"), 48) + F.col("msg_offset")
+    return good.select(sale_sk.alias("sale_sk"), "msg_offset", "published_at",
+                       date_key("sale_date").alias("date_sk"),
+                       *[name_or_id_key(dim.source_key).alias(dim.sk) for dim in STREAM_DIMENSIONS],
+                       "sale_quantity", "sale_total_price", F.col("product_price").alias("unit_price"))
 
 
 def print_rows(frame: DataFrame) -> None:
@@ -287,120 +211,93 @@ def print_rows(frame: DataFrame) -> None:
 
 @dataclass
 class StreamOptions:
-    """tap: keep per-batch totals of the enriched rows; print_tap: also print every row;
-    compact_every: snapshot the dimensions every that many batches (0 never);
+    """tables: the dimensions and facts to keep (all if None; bad messages always go to
+    quarantine); tap: keep per-batch totals of the facts; print_tap: also print every row;
+    compact_every: store the merged dimensions every that many batches (0 never);
+    rows_per_file: facts are written in files of at most so many rows;
     stop_at: (batch, stage) at which to stop the job, to exercise restarts."""
 
+    tables: list[str] | None = None
     tap: bool = False
     print_tap: bool = False
     compact_every: int = 20
+    rows_per_file: int = 1000
     stop_at: tuple[int, str] | None = None
 
 
 def apply_batch(spark: SparkSession, wh: Warehouse, batch: DataFrame, batch_id: int,
                 options: StreamOptions) -> None:
     """Apply one micro-batch to the warehouse idempotently (see the module docstring)."""
-    def checkpoint(stage: str) -> None:
-        if options.stop_at == (batch_id, stage):
-            raise StopRequested(f"stopped in batch {batch_id} at {stage}")
+    kept = [t for t in TABLES if options.tables is None or t in options.tables]
+
+    def write(frame: DataFrame, table: str) -> DataFrame:
+        path = wh.path(table, f"batch={batch_id}")
+        frame.write.mode("overwrite").option("maxRecordsPerFile", options.rows_per_file
+                                             if table == "fact_sales" else 0).parquet(path)
+        if options.stop_at == (batch_id, table):
+            raise StopRequested(f"stopped in batch {batch_id} at {table}")
+        return spark.read.schema(frame.schema).parquet(path)
 
-    prev = wh.last_commit_before(batch_id)
     classified = classify(batch).persist()
-    cached: list[DataFrame] = []
     try:
-        quarantine(classified).write.mode("overwrite") \
-            .parquet(wh.path("quarantine", f"batch={batch_id}"))
-        # The decoded rows of the batch are kept as a table; reading them back also gives
-        # every later step a short plan instead of the whole parsing lineage.
-        decoded_path = wh.path("decoded", f"batch={batch_id}")
-        decode(classified).write.mode("overwrite").parquet(decoded_path)
-        good = spark.read.parquet(decoded_path)
-        keymaps: dict[str, DataFrame] = {}
-        written: dict[str, DataFrame] = {}
-        done = wh.committed_ids(batch_id)
-        bases: dict[str, int] = {}
-        for table in DIMENSION_TABLES:
-            old_max = (prev[f"{table}_max_sk"] or 0) if prev else 0
-            base = prev[f"{table}_base"] if prev else -1
-            if options.compact_every and done and batch_id % options.compact_every == 0:
-                base = compact(wh, table, done, base)
-            bases[table] = base
-            if table == "dim_date":
-                delta, keymap, kept = _date_delta(wh, good, done, base, old_max + 1)
-            else:
-                spec = next(d for d in STREAM_DIMENSIONS if d.table == table)
-                delta, keymap, kept = _dimension_delta(wh, good, spec, done, base, old_max + 1)
-            cached.append(kept)
-            path = wh.path(table, f"batch={batch_id}")
-            delta.write.mode("overwrite").parquet(path)
-            written[table] = spark.read.parquet(path)
-            keymaps[table] = keymap
-            checkpoint(table)
-        enriched = enrich(good, keymaps)
-        fact_base = prev["facts"] if prev else 0
-        # Facts of one micro-batch: numbered in one window over the bounded batch.
-        rank = F.row_number().over(Window.orderBy(*arrival()))
-        facts = enriched.withColumn("sale_sk", (rank + F.lit(fact_base)).cast("long"))
-        facts.write.mode("overwrite") \
-            .option("maxRecordsPerFile", 1000) \
-            .parquet(wh.path("fact_sales", f"batch={batch_id}"))
-        facts_written = spark.read.parquet(wh.path("fact_sales", f"batch={batch_id}"))
-        checkpoint("fact_sales")
-        if options.tap:
-            totals = facts_written.agg(F.count(F.lit(1)).alias("messages"),
-                                 F.sum("sale_quantity").cast("long").alias("total_quantity"),
-                                 F.sum("sale_total_price").cast("decimal(38,2)")
-                                 .alias("total_price"))
-            totals.write.mode("overwrite") \
-                .parquet(wh.path("tap", f"batch={batch_id}"))
-            if options.print_tap:
-                print_rows(facts_written)
-        # One job gathers the batch's fact count and every dimension's largest key.
-        stats = facts_written.agg(F.lit("facts").alias("name"),
-                                  F.count(F.lit(1)).alias("value"))
-        for table, frame in written.items():
-            stats = stats.unionByName(frame.agg(F.lit(table).alias("name"),
-                                                F.max(SK_COLUMNS[table]).cast("long")
-                                                .alias("value")))
-        values = {r["name"]: r["value"] for r in stats.collect()}
-        n_facts = values["facts"]
-        max_keys = {t: max(values[t] or 0, (prev[f"{t}_max_sk"] or 0) if prev else 0)
-                    for t in written}
-        marker = {"facts": fact_base + n_facts, **{f"{t}_max_sk": v for t, v in max_keys.items()},
-                  **{f"{t}_base": v for t, v in bases.items()}}
-        spark.createDataFrame([marker]).write.mode("overwrite") \
-            .parquet(wh.path("_commits", f"batch={batch_id}"))
+        write(quarantine(classified), "quarantine")
+        # Reading the typed rows back gives each table a scan of its own columns only.
+        good = write(decode(classified, ["topic_partition"]), "decoded")
     finally:
         classified.unpersist()
-        for frame in cached:
-            frame.unpersist()
+    if "dim_date" in kept:
+        write(date_rows(good), "dim_date")
+    for dim in STREAM_DIMENSIONS:
+        if dim.table in kept:
+            write(dimension_rows(good, dim), dim.table)
+    if "fact_sales" in kept:
+        facts = write(fact_rows(good), "fact_sales")
+        if options.tap:
+            write(facts.agg(F.count(F.lit(1)).alias("messages"),
+                            F.sum("sale_quantity").cast("long").alias("total_quantity"),
+                            F.sum("sale_total_price").cast("decimal(38,2)").alias("total_price")), "tap")
+            if options.print_tap:
+                print_rows(facts)
+    last, base = wh.last_commit(before=batch_id)
+    if options.compact_every and last >= 0 and batch_id % options.compact_every == 0:
+        base = wh.compact(last, base, [t for t in kept if t in DIMENSION_TABLES])
+    marker = spark.range(1).select(F.lit(base).alias("base"))
+    marker.write.mode("overwrite").parquet(wh.path("_commits", f"batch={batch_id}"))
+
+
+def start_stream_star(spark: SparkSession, source: DataFrame, root: str, checkpoint_dir: str,
+                      options: StreamOptions | None = None, interval: str | None = None
+                      ) -> StreamingQuery:
+    """Start the streaming star over `source` and return the running query.
+
+    With an `interval` such as "5 seconds", the query stays up and applies what has arrived each
+    time the interval has passed, until it is stopped. Without one it ends when everything
+    available is applied.
+    """
+    options, wh = options or StreamOptions(), Warehouse(spark, root)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        apply_batch(spark, wh, batch, batch_id, options)
+
+    timing = {"processingTime": interval} if interval else {"availableNow": True}
+    return (source.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
+            .trigger(**timing).start())
 
 
 def run_stream_star(spark: SparkSession, source: DataFrame, root: str,
                     checkpoint_dir: str, options: StreamOptions | None = None) -> None:
     """Run the streaming star over everything available in `source`, then stop."""
-    options = options or StreamOptions()
-    wh = Warehouse(spark, root)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(spark, wh, batch, batch_id, options)
+    start_stream_star(spark, source, root, checkpoint_dir, options).awaitTermination()
 
-    query = (source.writeStream.foreachBatch(handle)
-             .option("checkpointLocation", checkpoint_dir)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
 
-
-def table_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Rows per table of the streaming star (dimensions at their newest committed version)."""
+def table_counts(spark: SparkSession, root: str, tables: list[str] | None = None) -> DataFrame:
+    """Rows per table of the streaming star as of the last complete batch."""
     wh = Warehouse(spark, root)
-    frames = []
-    for table in TABLES:
-        data = wh.rows(table) if table in ("fact_sales", "quarantine") else wh.current(table)
-        frames.append(data.agg(F.lit(table).alias("table_name"),
-                               F.count(F.lit(1)).alias("rows")))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
+    out = spark.createDataFrame([], "table_name string, rows long")
+    for table in tables or TABLES:
+        data = wh.current(table) if table in DIMENSION_TABLES else wh.rows(table)
+        count = F.count(F.lit(1)).alias("rows")
+        counted = (spark.range(1).select(F.lit(table), F.lit(0).cast("long")) if data is None
+                   else data.agg(F.lit(table).alias("table_name"), count))
+        out = out.union(counted)
     return out
-

@@ -8,12 +8,11 @@ this library runs and tests with; the Kafka form maps the same columns from Kafk
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starling.sources.csv_records import (LOOSE_FIELD, LOOSE_RECORD, file_records,
-                                          split_fields, unquote_loose)
+from starling.sources.csv_records import LOOSE_RECORD, file_records, header_names, loose_values
 
 MESSAGE_SCHEMA = T.StructType([
     T.StructField("msg_offset", T.LongType()),
@@ -31,11 +30,11 @@ def publish(messages: DataFrame, topic: str, rows_per_file: int = 1000) -> None:
      .write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(topic))
 
 
-def read_topic(spark: SparkSession, topic: str, files_per_batch: int = 1) -> DataFrame:
+def read_topic(spark: SparkSession, topic: str, files_per_batch: int = 1000) -> DataFrame:
     """The topic folder as an unbounded stream from its first message.
 
-    Each micro-batch takes at most `files_per_batch` chunk files, so a batch holds at most
-    that many times the publisher's chunk size of messages.
+    Each micro-batch takes at most `files_per_batch` chunk files. More files make larger batches,
+    which suit a larger cluster; results are the same.
     """
     return (spark.readStream.schema(MESSAGE_SCHEMA)
             .option("maxFilesPerTrigger", files_per_batch)
@@ -59,13 +58,19 @@ def csv_messages(files: DataFrame) -> DataFrame:
     The header's names are the keys, taken exactly (a byte-order mark stays part of the first
     name). Every value is a string; an empty field stays "". A short record maps its missing
     trailing keys to null; a long record adds the key "null" holding the list of extra values.
+    If the header repeats a name, the last field under it counts.
     """
-    recs = file_records(files, LOOSE_RECORD).where(F.col("record_no") > 0)
-    names = F.transform(split_fields(F.col("header"), LOOSE_FIELD), unquote_loose)
-    values = F.transform(split_fields(F.col("record"), LOOSE_FIELD), unquote_loose)
-    recs = recs.withColumns({"_k": names, "_v": values})
-    n_keys, n_vals = F.size("_k"), F.size("_v")
-    padded = F.transform("_k", lambda _, i: F.try_element_at(F.col("_v"), i + 1))
+    def names(header: Column) -> dict[str, Column]:
+        # Once per file: the distinct names and the last field position of each.
+        found = header_names(header)
+        last = F.transform(F.array_distinct(found), lambda name: (
+            F.size(found) + 1 - F.array_position(F.reverse(found), name)).cast("int"))
+        return {"_k": F.array_distinct(found), "_last": last, "_width": F.size(found)}
+
+    recs = file_records(files, LOOSE_RECORD, per_file=names).where(F.col("record_no") > 0)
+    recs = recs.withColumn("_v", loose_values(F.col("record")))
+    n_keys, n_vals = F.col("_width"), F.size("_v")
+    padded = F.transform("_last", lambda place: F.try_element_at(F.col("_v"), place))
     body = F.to_json(F.map_from_arrays(F.col("_k"), padded))
     extras = F.to_json(F.slice(F.col("_v"), n_keys + 1, F.greatest(n_vals - n_keys, F.lit(1))))
     payload = F.when(n_vals > n_keys,

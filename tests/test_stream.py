@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import json
 import os
+from datetime import date, datetime
+from decimal import Decimal
+from itertools import takewhile
 
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duckdb_rows
 from starling.jobs import stream_jobs, stream_sql
+from starling.schema import RECORD_NAMES
 from starling.session import scratch_path
 from starling.streaming.star_stream import (STREAM_DIMENSIONS, StreamOptions, Warehouse,
-                                            run_stream_star)
+                                            run_stream_star, table_counts)
 from starling.streaming.revenue import run_revenue_by_month
 from starling.streaming.topic import publish, read_topic
 from starling.sources.tables import read_if_written, sale_messages
@@ -31,7 +35,7 @@ def _run(spark, folder, chunk_rows, options=None, root=None):
     root = root or scratch_path(spark, "stream-test")
     topic = os.path.join(root, "topic")
     publish(sale_messages(spark, folder), topic, chunk_rows)
-    run_stream_star(spark, read_topic(spark, topic), os.path.join(root, "wh"),
+    run_stream_star(spark, read_topic(spark, topic, 1), os.path.join(root, "wh"),
                     os.path.join(root, "ck"), options)
     return root
 
@@ -75,7 +79,7 @@ def test_results_do_not_depend_on_batching_or_restarts(spark, small, small_batch
     with pytest.raises(Exception):
         _run(spark, small, 60, StreamOptions(stop_at=(1, "dim_product")), root=root)
     # The second run resumes from the saved progress in the same folders.
-    run_stream_star(spark, read_topic(spark, os.path.join(root, "topic")),
+    run_stream_star(spark, read_topic(spark, os.path.join(root, "topic"), 1),
                     os.path.join(root, "wh"), os.path.join(root, "ck"))
     restarted = Warehouse(spark, os.path.join(root, "wh"))
     for wh in (one_batch, restarted, compacted):
@@ -102,9 +106,9 @@ def test_monthly_revenue_state_survives_restarts(spark, small):
     topic, out, ck = (os.path.join(root, n) for n in ("topic", "out", "ck"))
     first, second = _publish_in_two_parts(spark, small, topic, 50)
     first()
-    run_revenue_by_month(spark, read_topic(spark, topic), out, ck)
+    run_revenue_by_month(spark, read_topic(spark, topic, 1), out, ck)
     second()
-    run_revenue_by_month(spark, read_topic(spark, topic), out, ck)
+    run_revenue_by_month(spark, read_topic(spark, topic, 1), out, ck)
     assert_same_rows(spark.read.parquet(out).collect(),
                      duckdb_rows(small, stream_sql.STREAM_REVENUE_BY_MONTH_SQL))
 
@@ -114,10 +118,10 @@ def test_star_fed_in_two_deliveries_equals_one_run(spark, small, small_batches):
     topic = os.path.join(root, "topic")
     first, second = _publish_in_two_parts(spark, small, topic, 50)
     first()
-    run_stream_star(spark, read_topic(spark, topic), os.path.join(root, "wh"),
+    run_stream_star(spark, read_topic(spark, topic, 1), os.path.join(root, "wh"),
                     os.path.join(root, "ck"))
     second()
-    run_stream_star(spark, read_topic(spark, topic), os.path.join(root, "wh"),
+    run_stream_star(spark, read_topic(spark, topic, 1), os.path.join(root, "wh"),
                     os.path.join(root, "ck"))
     wh = Warehouse(spark, os.path.join(root, "wh"))
     for dim in STREAM_DIMENSIONS:
@@ -128,6 +132,35 @@ def test_star_fed_in_two_deliveries_equals_one_run(spark, small, small_batches):
     assert facts.select("sale_sk").distinct().count() == facts.count()
 
 
+def csv_file(spark, *records: dict):
+    """One CSV export with made-up records; a value of None ends its record early."""
+    header = ",".join(RECORD_NAMES)
+    lines = [",".join(takewhile(lambda v: v is not None, (r.get(n, "1") for n in RECORD_NAMES)))
+             for r in records]
+    return spark.createDataFrame([("pet_sales_export_1.csv", datetime(2024, 7, 1), "\n".join([header, *lines]))],
+                                 "file_name string, modified_at timestamp, content string")
+
+
+def test_csv_records_become_facts_or_go_to_quarantine(spark, tmp_path):
+    """A record that lacks trailing text fields is a sale with blanks; one that lacks numbers is not."""
+    dates = {"sale_date": "2/3/2024", "product_release_date": "", "product_expiry_date": ""}
+    good = {**dates, "sale_customer_id": "7", "store_name": "Paws", "supplier_name": "Sup",
+            "sale_total_price": "12.50", "sale_quantity": "3", "product_price": "5"}
+    files = csv_file(spark, good, {**good, "sale_customer_id": "8", "supplier_city": None}, good,
+                     {**good, "product_rating": None}, {**good, "sale_date": "2/30/2024"})
+    (tmp_path / "in").mkdir()
+    files.write.parquet(str(tmp_path / "in" / "sale_csv_files.parquet"))
+    rows = stream_jobs.csv_stream_star(spark, str(tmp_path / "in")).collect()
+    fact = (date(2024, 2, 3), 7, 1, 1, "Paws", "Sup", 3, Decimal("12.50"), Decimal("5.00"))
+    assert sorted(map(tuple, rows)) == [fact, fact, (fact[0], 8, *fact[2:])]
+
+
+def test_tables_before_the_first_batch_are_empty(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    assert wh.current("dim_store") is None and wh.rows("fact_sales") is None
+    assert {r.rows for r in table_counts(spark, wh.root).collect()} == {0}
+
+
 def test_only_a_missing_table_counts_as_empty(spark, tmp_path):
     """A table that can't be read stops the job instead of passing for an empty one."""
     assert read_if_written(spark, str(tmp_path / "nothing")) is None
@@ -146,6 +179,8 @@ def test_message_must_be_one_strict_json_object(spark):
         "sale_date": "1/2/2024", "product_release_date": "", "product_expiry_date": ""}
     good = json.dumps(record)
     cases = [(good, None), (json.dumps(record | {"product_quantity": ""}), None),
+             (json.dumps(record | {"store_phone": None}), None),
+             (json.dumps({n: v for n, v in record.items() if n != "store_phone"}), "missing_field"),
              (json.dumps(record | {"sale_quantity": ""}), "bad_number"), (good + " more", "not_json"),
              (good + "," + good, "not_json"), (good.replace('"', "'"), "not_json"),
              (good[:-1] + ', "x": NaN}', "not_json"), (None, "null")]

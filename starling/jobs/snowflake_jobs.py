@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from starling.operators.merge import scd1_upsert as merge_scd1_upsert
 from starling.operators.star import star_fact_sales as narrow_star_fact
 from starling.schema import CUSTOMER_ATTRS, STORE_ATTRS
 from starling.session import scratch_path
-from starling.sources.csv_load import lenient_report, load_lenient, load_strict
+from starling.sources.csv_load import lenient_report, load_lenient, load_strict, store_exports
 from starling.sources.sinks import (append_table, overwrite_table, publish_version,
                                     published_version, read_in_storage_order, sorted_write)
 from starling.sources.tables import parallel_range_scan, sale_csv_files, sale_records
@@ -163,20 +164,24 @@ def check_type_bounds(spark: SparkSession, folder: str) -> DataFrame:
 # ---- loaders ---------------------------------------------------------------------------------
 
 def staging_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed staging rows of every CSV export accepted whole."""
-    rows, _ = load_strict(sale_csv_files(spark, folder))
-    return rows
+    """Add every CSV export that is accepted whole to a staging table, with the rejected ones
+    listed beside it; return the table."""
+    return store_exports(spark, sale_csv_files(spark, folder), scratch_path(spark, "staging"))[0]
 
 
 def staging_load_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """CSV exports the strict loader rejects, with their first bad line."""
+    """CSV exports the strict loader rejects, with their first bad line and the number of bad ones."""
     _, rejected = load_strict(sale_csv_files(spark, folder))
     return rejected
 
 
 def csv_load_lenient(spark: SparkSession, folder: str) -> DataFrame:
-    rows, _ = load_lenient(sale_csv_files(spark, folder))
-    return rows
+    """Rows of the CSV exports that the lenient loader takes; the report of all files is stored
+    beside them."""
+    root, files = scratch_path(spark, "lenient"), sale_csv_files(spark, folder)
+    overwrite_table(lenient_report(files), os.path.join(root, "report"))
+    overwrite_table(load_lenient(files)[0], os.path.join(root, "rows"))
+    return spark.read.parquet(os.path.join(root, "rows"))
 
 
 def csv_lenient_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -200,57 +205,63 @@ def staging_scan(spark: SparkSession, folder: str, column: str = "id",
 
 # ---- snowflake pipeline ------------------------------------------------------------------
 
-SNOW_TABLES = ["dim_product_category", "dim_pet_category", "dim_brand", "dim_material",
-               "dim_color", "dim_size", "dim_supplier", "dim_store", "dim_customer",
-               "dim_seller", "dim_product", "fact_sales"]
+SNOW_TABLES = [*S.LOOKUPS, "dim_supplier", "dim_store", "dim_customer", "dim_seller", "dim_product",
+               "fact_sales"]
 
+# Foreign key column → parent table, for each child table.
+FOREIGN_KEYS = {
+    "fact_sales": {"customer_id": "dim_customer", "seller_id": "dim_seller",
+                   "product_id": "dim_product", "store_id": "dim_store"},
+    "dim_product": {"supplier_id": "dim_supplier",
+                    **{id_col: name for name, (_, id_col) in S.LOOKUPS.items()}},
+}
 
-LOOKUP_TABLES = SNOW_TABLES[:6]
 
-
-def build_snowflake(staging: DataFrame) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
-    """The twelve tables and, per table, its rows that break a constraint."""
+def build_snowflake(staging: DataFrame) -> dict[str, DataFrame]:
+    """The twelve tables, each with its primary key first."""
     order = [F.col("sale_id")]
     lookups = S.snow_lookups(staging).checkpoint(eager=True)
-    supplier_rows = S.snow_dim_supplier_rows(staging)
     supplier = S.snow_dim_supplier(staging).checkpoint(eager=True)
     store = S.snow_dim_store(staging).checkpoint(eager=True)
-    tables = {f"dim_{n}" if n != "product_category" else "dim_product_category":
-              S.lookup_table(lookups, n) for n in S.LOOKUPS}
-    tables["dim_supplier"] = supplier
-    tables["dim_store"] = store
-    tables["dim_customer"] = S.snow_dim_customer(staging, order).checkpoint(eager=True)
-    tables["dim_seller"] = S.snow_dim_seller(staging, order).checkpoint(eager=True)
-    tables["dim_product"] = S.snow_dim_product(staging, order, supplier,
-                                               lookups).checkpoint(eager=True)
-    tables["fact_sales"] = S.snow_fact_sales(staging, store).checkpoint(eager=True)
-    violations: dict[str, DataFrame] = {}
-    for name in SNOW_TABLES:
-        t = tables[name]
-        pk = t.columns[0]
-        bad = C.check_unique(t, [pk]).select(pk)
-        bad = bad.unionByName(t.where(F.col(pk).isNull()).select(pk))
-        if "name" in t.columns:
-            # Every name column is NOT NULL; only the six lookups declare names unique.
-            bad = bad.unionByName(t.where(F.col("name").isNull()).select(pk))
-            if name in LOOKUP_TABLES:
-                bad = bad.unionByName(C.check_unique(t, ["name"]).join(t, "name").select(pk))
-        violations[name] = bad
-    # Suppliers without a name cannot be stored; they count against the supplier table.
-    violations["dim_supplier"] = violations["dim_supplier"].unionByName(
-        supplier_rows.where(F.col("name").isNull()).select(F.lit(None).cast("long")
-                                                           .alias("supplier_id")))
-    fact = tables["fact_sales"]
-    fk_orphans = None
-    for fk, parent in [("customer_id", "dim_customer"), ("seller_id", "dim_seller"),
-                       ("product_id", "dim_product"), ("store_id", "dim_store")]:
-        orphans = (fact.where(F.col(fk).isNotNull())
-                   .join(tables[parent].select(F.col(fk).alias("_k")),
-                         F.col(fk) == F.col("_k"), "left_anti").select("sale_id"))
-        fk_orphans = orphans if fk_orphans is None else fk_orphans.unionByName(orphans)
-    violations["fact_sales"] = violations["fact_sales"].unionByName(
-        fk_orphans.withColumnRenamed("sale_id", fact.columns[0])).distinct()
-    return tables, violations
+    return {**{name: S.lookup_table(lookups, name) for name in S.LOOKUPS},
+            "dim_supplier": supplier, "dim_store": store,
+            "dim_customer": S.snow_dim_customer(staging, order).checkpoint(eager=True),
+            "dim_seller": S.snow_dim_seller(staging, order).checkpoint(eager=True),
+            "dim_product": S.snow_dim_product(staging, order, supplier, lookups).checkpoint(eager=True),
+            "fact_sales": S.snow_fact_sales(staging, store).checkpoint(eager=True)}
+
+
+def judged_rows(tables: dict[str, DataFrame], nameless_suppliers: DataFrame) -> DataFrame:
+    """Every row of the twelve tables as table_name, key, stored and bad.
+
+    A row is bad if its key is NULL or repeated, its name is NULL, its name is repeated in a
+    lookup, or a non-NULL foreign key is missing from its parent. Each kind of check runs once
+    over all tables stacked together. `nameless_suppliers` could not be stored: they are bad rows
+    of the supplier table.
+    """
+    has_name = [n for n in SNOW_TABLES if "name" in tables[n].columns]
+    rows = reduce(DataFrame.union, [
+        t.select(F.lit(n).alias("table_name"), F.col(t.columns[0]).cast("long").alias("key"),
+                 (F.col("name") if n in has_name else F.lit("")).alias("name"), F.lit(True).alias("stored"))
+        for n, t in tables.items()])
+    rows = rows.union(nameless_suppliers.select(F.lit("dim_supplier"), F.lit(None).cast("long"),
+                                                F.lit(None).cast("string"), F.lit(False)))
+    links = reduce(DataFrame.union, [
+        tables[child].select(F.lit(child).alias("table_name"), F.col(tables[child].columns[0]).alias("key"),
+                             F.inline(F.array(*[F.struct(F.lit(parent).alias("parent"), F.col(fk).alias("link"))
+                                                for fk, parent in keys.items()])))
+        for child, keys in FOREIGN_KEYS.items()]).where("link is not null")
+    parents = rows.select(F.col("table_name").alias("parent"), F.col("key").alias("link"))
+    # The distinct links are few, and those without a parent fewer still.
+    missing = links.select("parent", "link").distinct().join(parents, ["parent", "link"], "left_anti")
+    pair = ["table_name", "key"]
+    repeated_names = C.check_unique(rows.where(F.col("table_name").isin(list(S.LOOKUPS))), ["table_name", "name"])
+    bad = (links.join(missing, ["parent", "link"], "left_semi").select(*pair)
+           .union(C.check_unique(rows, pair).select(*pair))
+           .union(rows.join(repeated_names, ["table_name", "name"], "left_semi").select(*pair))
+           .distinct().withColumn("broken", F.lit(True)))
+    return rows.join(bad, pair, "left").select(*pair, "stored", (
+        F.isnull("key") | F.isnull("name") | F.coalesce("broken", F.lit(False))).alias("bad"))
 
 
 def snowflake_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -260,18 +271,24 @@ def snowflake_load(spark: SparkSession, folder: str, target: str | None = None)
     order = [F.col("_loaded_at"), file_number("source_file"), F.col("_line")]
     # Numbering has checkpointed the rows already.
     staging = number_rows(staging, order, "sale_id").drop("_loaded_at", "_line")
-    tables, violations = build_snowflake(staging)
-    counts = {n: tables[n].count() for n in SNOW_TABLES}
-    bad = {n: violations[n].count() for n in SNOW_TABLES}
-    ok = all(v == 0 for v in bad.values())
-    for name, n in bad.items():
-        if n:
-            # The violating rows (by key) are kept beside the unpublished attempt.
-            overwrite_table(violations[name], os.path.join(target, "_violations", name))
+    nameless = S.snow_dim_supplier_rows(staging).where("name is null")
+    return publish_checked(spark, build_snowflake(staging), nameless, target)
+
+
+def publish_checked(spark: SparkSession, tables: dict[str, DataFrame], nameless_suppliers: DataFrame,
+                    target: str) -> DataFrame:
+    """Publish all tables if no row breaks a constraint, else none; report rows and violations."""
+    judged = judged_rows(tables, nameless_suppliers).checkpoint(eager=True)
+    counts = {row["table_name"]: row for row in judged.groupBy("table_name").agg(
+        F.count_if("stored").alias("rows"), F.count_if("bad").alias("violations")).collect()}
+    ok = not any(row["violations"] for row in counts.values())
     if ok:
-        previous = published_version(spark, target)
-        publish_version(spark, tables, target, (previous or 0) + 1)
-    rows = [(n, counts[n], bad[n], ok) for n in SNOW_TABLES]
+        publish_version(spark, tables, target, (published_version(spark, target) or 0) + 1)
+    else:
+        # The violating rows are kept beside the last published version.
+        overwrite_table(judged.where("bad").select("table_name", "key"), os.path.join(target, "_violations"))
+    rows = [(n, counts[n]["rows"], counts[n]["violations"], ok) if n in counts else (n, 0, 0, ok)
+            for n in SNOW_TABLES]
     return spark.createDataFrame(
         rows, "table_name string, rows bigint, violations bigint, published boolean")
 

@@ -7,6 +7,7 @@ DataFrame (or, for jobs that write tables, a small summary of what was written).
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,12 +22,15 @@ from starling.operators.star import (CUSTOMER, PRODUCT, SELLER, STAR_DIMENSIONS,
                                      SUPPLIER, dimension_variant_audit as variant_audit,
                                      star_dim_date as date_dimension, star_dimension,
                                      star_fact_sales as narrow_star_fact,
+                                     star_fanout as fanout,
                                      star_fact_sales_partial as partial_fact)
-from starling.plans.star_build import STAR_TABLES, build_star, checked_dimension, write_star
+from starling.plans.star_build import STAR_TABLES, checked_dimension, write_star
+from starling.plans.star_increment import finished_runs, load_increment
 from starling.schema import STORE_ATTRS
 from starling.session import scratch_path
 from starling.sources.sinks import sorted_write
-from starling.sources.tables import sale_records
+from starling.sources.csv_load import store_exports
+from starling.sources.tables import sale_csv_files, sale_records
 
 
 def _sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,8 +70,9 @@ def surrogate_key_assign(spark: SparkSession, folder: str) -> DataFrame:
 # ---- star dimensions and fact ---------------------------------------------------------------
 
 def _dimension(spark: SparkSession, folder: str, spec) -> DataFrame:
-    dim, _ = checked_dimension(_sales(spark, folder), spec)
-    return dim
+    path = os.path.join(scratch_path(spark, "star"), f"dim_{spec.name}")
+    checked_dimension(_sales(spark, folder), spec, path)
+    return spark.read.parquet(path)
 
 
 def star_dim_customer(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,7 +101,8 @@ def star_dim_date(spark: SparkSession, folder: str) -> DataFrame:
 
 def star_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     """One fact row per sale, keys matched on all attributes."""
-    return build_star(_sales(spark, folder))["fact_sales"]
+    paths = write_star(spark, _sales(spark, folder), scratch_path(spark, "star"))
+    return spark.read.parquet(paths["fact_sales"])
 
 
 def star_fact_sales_partial(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,6 +120,27 @@ def dimension_variant_audit(spark: SparkSession, folder: str) -> DataFrame:
     return variant_audit(dims)
 
 
+def star_fanout(spark: SparkSession, folder: str) -> DataFrame:
+    """Per star dimension: sales, and the facts and revenue that partial-key joins make of them."""
+    return fanout(_sales(spark, folder))
+
+
+def star_incremental_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Load the staging rows year by year (of loading) into a stored star; report what each run
+    added and each table's rows after it."""
+    target, sales = target or scratch_path(spark, "star-increments"), _sales(spark, folder)
+    year = F.year("loaded_at")
+    for row in sales.select(year.alias("year")).distinct().orderBy("year").collect():
+        load_increment(spark, sales.where(year == row["year"]), target, row["year"])
+    runs = finished_runs(spark, target)
+    if runs is None:
+        return spark.createDataFrame([], "load_year int, table_name string, rows_added long, rows_total long")
+    # A handful of rows: one for each run and table.
+    so_far = Window.partitionBy("table_name").orderBy("run")
+    return runs.select(F.col("run").alias("load_year"), "table_name", "rows_added",
+                       F.sum("rows_added").over(so_far).alias("rows_total"))
+
+
 def star_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Build and overwrite the seven star tables; report each table's row count."""
     target = target or scratch_path(spark, "star")
@@ -149,70 +176,82 @@ def warehouse_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- marts -------------------------------------------------------------------------------
 
+def _stored_mart(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A mart built from the staging rows, stored by its sort key and read back."""
+    builder, _, sort_key = M.MARTS[name]
+    path = os.path.join(scratch_path(spark, "mart"), name)
+    sorted_write(builder(_sales_with_revenue(spark, folder)), path, sort_key)
+    return spark.read.parquet(path)
+
+
 def mart_sales_by_products(spark: SparkSession, folder: str) -> DataFrame:
-    return M.mart_sales_by_products(_sales_with_revenue(spark, folder))
+    return _stored_mart(spark, folder, "mart_sales_by_products")
 
 
 def mart_sales_by_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return M.mart_sales_by_customers(_sales_with_revenue(spark, folder))
+    return _stored_mart(spark, folder, "mart_sales_by_customers")
 
 
 def mart_sales_by_time(spark: SparkSession, folder: str) -> DataFrame:
-    return M.mart_sales_by_time(_sales_with_revenue(spark, folder))
+    return _stored_mart(spark, folder, "mart_sales_by_time")
 
 
 def mart_sales_by_stores(spark: SparkSession, folder: str) -> DataFrame:
-    return M.mart_sales_by_stores(_sales_with_revenue(spark, folder))
+    return _stored_mart(spark, folder, "mart_sales_by_stores")
 
 
 def mart_sales_by_suppliers(spark: SparkSession, folder: str) -> DataFrame:
-    return M.mart_sales_by_suppliers(_sales_with_revenue(spark, folder))
+    return _stored_mart(spark, folder, "mart_sales_by_suppliers")
 
 
 def mart_product_quality(spark: SparkSession, folder: str) -> DataFrame:
-    return M.mart_product_quality(_sales_with_revenue(spark, folder))
-
-
-def star_sales(spark: SparkSession, paths: dict[str, str], dims: list[str]) -> DataFrame:
-    """The written star fact joined back to the named dimensions: one row per sale with the
-    dimension attributes and `revenue`. Only the needed columns are read (column pruning);
-    dimensions are joined on their keys, and the planner broadcasts those that are small."""
-    fact = spark.read.parquet(paths["fact_sales"]).withColumnRenamed("sale_total_price",
-                                                                    M.REVENUE)
-    for name in dims:
-        dim = spark.read.parquet(paths[f"dim_{name}"])
-        if name == "date":
-            fact = fact.join(dim.select("date_key", "sale_date"), "date_key", "left")
-        else:
-            key = f"{name}_key"
-            # The fact carries the sale's own rating; the variant's copy is identical.
-            fact = fact.join(dim.drop("product_rating"), key, "inner")
-    return fact
+    return _stored_mart(spark, folder, "mart_product_quality")
 
 
 def mart_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the star, then write the six marts from it, each sorted by its sort key."""
     root = scratch_path(spark, "marts")
     paths = write_star(spark, _sales(spark, folder), os.path.join(root, "star"))
-    marts = refresh_marts(spark, paths, root)
+    return mart_summary(spark, refresh_marts(spark, paths, root))
+
+
+def mart_summary(spark: SparkSession, marts: dict[str, str]) -> DataFrame:
+    """Rows and revenue of each written mart."""
     rows = []
     for mart, (_, revenue_col, _) in M.MARTS.items():
-        stored = spark.read.parquet(marts[mart])
-        rev = F.sum(revenue_col) if revenue_col else F.lit(None).cast("double")
-        rows.append(stored.agg(F.lit(mart).alias("mart"), F.count(F.lit(1)).alias("rows"),
-                               rev.alias("revenue")))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+        # Whole cents held as doubles are added exactly.
+        rev = (F.sum(F.col(revenue_col).cast("decimal(28,2)")).cast("double") if revenue_col
+               else F.lit(None).cast("double"))
+        rows.append(spark.read.parquet(marts[mart]).agg(
+            F.lit(mart).alias("mart"), F.count(F.lit(1)).alias("rows"), rev.alias("revenue")))
+    return reduce(DataFrame.union, rows)
+
+
+def exports_to_marts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Load the CSV exports into staging, build the star from staging and the marts from the star;
+    report rows and revenue of every written table.
+
+    Each layer is stored and read back by the next. Rejected exports are listed in the table
+    `rejected`. A rerun with the same target replaces all tables.
+    """
+    root = target or scratch_path(spark, "exports")
+    staging, _ = store_exports(spark, sale_csv_files(spark, folder), root, "overwrite")
+    paths = write_star(spark, staging, os.path.join(root, "star"))
+    marts = mart_summary(spark, refresh_marts(spark, paths, os.path.join(root, "marts")))
+    total, count = F.sum("sale_total_price").cast("double"), F.count(F.lit(1))
+    rows = [staging.agg(F.lit("staging"), F.lit("staging"), count, total)]
+    for name, path in paths.items():
+        rows.append(spark.read.parquet(path).agg(
+            F.lit("star"), F.lit(name), count, total if name == "fact_sales" else F.lit(None).cast("double")))
+    rows.append(marts.select(F.lit("mart"), "mart", "rows", "revenue"))
+    return reduce(DataFrame.union, rows).toDF("layer", "table_name", "rows", "revenue")
 
 
 def refresh_marts(spark: SparkSession, paths: dict[str, str], root: str) -> dict[str, str]:
     """Write the six marts from the written star tables; return their paths.
 
-    Five marts aggregate the fact per dimension key first and join only those key totals to
-    the dimension. The quality mart needs row-level pairs for its correlation, so it joins
-    the fact's rating and quantity to the product names.
+    Each aggregates the fact per dimension key first and joins only those key totals to the
+    dimension, so the fact is never shuffled into a join.
     """
     fact = spark.read.parquet(paths["fact_sales"]).withColumnRenamed("sale_total_price",
                                                                     M.REVENUE)
@@ -228,7 +267,8 @@ def refresh_marts(spark: SparkSession, paths: dict[str, str], root: str) -> dict
                 dim = dim.drop("product_rating")
             frame = builder(M.key_totals(fact, key).join(dim, key, "inner"))
         else:
-            frame = M.mart_product_quality(star_sales(spark, paths, ["product"]))
+            names = spark.read.parquet(paths["dim_product"]).select("product_key", "product_name")
+            frame = M.quality_from_totals(M.quality_totals(fact, "product_key").join(names, "product_key"))
         path = os.path.join(root, mart)
         sorted_write(frame, path, sort_key)
         out[mart] = path
@@ -238,19 +278,19 @@ def refresh_marts(spark: SparkSession, paths: dict[str, str], root: str) -> dict
 # ---- reports -------------------------------------------------------------------------------
 
 def report_top_products(spark: SparkSession, folder: str) -> DataFrame:
-    return R.report_top_products(mart_sales_by_products(spark, folder))
+    return R.report_top_products(M.mart_sales_by_products(_sales_with_revenue(spark, folder)))
 
 
 def report_top_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return R.report_top_customers(mart_sales_by_customers(spark, folder))
+    return R.report_top_customers(M.mart_sales_by_customers(_sales_with_revenue(spark, folder)))
 
 
 def report_top_stores(spark: SparkSession, folder: str) -> DataFrame:
-    return R.report_top_stores(mart_sales_by_stores(spark, folder))
+    return R.report_top_stores(M.mart_sales_by_stores(_sales_with_revenue(spark, folder)))
 
 
 def report_top_suppliers(spark: SparkSession, folder: str) -> DataFrame:
-    return R.report_top_suppliers(mart_sales_by_suppliers(spark, folder))
+    return R.report_top_suppliers(M.mart_sales_by_suppliers(_sales_with_revenue(spark, folder)))
 
 
 def report_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -274,7 +314,7 @@ def report_sales_trends(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_period_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    return R.report_period_comparison(mart_sales_by_time(spark, folder))
+    return R.report_period_comparison(M.mart_sales_by_time(_sales_with_revenue(spark, folder)))
 
 
 def report_sales_by_geography(spark: SparkSession, folder: str) -> DataFrame:
@@ -282,7 +322,7 @@ def report_sales_by_geography(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_rating_extremes(spark: SparkSession, folder: str) -> DataFrame:
-    return R.report_rating_extremes(mart_product_quality(spark, folder))
+    return R.report_rating_extremes(M.mart_product_quality(_sales_with_revenue(spark, folder)))
 
 
 def report_most_reviewed(spark: SparkSession, folder: str) -> DataFrame:

@@ -286,7 +286,33 @@ FROM ({MART_SALES_BY_SUPPLIERS_SQL})
 UNION ALL SELECT 'mart_product_quality', count(*), NULL::DOUBLE FROM ({MART_PRODUCT_QUALITY_SQL})
 """
 
+_PARTIAL_KEYS = {
+    "customer": "customer_first_name, customer_last_name, customer_email",
+    "seller": "seller_first_name, seller_last_name, seller_email",
+    "product": "product_name, product_category",
+    "supplier": "supplier_name, supplier_email",
+    "store": "store_name, store_city, store_country",
+}
+_VARIANTS = ", ".join(
+    f"{name} AS (SELECT {key}, count(*) AS n_{name} FROM (SELECT DISTINCT "
+    f"{_DIMENSION_COLUMNS['dim_' + name]} FROM sale_records) GROUP BY {key})"
+    for name, key in _PARTIAL_KEYS.items())
+_FACTOR = {**{name: f"coalesce(n_{name}, 1)" for name in _PARTIAL_KEYS}, "date": "1"}
+_FACTOR["all"] = " * ".join(_FACTOR.values())
+
+# How far the partial-match fact multiplies sales, per dimension and for all together.
+STAR_FANOUT_SQL = f"""
+WITH {_VARIANTS}, matched AS (
+  SELECT *, coalesce(sale_total_price, product_price * sale_quantity) AS revenue FROM sale_records
+  {" ".join(f"LEFT JOIN {name} USING ({key})" for name, key in _PARTIAL_KEYS.items())})
+{" UNION ALL ".join(f"SELECT '{name}' AS dimension, count(*) AS sales, sum({factor})::DECIMAL(38,0) AS facts, "
+                    f"sum(revenue)::DECIMAL(38,2) AS sales_revenue, "
+                    f"sum(revenue * ({factor}))::DECIMAL(38,2) AS fact_revenue FROM matched"
+                    for name, factor in _FACTOR.items())}
+"""
+
 ORACLE_SQL = {
+    "star_fanout": STAR_FANOUT_SQL,
     "cast_columns": CAST_COLUMNS_SQL,
     "total_price_fallback": TOTAL_PRICE_FALLBACK_SQL,
     "full_name": FULL_NAME_SQL,

@@ -124,7 +124,7 @@ MARTS = {
 # A star fact holds keys, not attributes. Joining the whole fact to a dimension before
 # grouping would shuffle every sale; instead the fact is first reduced to one row per key
 # (sums and counts, combined map-side), and only that key-level result is joined to the
-# dimension and regrouped by the display attributes. Every aggregate of these five marts
+# dimension and regrouped by the display attributes. Every aggregate of the marts
 # decomposes over keys, and a key maps to exactly one dimension row.
 
 def key_totals(fact: DataFrame, key: str) -> DataFrame:
@@ -138,8 +138,43 @@ def key_totals(fact: DataFrame, key: str) -> DataFrame:
         F.count("product_rating").alias("_rating_n"))
 
 
+def pair_sums(x: str, y: str) -> list[Column]:
+    """Exact sums over the rows where both columns are present, from which correlations of any
+    union of groups follow."""
+    both = F.col(x).isNotNull() & F.col(y).isNotNull()
+    a, b = F.col(x), F.col(y).cast("decimal(10,0)")
+    return [F.sum(F.when(both, value)).alias(name) for name, value in
+            (("_x", a), ("_y", b), ("_xx", a * a), ("_yy", b * b), ("_xy", a * b))] + [
+            F.count_if(both).alias("_pairs")]
+
+
+def quality_totals(fact: DataFrame, key: str) -> DataFrame:
+    """One row per dimension key with what the quality mart needs."""
+    return fact.groupBy(key).agg(
+        F.sum("sale_quantity").alias("_qty"), F.sum("product_rating").alias("_rating"),
+        F.count("product_rating").alias("_rating_n"), *pair_sums("product_rating", "sale_quantity"))
+
+
+def quality_from_totals(totals: DataFrame) -> DataFrame:
+    """The quality mart from key totals. The correlation is NULL for fewer than two pairs or zero
+    variance."""
+    sums = {name: F.sum(name).cast("decimal(32,4)") for name in ("_x", "_y", "_xx", "_yy", "_xy")}
+    pairs = F.sum("_pairs").cast("decimal(20,0)")
+
+    def spread(product: str, one: str, other: str) -> Column:
+        # Exact up to the last step, so equal values give exactly zero.
+        return (pairs * sums[product] - sums[one] * sums[other]).cast("double")
+
+    return totals.groupBy("product_name").agg(
+        _regroup_mean("_rating", "_rating_n").alias("avg_rating"),
+        F.sum("_rating_n").cast("long").alias("review_count"),
+        F.sum("_qty").cast("long").alias("sales_volume"),
+        F.try_divide(spread("_xy", "_x", "_y"), F.sqrt(spread("_xx", "_x", "_x"))
+                     * F.sqrt(spread("_yy", "_y", "_y"))).alias("rating_sales_correlation"))
+
+
 def _regroup_mean(total: str, count: str) -> Column:
-    return F.sum(total).cast("double") / F.sum(count)
+    return F.try_divide(F.sum(total).cast("double"), F.sum(count))
 
 
 def products_from_totals(totals: DataFrame) -> DataFrame:

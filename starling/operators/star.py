@@ -3,8 +3,8 @@
 Dimension keys are a 64-bit hash of the whole attribute tuple, with a NULL flag per column so
 that ('a', NULL) and (NULL, 'a') differ. The fact can then compute every key from its own row:
 building the full-match fact is one narrow projection with no join and no shuffle, and the
-keys are identical on every rerun. Each dimension is checked for hash collisions; a dimension
-with a collision falls back to dense keys and a null-safe join, so results stay exact.
+keys are identical on every rerun. Each dimension is checked for hash collisions. On one, the
+dimension and the fact are hashed with the next salt, so results stay exact.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starling.functions.columns import full_name, revenue
-from starling.functions.keys import surrogate_key_assign
 from starling.schema import (CUSTOMER_ATTRS, PRODUCT_ATTRS, SELLER_ATTRS, STORE_ATTRS,
                              SUPPLIER_ATTRS)
 
@@ -56,25 +55,20 @@ FACT_COLUMNS = ["sale_id", "customer_key", "seller_key", "product_key", "supplie
                 "store_key", "date_key", "sale_quantity", "sale_total_price", "product_rating"]
 
 
-def tuple_key(attrs: Sequence[str]) -> Column:
-    """Null-aware 64-bit hash of a tuple of columns."""
-    parts: list[Column] = []
+def tuple_key(attrs: Sequence[str], salt: int = 0) -> Column:
+    """Null-aware 64-bit hash of a tuple of columns. Each salt gives another hash."""
+    parts: list[Column] = [F.lit(salt)] if salt else []
     for a in attrs:
         parts += [F.isnull(F.col(a)), F.col(a)]
     return F.xxhash64(*parts)
 
 
-def star_dimension(sales: DataFrame, spec: DimensionSpec, dense: bool = False) -> DataFrame:
-    """Every distinct combination of the dimension's attributes (NULLs equal), with its key.
-
-    `dense=True` numbers the rows 1..n in attribute order instead of hashing.
-    """
+def star_dimension(sales: DataFrame, spec: DimensionSpec, salt: int = 0) -> DataFrame:
+    """Every distinct combination of the dimension's attributes (NULLs equal), with its key."""
     dim = sales.select(*spec.attrs).distinct()
     if spec.derived:
         dim = dim.withColumns({n: full_name(a, b) for n, (a, b) in spec.derived.items()})
-    if dense:
-        return surrogate_key_assign(dim, spec.attrs, spec.key)
-    return dim.withColumn(spec.key, tuple_key(spec.attrs))
+    return dim.withColumn(spec.key, tuple_key(spec.attrs, salt))
 
 
 def key_collisions(dim: DataFrame, key: str) -> DataFrame:
@@ -104,27 +98,14 @@ def date_key(col: str, null_key: int | None = None) -> Column:
     return F.coalesce(key, F.lit(null_key).cast(T.LongType())) if null_key is not None else key
 
 
-def _null_safe_key_join(sales: DataFrame, dim: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """Attach `spec.key` to each sale by null-safe equality on all attributes."""
-    renamed = dim.select(*[F.col(a).alias(f"_d_{a}") for a in spec.attrs], spec.key)
-    cond = [sales[a].eqNullSafe(renamed[f"_d_{a}"]) for a in spec.attrs]
-    return sales.join(renamed, cond, "left").drop(*[f"_d_{a}" for a in spec.attrs])
-
-
-def star_fact_sales(sales: DataFrame, dense_dims: dict[str, DataFrame] | None = None
-                    ) -> DataFrame:
+def star_fact_sales(sales: DataFrame, salts: dict[str, int] | None = None) -> DataFrame:
     """One fact row per sale; each key points at the dimension row equal on all attributes.
 
-    Keys of hashed dimensions are computed in place. Dimensions listed in `dense_dims` (those
-    whose hash collided, with their dense keys) are joined null-safely instead.
+    `salts` holds the salt of every dimension whose keys were built with one.
     """
-    dense_dims = dense_dims or {}
     fact = sales.withColumn("sale_total_price", revenue())
-    for spec in STAR_DIMENSIONS:
-        if spec.name in dense_dims:
-            fact = _null_safe_key_join(fact, dense_dims[spec.name], spec)
-        else:
-            fact = fact.withColumn(spec.key, tuple_key(spec.attrs))
+    fact = fact.withColumns({spec.key: tuple_key(spec.attrs, (salts or {}).get(spec.name, 0))
+                             for spec in STAR_DIMENSIONS})
     fact = fact.withColumn("date_key", date_key("sale_date"))
     return fact.select(F.col("id").alias("sale_id"), *FACT_COLUMNS[1:])
 
@@ -166,3 +147,34 @@ def dimension_variant_audit(dims: dict[str, DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def partial_key_variants(sales: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """Partial keys that match several dimension rows, with their number (`variants`)."""
+    return (sales.select(*spec.attrs).distinct().groupBy(*spec.partial_key)
+            .agg(F.count(F.lit(1)).alias("variants")).where("variants > 1").na.drop(subset=list(spec.partial_key)))
+
+
+def star_fanout(sales: DataFrame) -> DataFrame:
+    """Per dimension and for all together: how far the partial-match fact multiplies sales.
+
+    The facts themselves are never built. Each sale looks up how many dimension rows its partial
+    key matches, and the product of these numbers is its number of facts. Only keys with several
+    matches are looked up; they are far fewer than the sales.
+    """
+    wide = "decimal(38,0)"
+    rows = sales.withColumn("_revenue", revenue())
+    factors = {"date": F.lit(1).cast(wide)}
+    for spec in STAR_DIMENSIONS:
+        rows = rows.join(partial_key_variants(sales, spec)
+                         .withColumnRenamed("variants", f"_{spec.name}"), list(spec.partial_key), "left")
+        factors[spec.name] = F.coalesce(f"_{spec.name}", F.lit(1)).cast(wide)
+    factors["all"] = reduce(lambda a, b: (a * b).cast(wide), factors.values())
+    sums = rows.agg(F.count(F.lit(1)).alias("sales"), F.sum("_revenue").alias("sales_revenue"),
+                    *[F.sum(f).alias(f"facts_{n}") for n, f in factors.items()],
+                    *[F.sum(F.col("_revenue") * f).alias(f"revenue_{n}") for n, f in factors.items()])
+    money = "decimal(38,2)"
+    return sums.select(F.inline(F.array(*[F.struct(
+        F.lit(n).alias("dimension"), F.col("sales"), F.coalesce(f"facts_{n}", F.lit(0)).cast(wide).alias("facts"),
+        F.col("sales_revenue").cast(money).alias("sales_revenue"),
+        F.col(f"revenue_{n}").cast(money).alias("fact_revenue")) for n in factors])))

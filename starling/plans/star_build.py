@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,51 +15,25 @@ STAR_TABLES = ["dim_customer", "dim_seller", "dim_product", "dim_supplier", "dim
                "dim_date", "fact_sales"]
 
 
-def checked_dimension(sales: DataFrame, spec: DimensionSpec) -> tuple[DataFrame, bool]:
-    """The dimension with hashed keys, materialised; dense keys if the hash collided.
-
-    Returns the dimension and whether it uses dense keys (then the fact must join it).
-    """
-    dim = star_dimension(sales, spec).checkpoint(eager=True)
-    if key_collisions(dim, spec.key).isEmpty():
-        return dim, False
-    return star_dimension(sales, spec, dense=True), True
-
-
-def build_star(sales: DataFrame) -> dict[str, DataFrame]:
-    """All seven star tables over staging rows (one fact row per sale)."""
-    tables: dict[str, DataFrame] = {}
-    dense: dict[str, DataFrame] = {}
-    for spec in STAR_DIMENSIONS:
-        dim, is_dense = checked_dimension(sales, spec)
-        tables[f"dim_{spec.name}"] = dim
-        if is_dense:
-            dense[spec.name] = dim
-    tables["dim_date"] = star_dim_date(sales)
-    tables["fact_sales"] = star_fact_sales(sales, dense)
-    return {name: tables[name] for name in STAR_TABLES}
+def checked_dimension(sales: DataFrame, spec: DimensionSpec, path: str) -> int:
+    """Write the dimension to `path` and return the salt of its keys: the first without a
+    collision. Each salt is a new hash, so one retry is rare and a second all but impossible."""
+    for salt in count():
+        overwrite_table(star_dimension(sales, spec, salt), path)
+        if key_collisions(sales.sparkSession.read.parquet(path), spec.key).isEmpty():
+            return salt
 
 
 def write_star(spark: SparkSession, sales: DataFrame, target: str) -> dict[str, str]:
     """Create or replace the seven star tables under `target`, dimensions before the fact.
 
-    Each dimension is written once and its keys are checked on the written table; only a
-    dimension whose hash collided is rewritten with dense keys, and only then does the fact
-    join it. Otherwise the fact computes its keys from the same attribute hash as the written
-    dimensions, so the two always agree. Returns the path of every written table.
+    Each dimension is written once and its keys are checked on the written table. The fact computes
+    its keys from the same attributes and salts, so the two always agree. Returns the path of every
+    written table.
     """
-    paths: dict[str, str] = {}
-    dense: dict[str, DataFrame] = {}
-    for spec in STAR_DIMENSIONS:
-        path = os.path.join(target, f"dim_{spec.name}")
-        overwrite_table(star_dimension(sales, spec), path)
-        if not key_collisions(spark.read.parquet(path), spec.key).isEmpty():
-            overwrite_table(star_dimension(sales, spec, dense=True), path)
-            dense[spec.name] = spark.read.parquet(path)
-        paths[f"dim_{spec.name}"] = path
-    for name, frame in [("dim_date", star_dim_date(sales)),
-                        ("fact_sales", star_fact_sales(sales, dense))]:
-        path = os.path.join(target, name)
-        overwrite_table(frame, path)
-        paths[name] = path
+    paths = {name: os.path.join(target, name) for name in STAR_TABLES}
+    salts = {spec.name: checked_dimension(sales, spec, paths[f"dim_{spec.name}"])
+             for spec in STAR_DIMENSIONS}
+    overwrite_table(star_dim_date(sales), paths["dim_date"])
+    overwrite_table(star_fact_sales(sales, salts), paths["fact_sales"])
     return paths

@@ -3,6 +3,7 @@
 strict  — fields by position, database CSV quoting (unquoted empty is NULL, quoted empty is
           ""), and a file is accepted only if every line has the right shape and every value
           converts. Rejected files are reported with their first bad line.
+plain   — every record of a folder's files as text by header name, before any typing.
 lenient — fields by header name, backslash escapes, empty fields and NA-like tokens are NULL;
           long lines are skipped, short lines padded, unparseable dates become NULL, and a file
           is skipped whole when a number does not convert or a value breaks the relational
@@ -14,16 +15,20 @@ name), so accepting or rejecting files is one pass that never moves rows between
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starling.functions.columns import parse_decimal, parse_integer, parse_mdy
+from starling.functions.columns import parse_decimal, parse_integer, parse_iso_or_mdy, parse_mdy
 from starling.schema import (MONEY_FIELDS, MONEY_LIMIT, RECORD_COLUMNS, RECORD_NAMES,
                              RECORD_TYPES, TEXT_LIMITS)
-from starling.sources.csv_records import (BOM, ESCAPED_FIELD, ESCAPED_RECORD, STRICT_FIELD,
-                                          STRICT_RECORD, fields_rejoin, file_records,
-                                          split_fields, unquote_escaped, unquote_strict)
+from starling.sources.csv_records import (BOM, ESCAPED_FIELD, ESCAPED_RECORD, LOOSE_RECORD,
+                                          STRICT_FIELD, STRICT_RECORD, fields_rejoin, file_records,
+                                          header_names, loose_values, split_fields,
+                                          unquote_escaped, unquote_strict)
+from starling.sources.tables import csv_folder_files
 
 
 def _convert(value: Column, dtype: T.DataType) -> Column:
@@ -33,7 +38,7 @@ def _convert(value: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.DecimalType):
         return parse_decimal(value, dtype)
     if isinstance(dtype, T.DateType):
-        return parse_mdy(value)
+        return parse_iso_or_mdy(value)
     return value
 
 
@@ -64,6 +69,18 @@ def load_strict(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, _rejected(recs)
 
 
+def store_exports(spark: SparkSession, files: DataFrame, root: str, mode: str = "append"
+                  ) -> tuple[DataFrame, DataFrame]:
+    """Add the accepted files to the table `staging` under `root` and the rejected ones to
+    `rejected`; return both tables."""
+    tables = []
+    for name, rows in zip(("staging", "rejected"), load_strict(files)):
+        path = os.path.join(root, name)
+        rows.write.mode(mode).parquet(path)
+        tables.append(spark.read.parquet(path))
+    return tables[0], tables[1]
+
+
 def _judge_files(recs: DataFrame) -> DataFrame:
     """Mark every record of a file that has any bad record.
 
@@ -193,3 +210,22 @@ def load_lenient(files: DataFrame, with_position: bool = False
                 if with_position else [])
     rows = kept.select(*LENIENT_COLUMNS, F.col("file_name").alias("source_file"), *position)
     return rows, _rejected(recs)
+
+
+def scan_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record of the folder's .csv files as text, by header name.
+
+    One row per record: file_name, record_no (from 1), field_count and the 50 record columns.
+    Values stay as written. A column is NULL where the record is too short for it or the header
+    lacks its exact name, as after a byte-order mark; of repeated names the last counts.
+    """
+    def places(header: Column) -> dict[str, Column]:
+        names = F.reverse(header_names(header))
+        return {"_at": F.array(*[F.when(F.array_contains(names, n), (
+            F.size(names) + 1 - F.array_position(names, n)).cast("int")) for n in RECORD_NAMES])}
+
+    recs = file_records(csv_folder_files(spark, folder), LOOSE_RECORD, per_file=places)
+    recs = recs.where(F.col("record_no") > 0).withColumn("_v", loose_values(F.col("record")))
+    return recs.select("file_name", F.col("record_no").cast("int"), F.size("_v").alias("field_count"),
+                       *[F.try_element_at("_v", F.col("_at")[i]).alias(n)
+                         for i, n in enumerate(RECORD_NAMES)])

@@ -17,8 +17,9 @@ from starling.operators import snowflake as S
 from starling.operators.merge import first_per_key, insert_if_absent, scd1_upsert
 from starling.operators.star import (PRODUCT, STAR_DIMENSIONS, star_dim_date, star_dimension,
                                      star_fact_sales, star_fact_sales_partial, tuple_key)
-from starling.plans.star_build import build_star
+from starling.plans.star_build import write_star
 from starling.schema import CUSTOMER_ATTRS, STORE_ATTRS
+from starling.session import scratch_path
 
 
 def test_partial_match_multiplies_and_full_match_does_not(spark):
@@ -36,7 +37,8 @@ def test_partial_match_multiplies_and_full_match_does_not(spark):
 def test_fact_keys_point_at_the_equal_dimension_row(spark):
     rows = sales(spark, {}, {"customer_email": "other@example.test"},
                  {"customer_last_name": None}, {"sale_date": None})
-    star = build_star(rows)
+    paths = write_star(spark, rows, scratch_path(spark, "t-star"))
+    star = {table: spark.read.parquet(path) for table, path in paths.items()}
     fact, dim = star["fact_sales"], star["dim_customer"]
     assert fact.join(dim, "customer_key", "left_anti").count() == 0
     assert dim.count() == 3

@@ -174,6 +174,8 @@ def _typed(text, dtype):
     if name == "decimal":
         return Decimal(text)
     if name == "date":
+        if "-" in text:
+            return date(*map(int, text.split("-")))
         m, d, y = text.split("/")
         return date(int(y), int(m), int(d))
     return text

@@ -42,6 +42,8 @@ EVIDENCE = 14
 # As many clean words closest to each insult are negative examples from the start.
 CLOSEST = 4
 MEMO_WORDS = 600_000
+# So many words are scored at once: 20 MB for the longest.
+TOGETHER = 2000
 COPY_KEYS, KEY_HASHES = 2, 6
 SPELLED_OUT = re.compile(r"(?<!\S)(?:\S ){3,}\S(?!\S)")
 
@@ -79,26 +81,40 @@ def score_words(words: list[str], model: np.ndarray) -> np.ndarray:
             if len(part) > 3 or start:
                 groups.setdefault(len(part), []).append((number, part))
     for group in groups.values():
-        for begin in range(0, len(group), 10_000):
-            numbers, parts = zip(*group[begin:begin + 10_000])
+        for begin in range(0, len(group), TOGETHER):
+            numbers, parts = zip(*group[begin:begin + TOGETHER])
             codes, weights = subsequences(list(parts))
             np.maximum.at(out, list(numbers), (model[codes] * weights).sum(axis=1))
     return out
 
 
-def dense(words: list[str]) -> np.ndarray:
-    """Kernel feature vectors of a few words, one per column."""
-    out = np.zeros((LETTERS ** 3, len(words)), np.float32)
-    for number, word in enumerate(words):
-        codes, weights = subsequences([(START + word)[:LONGEST]])
-        np.add.at(out[:, number], codes[0], weights[0])
-    return out
+class Landmarks:
+    """Kernel feature vectors of a few words, one per column, with rows for the subsequences that
+    occur in them."""
+
+    def __init__(self, words: list[str]):
+        found = [subsequences([(START + word)[:LONGEST]]) for word in words]
+        self.codes = np.unique(np.concatenate([codes[0] for codes, _ in found]))
+        # Subsequences that occur in no landmark share an empty last row.
+        self.rows = np.full(LETTERS ** 3, len(self.codes))
+        self.rows[self.codes] = np.arange(len(self.codes))
+        self.features = np.zeros((len(self.codes) + 1, len(words)), np.float32)
+        for number, (codes, weights) in enumerate(found):
+            np.add.at(self.features[:, number], self.rows[codes[0]], weights[0])
+
+    def products(self) -> np.ndarray:
+        return self.features.T @ self.features
 
+    def kernel(self, words: list[str]) -> np.ndarray:
+        """Similarity of each word to each landmark."""
+        found = (subsequences([(START + word)[:LONGEST]]) for word in words)
+        return np.array([weights[0] @ self.features[self.rows[codes[0]]] for codes, weights in found])
 
-def kernel(words: list[str], landmarks: np.ndarray) -> np.ndarray:
-    """Similarity of each word to each landmark."""
-    found = [subsequences([(START + word)[:LONGEST]]) for word in words]
-    return np.array([weights[0] @ landmarks[codes[0]] for codes, weights in found])
+    def combined(self, weights: np.ndarray) -> np.ndarray:
+        """The weighted sum of the landmarks, with an entry for every possible subsequence."""
+        out = np.zeros(LETTERS ** 3)
+        out[self.codes] = (self.features @ weights.astype(np.float32))[:-1]
+        return out
 
 
 def closest(toxic: list[str], clean: list[str]) -> list[str]:
@@ -109,7 +125,7 @@ def closest(toxic: list[str], clean: list[str]) -> list[str]:
     found = []
     for word in toxic:
         near = alike.get(word[:3], [])
-        order = np.argsort(-score_words(near, dense([word])[:, 0]), kind="stable")
+        order = np.argsort(-score_words(near, Landmarks([word]).combined(np.ones(1))), kind="stable")
         found += [near[i] for i in order[:CLOSEST]]
     return found
 
@@ -124,11 +140,11 @@ def fit_machine(toxic: list[str], clean: list[str], rounds: int = 8) -> np.ndarr
     hard = list(dict.fromkeys(clean[:LANDMARKS] + closest(toxic, clean)))
     model = np.zeros(LETTERS ** 3)
     for _ in range(rounds):
-        landmarks = dense(toxic + hard[-8 * LANDMARKS:])
-        values, vectors = np.linalg.eigh(landmarks.T @ landmarks)
+        landmarks = Landmarks(toxic + hard[-8 * LANDMARKS:])
+        values, vectors = np.linalg.eigh(landmarks.products())
         used = values > 1e-4
         root = vectors[:, used] / np.sqrt(values[used])
-        rows = kernel(toxic + hard, landmarks) @ root
+        rows = landmarks.kernel(toxic + hard) @ root
         sign = np.repeat([1.0, -1.0], [len(toxic), len(hard)])
         share = np.where(sign > 0, 0.5 / len(toxic), 0.5 / len(hard))
         rows = np.column_stack([rows, np.ones(len(rows))])
@@ -138,7 +154,7 @@ def fit_machine(toxic: list[str], clean: list[str], rounds: int = 8) -> np.ndarr
             held = rows[inside] * share[inside, None]
             weight = np.linalg.solve(held.T @ rows[inside] + 1e-4 * np.eye(len(weight)),
                                      held.T @ sign[inside])
-        model = landmarks @ (root @ weight[:-1]).astype(np.float32)
+        model = landmarks.combined(root @ weight[:-1])
         worst = np.argsort(-score_words(clean, model))[:LANDMARKS]
         hard = list(dict.fromkeys(hard + [clean[i] for i in worst]))
     # Insults lie at 1 with the constant added; without it, at 1 less the constant.
@@ -195,9 +211,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame,
     own = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
     texts = texts.withColumn("own", own)
     # One text of each group of near copies is enough.
-    single = texts.select("toxic", "own", *copy_keys("own"))
+    single = texts.select("doc_id", "toxic", "own", *copy_keys("own"))
     for number in range(COPY_KEYS):
-        single = single.dropDuplicates([f"copy_key_{number}"])
+        # The smallest doc_id stays, so that every run fits the same model.
+        first = F.min_by(F.struct(*single.columns), F.struct("doc_id", "toxic", F.xxhash64("own")))
+        single = single.groupBy(f"copy_key_{number}").agg(first.alias("first")).select("first.*")
     words = (single.select("toxic", F.explode("own").alias("word")).where("length(word) > 2")
              .groupBy("word").agg(F.sum("toxic").alias("bad"), F.count("*").alias("all")))
     share = single.agg(F.avg("toxic")).first()[0] or 0.5

@@ -16,6 +16,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from starling.llm import (compression_quality, license_scan, near_duplicates, packing,
                           piece_matching, quality_rules, revisits, token_counts, tokens, top_k_search,
                           toxicity)
@@ -102,6 +103,29 @@ def test_near_duplicate_classes_equal_brute_force(spark):
     assert near_duplicates.duplicate_classes(frame.limit(0)).count() == 0
 
 
+def test_large_group_of_near_copies_is_found(spark):
+    """Copies with random changes, most pairs of which lie between 0.65 and 0.85. With far fewer
+    leaders than members, nine in ten of the documents with a link are in their class, and no
+    document is in a class without one. All leading gives the exact classes."""
+    rng = random.Random(8)
+    origin = prose(rng, 400)
+    texts = [origin] + [[f"x{rng.randrange(10**9)}" if rng.random() < share else w for w in origin]
+                        for share in (rng.uniform(0.01, 0.05) for _ in range(300))]
+    sets = [Counter(tuple(t[i:i + 5]) for i in range(396)) for t in texts]
+    links = [(a, b) for a in range(len(texts)) for b in range(a)
+             if (both := sum((sets[a] & sets[b]).values())) >= 0.8 * (792 - both)]
+    linked = {i for pair in links for i in pair}
+    root = list(range(len(texts)))
+    for a, b in links:
+        one, other = sorted((root[a], root[b]))
+        root = [one if r == other else r for r in root]
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    for leaders, least in ((8, 0.9), (None, 0.98)):
+        found = {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(frame, leaders).collect()}
+        assert len(linked) > 50 and sum(found[i] == root[i] for i in linked) >= least * len(linked)
+        assert all(found[i] == i for i in root if i not in linked)
+
+
 def test_license_phrases_equal_brute_force(spark, odd_docs):
     rng = random.Random(3)
     words = "MIT license, apache general public License é under the released".split()
@@ -214,3 +238,22 @@ def test_revisits_resolve_to_the_latest_earlier_response(spark):
         2: (1, "resolved"), 4: (3, "validator differs"), 6: (3, "resolved"),
         7: (None, "no response"), 8: (None, "no response"), 9: (None, "no response")}
     assert found[2].headers == {"etag": "v1", "age": "2", "server": "s"}
+
+
+def test_pipeline_stages_keep_clean_documents_and_their_columns(spark, tmp_path):
+    """Every stage on odd rows, with columns named like those that the operators add."""
+    rng = random.Random(9)
+    clean = [" ".join(prose(rng, 60)) for _ in range(40)]
+    rows = [(i, t, i + 7, f"s{i}") for i, t in enumerate(clean + [clean[3], clean[3] + " more", None, ""])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_words int, score string")
+    marks = [(i, 1, 0) for i in range(40)]
+    spark.createDataFrame(marks, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    kept = docs
+    for (_, stage), left in zip(corpus_pipeline.STAGES[:3], (44, 42, 40)):
+        kept = stage(spark, kept, str(tmp_path))
+        assert kept.columns == docs.columns and kept.count() == left
+        assert kept.where("n_words != doc_id + 7 or score != concat('s', doc_id)").isEmpty()
+        assert stage(spark, docs.limit(0), str(tmp_path)).isEmpty()
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert {r.doc_id for r in packed.collect()} == set(range(40))

@@ -79,6 +79,34 @@ def test_chunked_token_counts_equal_those_of_the_whole_text(size):
         assert token_counts.count_tokens(text, path, size) == len(whole.ids)
 
 
+@pytest.mark.parametrize("text", ["unbroken" * 9000, "a" * 50_000, "é漢" * 20_000, "it's <|endoftext|>" * 4000,
+                                  "words and more words " * 3000 + " " * 3000 + "end"])
+def test_huge_texts_are_encoded_in_bounded_chunks(monkeypatch, text):
+    path, lengths = tokens.tokenizer_path("word_bpe_49k.json"), []
+    encode = token_counts.encode_stretch
+
+    def noted(text, begin, end, path):
+        lengths.append(min(end, len(text)) - begin)
+        return encode(text, begin, end, path)
+
+    monkeypatch.setattr(token_counts, "encode_stretch", noted)
+    found = token_counts.count_tokens(text, path, 8192)
+    assert found == len(tokens.load_tokenizer(path).encode(text, add_special_tokens=False).ids)
+    # The run of blanks has no tokens, so overlaps widen there and some text is encoded again.
+    assert max(lengths) <= 8192 and sum(lengths) < (1.5 if "  " in text else 1.2) * len(text)
+
+
+def test_token_count_columns(odd_docs):
+    path = tokens.tokenizer_path("word_bpe_49k.json")
+    encode = tokens.load_tokenizer(path).encode
+    rows = token_counts.with_token_counts(odd_docs, path, limit=3).collect()
+    assert len(rows) == len(ODD_TEXTS)
+    for row in rows:
+        count = len(encode(row.text or "", add_special_tokens=False).ids)
+        assert (row.n_bytes, row.n_tokens, row.over_limit) == (len((row.text or "").encode()), count, count > 3)
+    assert token_counts.with_token_counts(odd_docs.limit(0), path).isEmpty()
+
+
 def test_near_duplicate_classes_equal_brute_force(spark):
     rng = random.Random(2)
     texts = [prose(rng, n) for n in (3, 40, 120, 300)] + [[]]

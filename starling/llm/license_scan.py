@@ -3,7 +3,8 @@
 The automaton holds every run of words that occurs in any template. Streaming a text through it
 gives, at each word, the longest run ending there that some template contains (the matching
 statistics). Long runs that follow each other in a template's order are chained; the share of the
-template that a chain covers is its score.
+template that a chain covers is its score. A chain may skip some words, but none that tells licences
+apart: "Attribution-ShareAlike" is not "Attribution" with a word in between.
 
 Only words of the templates can continue a run. They are found for a whole batch of texts at once
 by hash, and only stretches in which every pair of neighbours occurs in a template are streamed.
@@ -24,6 +25,11 @@ from starling.llm.words import ALPHANUMERIC, FOLD, Words, find_words, text_bytes
 # Phrases whose every occurrence is counted, with their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
+CREATIVE_COMMONS = {
+    "by": "Attribution", "by-sa": "Attribution-ShareAlike", "by-nc": "Attribution-NonCommercial",
+    "by-nd": "Attribution-NoDerivatives", "by-nc-sa": "Attribution-NonCommercial-ShareAlike",
+    "by-nc-nd": "Attribution-NonCommercial-NoDerivatives"}
+
 # The wording of common licence notices.
 TEMPLATES = [
     ("mit", "released under the MIT License"),
@@ -37,14 +43,29 @@ TEMPLATES = [
     ("gpl", "licensed under the GNU General Public License, version 3"),
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the "
             "terms of the GNU General Public License as published by the Free Software Foundation"),
+    ("lgpl", "under the terms of the GNU Lesser General Public License as published by the Free "
+             "Software Foundation"),
+    ("lgpl", "licensed under the GNU Lesser General Public License, version 3"),
+    ("agpl", "under the terms of the GNU Affero General Public License as published by the Free "
+             "Software Foundation"),
+    ("agpl", "licensed under the GNU Affero General Public License, version 3"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are "
             "permitted provided that the following conditions are met"),
-    ("cc-by", "licensed under CC BY 4.0"),
-    ("cc-by-sa", "licensed under CC BY-SA 4.0"),
-    ("cc-by-nc", "licensed under CC BY-NC 4.0"),
-    ("cc-by", "licensed under a Creative Commons Attribution 4.0 International License"),
+    ("bsd-3-clause", "Neither the name of the copyright holder nor the names of its contributors may "
+                     "be used to endorse or promote products derived from this software without "
+                     "specific prior written permission"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+            "without fee is hereby granted, provided that the above copyright notice and this "
+            "permission notice appear in all copies"),
     ("mpl", "subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("epl", "made available under the terms of the Eclipse Public License v. 2.0"),
+    *((f"cc-{code}", f"licensed under CC {code.upper()} 4.0") for code in CREATIVE_COMMONS),
+    *((f"cc-{code}", f"licensed under a Creative Commons {name} 4.0 International License")
+      for code, name in CREATIVE_COMMONS.items()),
 ]
+# Words that tell one licence from another.
+TELLING = ("mit apache gnu lesser library affero bsd isc mozilla eclipse attribution sharealike noncommercial "
+           "noderivatives noderivs share alike commercial derivatives by sa nc nd")
 LEAST_RUN = 3
 LONGEST_GAP = 8
 LEAST_COVER = 0.75
@@ -128,6 +149,10 @@ class LicenseScanner:
         parts = [part.tolist() for part in np.split(ids, words.first[1:-1])]
         self.lengths = [len(part) for part in parts]
         self.automaton = SuffixAutomaton(parts)
+        # By word hash, as a telling word may be in no template.
+        self.telling = np.unique(self._words(pa.array([TELLING], pa.large_string())).hashes)
+        # How many telling words come before each position of each template.
+        self.told = [self._told(self.known[part]).tolist() for part in parts]
         self.pairs = np.zeros((len(self.known) + 1,) * 2, bool)
         for part in parts:
             self.pairs[part[:-1], part[1:]] = True
@@ -145,6 +170,11 @@ class LicenseScanner:
         data, bounds = text_bytes(texts)
         return find_words(FOLD[data], bounds, ALPHANUMERIC)
 
+    def _told(self, hashes: np.ndarray) -> np.ndarray:
+        """How many telling words come before each word, and in the end the number of all."""
+        at = np.minimum(np.searchsorted(self.telling, hashes), len(self.telling) - 1)
+        return np.append(0, np.cumsum(self.telling[at] == hashes))
+
     def __call__(self, texts: pa.Array) -> list:
         words = self._words(texts)
         ids = np.minimum(np.searchsorted(self.known, words.hashes), len(self.known) - 1)
@@ -157,7 +187,7 @@ class LicenseScanner:
             text = int(words.text[begin])
             self._scan(ids[begin:end + 1].tolist(), begin - int(words.first[text]),
                        places.setdefault(text, []), runs.setdefault(text, []))
-        return self._columns(np.diff(words.first), places, runs)
+        return self._columns(words.first, places, runs, self._told(words.hashes))
 
     def _scan(self, tokens: list[int], offset: int, places: list, runs: list) -> None:
         """Note the phrases in a stretch as (start, phrase), and its longest runs as (start,
@@ -171,34 +201,43 @@ class LicenseScanner:
             if length >= LEAST_RUN and seen[at + 1][1] <= length:
                 runs.append((offset + at + 1 - length, length, state))
 
-    def _cover(self, runs: list[tuple[int, int, int]]) -> dict[int, float]:
-        """The largest share of each template that a chain of runs covers in its order."""
-        best: dict[int, float] = {}
+    def _cover(self, runs: list[tuple[int, int, int]], told: np.ndarray) -> tuple[set[str], float]:
+        """Labels of the templates that a chain of runs covers in their order, and the largest share
+        of a template covered. `told` counts the text's telling words before each of its words."""
+        labels, most = set(), 0.0
         chains: dict[int, tuple[int, int, int]] = {}
         for start, length, state in runs:
             for template, end in self.automaton.ends[state].items():
                 text_end, template_end, covered = chains.get(template, (start, 0, 0))
-                if start - text_end > LONGEST_GAP or end - length < template_end:
+                own = self.told[template]
+                if (start - text_end > LONGEST_GAP or end - length < template_end
+                        or told[start] > told[text_end] or own[end - length] > own[template_end]):
                     covered = 0
+                # Before its first run a chain may have skipped telling words; then it stays unnamed.
+                named = covered > 0 or own[end - length] == 0
+                if not named:
+                    chains.pop(template, None)
+                    most = max(most, length / self.lengths[template])
+                    continue
                 chains[template] = (start + length, end, covered + length)
-                best[template] = max(best.get(template, 0.0),
-                                     chains[template][2] / self.lengths[template])
-        return best
+                share = min(1.0, (covered + length) / self.lengths[template])
+                most = max(most, share)
+                if share >= LEAST_COVER and own[end] == own[-1]:
+                    labels.add(self.labels[template])
+        return labels, most
 
-    def _columns(self, n_words: np.ndarray, places: dict, runs: dict) -> list:
+    def _columns(self, first: np.ndarray, places: dict, runs: dict, told: np.ndarray) -> list:
         rows = []
-        for text in range(len(n_words)):
+        for text in range(len(first) - 1):
             found = places.get(text, [])
             starts = [start for start, _ in found]
             base = {self.labels[phrase] for _, phrase in found}
-            cover = self._cover(runs.get(text, []))
-            more = {self.labels[t] for t, share in cover.items() if share >= LEAST_COVER}
+            more, share = self._cover(runs.get(text, []), told[first[text]:])
             rows.append((len(starts), min(starts, default=None), max(starts, default=None),
-                         ",".join(sorted(base)), ",".join(sorted(base | more)),
-                         1.0 if base else min(1.0, max(cover.values(), default=0.0))))
+                         ",".join(sorted(base)), ",".join(sorted(base | more)), 1.0 if base else share))
         kinds = [pa.int64()] * 3 + [pa.string()] * 2 + [pa.float64()]
         columns = zip(*rows) if rows else [()] * 6
-        return [n_words, *(pa.array(list(c), kind) for c, kind in zip(columns, kinds))]
+        return [np.diff(first), *(pa.array(list(c), kind) for c, kind in zip(columns, kinds))]
 
 
 def with_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -207,7 +246,8 @@ def with_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     n_words; n_base, first_word and last_word: how often the phrases occur, and the first and last
     word at which one starts (null without any); base_labels and labels: the labels of the
     phrases, and those with the labels of covered templates; score: the share covered of the best
-    template, 1 where a phrase occurs. Null and empty texts have no words and no labels. Other
-    columns stay; a column named like a new one is replaced.
+    template, 1 where a phrase occurs. Null and empty texts have no words and no labels. All rows and other
+    columns stay, repeated rows included; a column named like a new one is replaced. An empty table
+    gives no rows.
     """
     return with_text_columns(docs, LicenseScanner, FIELDS, text)

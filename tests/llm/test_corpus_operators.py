@@ -13,6 +13,7 @@ from collections import Counter, defaultdict
 from datetime import datetime
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -170,6 +171,43 @@ def test_license_phrases_equal_brute_force(spark, odd_docs):
     assert license_scan.with_licenses(odd_docs).count() == len(ODD_TEXTS)
 
 
+def labels_of(*texts: str) -> list[str]:
+    return license_scan.LicenseScanner()(pa.array(texts, pa.large_string()))[5].to_pylist()
+
+
+def test_licenses_of_one_family_are_told_apart():
+    codes = list(license_scan.CREATIVE_COMMONS)
+    names = list(license_scan.CREATIVE_COMMONS.values())
+    for form in ("This work is licensed under a Creative Commons {} 4.0 International License.",
+                 "It is licensed under a Creative Commons {}, 4.0 International License, by us"):
+        assert labels_of(*(form.format(name) for name in names)) == [f"cc-{code}" for code in codes]
+    assert labels_of(*(f"text licensed under CC {c.upper()} 4.0 here" for c in codes)) == [f"cc-{c}" for c in codes]
+    assert labels_of(
+        "subject to the terms of the Eclipse Public License, v. 2.0",
+        "made available under the terms of the Eclipse Public License v2.0 or v. 2.0",
+        "subject to the terms of the Mozilla Public License, v. 2.0",
+        "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+        "under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+        "attribution is due to all who share alike", "") == ["epl", "epl", "mpl", "gpl,lgpl", "agpl,gpl", "", ""]
+
+
+def test_covered_templates_equal_brute_force():
+    """A notice with words left out is labelled if the rest, in runs of three words or more, covers
+    enough of it and holds its telling words."""
+    rng = random.Random(12)
+    telling = set(license_scan.TELLING.split())
+    label, notice = next(t for t in license_scan.TEMPLATES if t[0] == "isc")
+    words = re.findall(r"[a-z0-9]+", notice.lower())
+    texts, expected = [], []
+    for _ in range(200):
+        start, length = rng.randrange(len(words)), rng.randrange(1, 20)
+        text = words[:start] + ["zebra"] * rng.randrange(1, 5) + words[start + length:]
+        runs = [n for n in (start, max(0, len(words) - start - length)) if n >= license_scan.LEAST_RUN]
+        texts.append(" ".join(text))
+        expected.append(label if sum(runs) / len(words) >= license_scan.LEAST_COVER else "")
+    assert not telling & set(words) and labels_of(*texts) == expected and len(set(expected)) == 2
+
+
 def test_piece_ids_equal_the_library_and_decode(odd_docs):
     path = tokens.tokenizer_path("piece_bpe_32k.model")
     library = piece_matching.load_model(path).library

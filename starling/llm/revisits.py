@@ -39,7 +39,7 @@ def _agree(name: str) -> Column:
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """One row per revisit record, with the response it stands for.
 
-    `records` has record_id (distinct), url, captured_at, record_type ("response" or "revisit"),
+    `records` has record_id, url, captured_at, record_type ("response" or "revisit"),
     status and headers (a map with names in lower case). Only responses with status 200 are full
     ones. Returns record_id, url (canonical), captured_at, base_id, outcome and headers:
 
@@ -49,7 +49,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
     headers are the revisit's own in the last two cases. A response at the same time counts as
     earlier; among equal times the highest record_id is the latest. Revisits with a null URL or
-    time have no response. Records with a null record_id or another type are left out.
+    time have no response. Records with a null record_id or another type are left out. Rows that repeat a record count once; an empty table gives no rows.
     """
     rows = (records.where("record_id is not null")
             .select("record_id", canonical_url(F.col("url")).alias("url"), "captured_at",
@@ -73,16 +73,18 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     found = (times.withColumn("own", F.last(full, True).over(in_slice)).where("is_revisit")
              .join(inherited, ["url", "slice"], "left")
              .select("record_id", F.when(F.col("captured_at").isNotNull(),
-                                         F.coalesce("own", "inherited")).alias("base_id")))
+                                         F.coalesce("own", "inherited")).alias("base_id"))
+             .dropDuplicates(["record_id"]))
     bases = rows.where("is_full").select(F.col("record_id").alias("base_id"),
-                                         F.col("headers").alias("base_headers"))
+                                         F.col("headers").alias("base_headers")
+                                         ).dropDuplicates(["base_id"])
     outcome = (F.when(F.col("base_id").isNull(), "no response")
                .when(_agree("etag") & _agree("last-modified"), "resolved")
                .otherwise("validator differs"))
     permitted = F.map_filter("headers", lambda name, _: ~name.isin(BODY_HEADERS))
     merged = F.map_concat(F.map_filter("base_headers", lambda name, _: ~F.map_contains_key(
         F.col("permitted"), name)), F.col("permitted"))
-    return (rows.where("is_revisit").join(found, "record_id", "left")
+    return (rows.where("is_revisit").dropDuplicates(["record_id"]).join(found, "record_id", "left")
             .join(bases, "base_id", "left")
             .withColumns({"outcome": outcome, "permitted": permitted})
             .select("record_id", "url", "captured_at", "base_id", "outcome",

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SHARD_VECTORS = 4096
-BLOCK_QUERIES = 512
+# Each vector is sent once to every block of queries, so blocks are as large as a task can hold well.
+BLOCK_QUERIES = 16_384
 TERMS_AT_ONCE = 8
 SCALE = 1024
 

@@ -300,6 +300,7 @@ def test_revisits_resolve_to_the_latest_earlier_response(spark):
     frame = spark.createDataFrame(rows, "record_id long, url string, captured_at timestamp, "
                                   "record_type string, status int, headers map<string,string>")
     found = {r.record_id: r for r in revisits.resolve_revisits(frame).collect()}
+    assert revisits.resolve_revisits(frame.union(frame)).count() == len(found)
     assert {k: (r.base_id, r.outcome) for k, r in found.items()} == {
         2: (1, "resolved"), 4: (3, "validator differs"), 6: (3, "resolved"),
         7: (None, "no response"), 8: (None, "no response"), 9: (None, "no response")}

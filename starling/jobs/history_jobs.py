@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starling.operators import customers as C
 from starling.operators import history as H
 from starling.sources.tables import sale_records
 
@@ -26,3 +27,13 @@ def revenue_restatement(spark: SparkSession, folder: str) -> DataFrame:
 def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     """Returning customers and their spending by month of first purchase."""
     return H.customer_cohorts(sale_records(spark, folder))
+
+
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """All customers scored by how recently, how often and for how much they bought."""
+    return C.customer_segments(sale_records(spark, folder))
+
+
+def product_also_bought(spark: SparkSession, folder: str) -> DataFrame:
+    """The five products most often bought by the same customers, for each product."""
+    return C.product_also_bought(sale_records(spark, folder))

@@ -53,9 +53,37 @@ FROM sales JOIN cohorts USING (customer) JOIN sizes USING (cohort_month)
 GROUP BY cohort_month, months_later
 """
 
+CUSTOMER_SEGMENTS_SQL = f"""
+WITH customers AS (
+    SELECT sale_customer_id AS customer_id, max(sale_date) AS last_sale, count(*) AS sales,
+           coalesce(sum({REVENUE}), 0) AS revenue
+    FROM sale_records WHERE sale_customer_id IS NOT NULL GROUP BY sale_customer_id)
+SELECT *, 1 + 5 * (rank() OVER (ORDER BY last_sale NULLS FIRST) - 1) // count(*) OVER (),
+       1 + 5 * (rank() OVER (ORDER BY sales) - 1) // count(*) OVER (),
+       1 + 5 * (rank() OVER (ORDER BY revenue) - 1) // count(*) OVER ()
+FROM customers
+"""
+
+PRODUCT_ALSO_BOUGHT_SQL = """
+WITH purchases AS (
+    SELECT DISTINCT sale_product_id AS product, sale_customer_id AS buyer FROM sale_records
+    WHERE sale_product_id IS NOT NULL AND sale_customer_id IS NOT NULL),
+sizes AS (SELECT product, count(*) AS size FROM purchases GROUP BY product),
+pairs AS (
+    SELECT p.product, o.product AS other, count(*) AS common
+    FROM purchases p JOIN purchases o ON p.buyer = o.buyer AND p.product != o.product GROUP BY ALL),
+scored AS (
+    SELECT pairs.*, common / (s.size + t.size - common) AS similarity
+    FROM pairs JOIN sizes s USING (product) JOIN sizes t ON t.product = other)
+SELECT product, row_number() OVER best AS rank, other, common, similarity FROM scored
+WINDOW best AS (PARTITION BY product ORDER BY similarity DESC, other) QUALIFY rank <= 5
+"""
+
 ORACLE_SQL = {
     "staging_deduplicate": STAGING_DEDUPLICATE_SQL,
     "customer_history": CUSTOMER_HISTORY_SQL,
     "revenue_restatement": REVENUE_RESTATEMENT_SQL,
     "customer_cohorts": CUSTOMER_COHORTS_SQL,
+    "customer_segments": CUSTOMER_SEGMENTS_SQL,
+    "product_also_bought": PRODUCT_ALSO_BOUGHT_SQL,
 }

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starling.functions.columns import revenue, staging_arrival_order
@@ -23,18 +23,26 @@ def customer_history(sales: DataFrame) -> DataFrame:
     """Every version of each customer's attributes, in arrival order, with its time of validity.
 
     Neighbouring sales with equal attributes are one version; attributes that return after a
-    change open a new one. All steps share one partitioning by customer.
+    change open a new one. The sales of each load are first reduced to runs of equal attributes, so
+    that a customer with very many sales is not sorted in one task.
     """
-    arrival = (Window.partitionBy("customer_id")
-               .orderBy(*staging_arrival_order(), F.col("source_file")))
     attributes = F.struct(*CUSTOMER_ATTRS)
+
+    def runs(order: WindowSpec) -> Column:
+        changed = ~attributes.eqNullSafe(F.lag(attributes).over(order))
+        return F.sum(changed.cast("int")).over(order.rowsBetween(Window.unboundedPreceding, 0))
+
+    within_load = (Window.partitionBy("customer_id", "loaded_at")
+                   .orderBy(*staging_arrival_order()[1:], F.col("source_file")))
+    across_loads = Window.partitionBy("customer_id").orderBy("loaded_at", "_run")
     rows = (sales.where(F.col("sale_customer_id").isNotNull())
             .withColumnRenamed("sale_customer_id", "customer_id")
-            .withColumn("_new", ~attributes.eqNullSafe(F.lag(attributes).over(arrival)))
-            .withColumn("version", F.count_if("_new").over(
-                arrival.rowsBetween(Window.unboundedPreceding, 0)).cast("int")))
+            .withColumn("_run", runs(within_load))
+            .groupBy("customer_id", "loaded_at", "_run", *CUSTOMER_ATTRS)
+            .agg(F.count(F.lit(1)).alias("_sales"))
+            .withColumn("version", runs(across_loads).cast("int")))
     versions = rows.groupBy("customer_id", "version", *CUSTOMER_ATTRS).agg(
-        F.min("loaded_at").alias("valid_from"), F.count(F.lit(1)).alias("sales"))
+        F.min("loaded_at").alias("valid_from"), F.sum("_sales").alias("sales"))
     following = Window.partitionBy("customer_id").orderBy("version")
     valid_to = F.lead("valid_from").over(following)
     return versions.select("customer_id", "version", *CUSTOMER_ATTRS, "valid_from",

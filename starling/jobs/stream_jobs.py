@@ -20,6 +20,7 @@ from starling.streaming import messages as MSG
 from starling.streaming.star_stream import (STREAM_DIMENSIONS, StopRequested, StreamOptions,
                                             Warehouse, run_stream_star, start_stream_star,
                                             table_counts)
+from starling.streaming.replay import RepairedWarehouse, replay_quarantine, table_changes
 from starling.streaming.revenue import run_revenue_by_month
 from starling.streaming.topic import csv_messages, publish, read_topic
 
@@ -56,7 +57,7 @@ def stream_source(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder, StreamOptions(tables=[])).rows("quarantine")
+    return _run(spark, folder, StreamOptions(tables=[])).rows("quarantine").drop("topic_partition")
 
 
 def stream_decode(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,6 +189,15 @@ def stream_star_live(spark: SparkSession, folder: str, interval: str = "1 second
                                        "quarantined long, customers long, products long")
 
 
+def quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the streaming star over the topic, then bring quarantined sales back that merely lack an
+    optional number; what this changed in each table."""
+    star = RepairedWarehouse(spark, _run(spark, folder).root)
+    before = star.tables()
+    replay_quarantine(star)
+    return table_changes(before, star.tables())
+
+
 def stream_revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue and sales per sale month, kept by a stateful streaming aggregation."""
     root = scratch_path(spark, "revenue")

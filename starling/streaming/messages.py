@@ -23,6 +23,8 @@ NUMBER_FIELDS = [(n, t) for n, t in MESSAGE_FIELDS
                  if isinstance(t, (T.IntegerType, T.LongType, T.DecimalType))
                  and n != "product_quantity"]  # stock on hand: without a number it is NULL
 OPTIONAL_DATES = ["product_release_date", "product_expiry_date"]
+# A sale without one of these cannot be placed, so their numbers may never be blank.
+ID_FIELDS = ["sale_customer_id", "sale_seller_id", "sale_product_id"]
 
 # Reasons a message cannot be applied, in order of precedence.
 REASONS = ["null", "not_json", "missing_field", "bad_number", "bad_date"]
@@ -53,14 +55,18 @@ def _to_number(text: Column, dtype: T.DataType) -> Column:
     return parse_integer(text, dtype)
 
 
-def reason(payload: str = "payload") -> Column:
-    """The first reason (by precedence) the parsed message is bad, or NULL when it is good."""
+def reason(payload: str = "payload", blank_numbers: bool = False) -> Column:
+    """The first reason (by precedence) the parsed message is bad, or NULL when it is good. With
+    `blank_numbers`, a blank number is a missing value and no fault, except in the three ids."""
     missing = F.lit(False)
     for name, _ in MESSAGE_FIELDS:
         missing = missing | field(name).isNull()
     bad_number = F.lit(False)
     for name, dtype in NUMBER_FIELDS:
-        bad_number = bad_number | _to_number(field(name), dtype).isNull()
+        bad = _to_number(field(name), dtype).isNull()
+        if blank_numbers and name not in ID_FIELDS:
+            bad = bad & ~field(name).rlike(r"^\s*$")
+        bad_number = bad_number | bad
     bad_date = parse_iso_or_mdy(field("sale_date")).isNull()
     for name in OPTIONAL_DATES:
         bad_date = bad_date | ((field(name) != "") & parse_iso_or_mdy(field(name)).isNull())
@@ -71,15 +77,15 @@ def reason(payload: str = "payload") -> Column:
             .when(bad_date, "bad_date"))
 
 
-def classify(messages: DataFrame, payload: str = "payload") -> DataFrame:
+def classify(messages: DataFrame, payload: str = "payload", blank_numbers: bool = False) -> DataFrame:
     """Messages with their parsed fields and `reason` (NULL for good messages)."""
-    return parse_payload(messages, payload).withColumn("reason", reason(payload))
+    return parse_payload(messages, payload).withColumn("reason", reason(payload, blank_numbers))
 
 
-def quarantine(classified: DataFrame) -> DataFrame:
-    """Bad messages with their reason."""
+def quarantine(classified: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Bad messages with their reason and the columns `keep`."""
     return (classified.where(F.col("reason").isNotNull())
-            .select("msg_offset", "published_at", "payload", "reason"))
+            .select("msg_offset", "published_at", "payload", "reason", *keep))
 
 
 def typed_fields() -> list[Column]:

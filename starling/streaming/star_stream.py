@@ -147,10 +147,14 @@ class Warehouse:
             data = stored if data is None else stored.unionByName(data)
         return None if data is None else latest_rows(data, DIMENSION_KEYS[table])
 
+    def latest(self, table: str) -> DataFrame | None:
+        """A dimension as of the last complete batch, with `_seq`; None before the first one."""
+        upto, base = self.last_commit()
+        return self._latest(table, base, upto)
+
     def current(self, table: str) -> DataFrame | None:
         """A dimension as of the last complete batch; None before the first one."""
-        upto, base = self.last_commit()
-        found = self._latest(table, base, upto)
+        found = self.latest(table)
         return None if found is None else found.drop("_seq")
 
     def compact(self, upto: int, base: int, tables: list[str]) -> int:
@@ -190,12 +194,16 @@ def dimension_rows(good: DataFrame, dim: StreamDimension) -> DataFrame:
     return latest.select(dim.key, name_or_id_key(dim.key).alias(dim.sk), *dim.attrs, "_seq")
 
 
+def message_key() -> Column:
+    """A fact's key, from its message's partition and offset."""
+    # Offsets count within a partition and stay far below 2 ** 48.
+    return F.shiftleft(F.coalesce("topic_partition", F.lit(0)).cast("long"), 48) + F.col("msg_offset")
+
+
 def fact_rows(good: DataFrame) -> DataFrame:
     """One fact for each good message: its own key, six dimension keys, quantity, total and the
     message's own unit price."""
-    # Offsets count within a partition and stay far below 2 ** 48.
-    sale_sk = F.shiftleft(F.coalesce("topic_partition", F.lit(0)).cast("long"), 48) + F.col("msg_offset")
-    return good.select(sale_sk.alias("sale_sk"), "msg_offset", "published_at",
+    return good.select(message_key().alias("sale_sk"), "msg_offset", "published_at",
                        date_key("sale_date").alias("date_sk"),
                        *[name_or_id_key(dim.source_key).alias(dim.sk) for dim in STREAM_DIMENSIONS],
                        "sale_quantity", "sale_total_price", F.col("product_price").alias("unit_price"))
@@ -215,6 +223,7 @@ class StreamOptions:
     quarantine); tap: keep per-batch totals of the facts; print_tap: also print every row;
     compact_every: store the merged dimensions every that many batches (0 never);
     rows_per_file: facts are written in files of at most so many rows;
+    blank_numbers: blank numbers are missing values, except in ids, and not a fault;
     stop_at: (batch, stage) at which to stop the job, to exercise restarts."""
 
     tables: list[str] | None = None
@@ -222,6 +231,7 @@ class StreamOptions:
     print_tap: bool = False
     compact_every: int = 20
     rows_per_file: int = 1000
+    blank_numbers: bool = False
     stop_at: tuple[int, str] | None = None
 
 
@@ -238,9 +248,9 @@ def apply_batch(spark: SparkSession, wh: Warehouse, batch: DataFrame, batch_id:
             raise StopRequested(f"stopped in batch {batch_id} at {table}")
         return spark.read.schema(frame.schema).parquet(path)
 
-    classified = classify(batch).persist()
+    classified = classify(batch, blank_numbers=options.blank_numbers).persist()
     try:
-        write(quarantine(classified), "quarantine")
+        write(quarantine(classified, ["topic_partition"]), "quarantine")
         # Reading the typed rows back gives each table a scan of its own columns only.
         good = write(decode(classified, ["topic_partition"]), "decoded")
     finally:

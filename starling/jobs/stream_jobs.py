@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from starling.functions.columns import file_number
 from starling.functions.keys import dense_number
 from starling.session import scratch_path
-from starling.sources.tables import sale_csv_files, sale_messages
+from starling.sources.tables import sale_csv_files, sale_messages, sale_records
 from starling.streaming import messages as MSG
 from starling.streaming.star_stream import (STREAM_DIMENSIONS, StopRequested, StreamOptions,
                                             Warehouse, run_stream_star, start_stream_star,
                                             table_counts)
+from starling.streaming.price_check import recorded_prices, run_price_check
 from starling.streaming.replay import RepairedWarehouse, replay_quarantine, table_changes
 from starling.streaming.revenue import run_revenue_by_month
 from starling.streaming.topic import csv_messages, publish, read_topic
@@ -208,6 +209,17 @@ def stream_revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def stream_price_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Streamed sales whose unit price differs from the product's last recorded one."""
+    root = scratch_path(spark, "price-check")
+    topic, prices, out = (os.path.join(root, name) for name in ("topic", "prices", "differences"))
+    publish(sale_messages(spark, folder), topic, CHUNK_ROWS)
+    recorded_prices(sale_records(spark, folder)).write.parquet(prices)
+    run_price_check(spark, read_topic(spark, topic), spark.read.parquet(prices), out,
+                    os.path.join(root, "checkpoint"))
+    return spark.read.parquet(out).drop("batch")
+
+
 def quarantine_by_reason(spark: SparkSession, folder: str) -> DataFrame:
     """Messages that cannot be applied, counted per reason and publish month.
 

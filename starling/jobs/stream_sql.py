@@ -154,6 +154,19 @@ def latest_attributes_sql(key_source: str, key: str, attrs: dict[str, str]) -> s
             f"ORDER BY published_at DESC, msg_offset DESC) = 1")
 
 
+STREAM_PRICE_CHECK_SQL = f"""
+SELECT msg_offset, product_id, sale_date, unit_price, recorded_price, recorded_on
+FROM (SELECT m.msg_offset, m.sale_product_id AS product_id, m.sale_date,
+             m.product_price AS unit_price, r.product_price AS recorded_price,
+             r.sale_date AS recorded_on,
+             row_number() OVER (PARTITION BY m.msg_offset ORDER BY r.sale_date DESC, r.loaded_at DESC,
+                 TRY_CAST(regexp_extract(r.source_file, '(\\d+)\\D*$', 1) AS BIGINT) DESC, r.id DESC) AS place
+      FROM ({GOOD_MESSAGES_SQL}) m JOIN sale_records r
+        ON r.sale_product_id = m.sale_product_id AND r.sale_date <= m.sale_date
+      WHERE r.product_price IS NOT NULL)
+WHERE place = 1 AND unit_price <> recorded_price
+"""
+
 ORACLE_SQL = {
     "stream_quarantine": STREAM_QUARANTINE_SQL,
     "stream_decode": STREAM_DECODE_SQL,
@@ -165,5 +178,6 @@ ORACLE_SQL = {
     "stream_star": STREAM_STAR_SQL,
     "stream_star_restart": STREAM_STAR_SQL,
     "stream_star_live": STREAM_STAR_LIVE_SQL,
+    "stream_price_check": STREAM_PRICE_CHECK_SQL,
     "quarantine_by_reason": QUARANTINE_BY_REASON_SQL,
 }

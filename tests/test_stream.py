@@ -187,3 +187,8 @@ def test_message_must_be_one_strict_json_object(spark):
     frame = spark.createDataFrame(list(enumerate(p for p, _ in cases)), "n int, payload string")
     found = {r.n: r.reason for r in classify(frame).collect()}
     assert found == {n: reason for n, (_, reason) in enumerate(cases)}
+
+
+def test_price_check_of_odd_rows(spark, odd):
+    got = stream_jobs.stream_price_check(spark, odd).collect()
+    assert_same_rows(got, duckdb_rows(odd, stream_sql.STREAM_PRICE_CHECK_SQL))

@@ -26,8 +26,9 @@ from starling.streaming.revenue import run_revenue_by_month
 from starling.streaming.topic import csv_messages, publish, read_topic
 
 CHUNK_ROWS = 10_000
-# The restarted job takes its messages in small pieces, so that it stops between others.
-RESTART_CHUNK_ROWS, RESTART_FILES = 500, 2
+# The job to be stopped takes its messages in small pieces: a tenth of the topic in a batch, or 1,000
+# messages of a small one. The restarted job takes what is left in batches of the usual size.
+RESTART_CHUNK_ROWS, RESTART_CHUNKS, RESTART_FILES = 500, 20, 2
 
 
 def _topic(spark: SparkSession, folder: str, root: str, chunk_rows: int = CHUNK_ROWS) -> str:
@@ -148,7 +149,8 @@ def stream_star_restart(spark: SparkSession, folder: str, stop_batch: int = 0,
     the batch committed; the second run resumes from the saved progress and replays that batch.
     """
     root = scratch_path(spark, "restart")
-    topic = _topic(spark, folder, root, RESTART_CHUNK_ROWS)
+    chunk_rows = max(RESTART_CHUNK_ROWS, sale_messages(spark, folder).count() // RESTART_CHUNKS)
+    topic = _topic(spark, folder, root, min(chunk_rows, CHUNK_ROWS))
     warehouse, checkpoint = os.path.join(root, "warehouse"), os.path.join(root, "checkpoint")
     try:
         run_stream_star(spark, read_topic(spark, topic, RESTART_FILES), warehouse, checkpoint,
@@ -156,7 +158,7 @@ def stream_star_restart(spark: SparkSession, folder: str, stop_batch: int = 0,
     except Exception as exc:  # the requested stop surfaces as a failed streaming query
         if "StopRequested" not in str(exc) and not isinstance(exc, StopRequested):
             raise
-    run_stream_star(spark, read_topic(spark, topic, RESTART_FILES), warehouse, checkpoint)
+    run_stream_star(spark, read_topic(spark, topic), warehouse, checkpoint)
     return table_counts(spark, warehouse)
 
 

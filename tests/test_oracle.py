@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duckdb_rows
+from comparison import assert_same_rows, duckdb_rows
 from starling.jobs import (history_jobs, history_sql, snowflake_jobs, snowflake_sql, star_marts,
                            star_marts_sql)
 

@@ -9,7 +9,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from comparison import assert_same_rows
 from starling.schema import RECORD_NAMES
 from starling.session import scratch_path
 from starling.sources.tables import sale_messages

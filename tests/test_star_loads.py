@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from datetime import datetime
 
-from conftest import assert_same_rows
+from comparison import assert_same_rows
 from helpers import sales
 from starling.jobs import snowflake_jobs, star_marts
 from starling.operators import star

@@ -11,16 +11,17 @@ from itertools import takewhile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duckdb_rows
+from comparison import assert_same_rows, duckdb_rows
 from starling.jobs import stream_jobs, stream_sql
 from starling.schema import RECORD_NAMES
 from starling.session import scratch_path
+from starling.streaming import star_stream
 from starling.streaming.star_stream import (STREAM_DIMENSIONS, StreamOptions, Warehouse,
                                             run_stream_star, table_counts)
 from starling.streaming.revenue import run_revenue_by_month
 from starling.streaming.topic import publish, read_topic
 from starling.sources.tables import read_if_written, sale_messages
-from starling.streaming.messages import MESSAGE_FIELDS, classify
+from starling.streaming.messages import MESSAGE_FIELDS, classify, decode
 
 CASES = list(stream_sql.ORACLE_SQL.items())
 
@@ -94,6 +95,17 @@ def test_results_do_not_depend_on_batching_or_restarts(spark, small, small_batch
                          wh.rows("quarantine").collect())
 
 
+def test_restarted_job_takes_the_rest_in_large_batches(spark, small, monkeypatch):
+    """The topic lies in 20 chunks. After the stop, one batch holds all that are left."""
+    batches, apply = [], star_stream.apply_batch
+    monkeypatch.setattr(stream_jobs, "RESTART_CHUNK_ROWS", 10)
+    monkeypatch.setattr(star_stream, "apply_batch",
+                        lambda *args: (batches.append(args[3]), apply(*args)))
+    got = stream_jobs.stream_star_restart(spark, small).collect()
+    assert_same_rows(got, stream_jobs.stream_star(spark, small).collect())
+    assert batches == [0, 0, 1, 0]
+
+
 def _publish_in_two_parts(spark, folder, topic, chunk_rows):
     messages = sale_messages(spark, folder)
     middle = messages.approxQuantile("msg_offset", [0.5], 0.0)[0]
@@ -183,7 +195,8 @@ def test_message_must_be_one_strict_json_object(spark):
              (json.dumps({n: v for n, v in record.items() if n != "store_phone"}), "missing_field"),
              (json.dumps(record | {"sale_quantity": ""}), "bad_number"), (good + " more", "not_json"),
              (good + "," + good, "not_json"), (good.replace('"', "'"), "not_json"),
-             (good[:-1] + ', "x": NaN}', "not_json"), (None, "null")]
+             (good[:-1] + ', "x": NaN}', "not_json"), ("null", "not_json"), ("", "not_json"),
+             ("[" + good + "]", "not_json"), (None, "null")]
     frame = spark.createDataFrame(list(enumerate(p for p, _ in cases)), "n int, payload string")
     found = {r.n: r.reason for r in classify(frame).collect()}
     assert found == {n: reason for n, (_, reason) in enumerate(cases)}
@@ -192,3 +205,10 @@ def test_message_must_be_one_strict_json_object(spark):
 def test_price_check_of_odd_rows(spark, odd):
     got = stream_jobs.stream_price_check(spark, odd).collect()
     assert_same_rows(got, duckdb_rows(odd, stream_sql.STREAM_PRICE_CHECK_SQL))
+
+
+def test_messages_are_parsed_once(spark, small):
+    """Each field tested or returned reads the parsed values; none parses the message anew."""
+    rows = decode(classify(sale_messages(spark, small)))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1

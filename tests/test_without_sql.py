@@ -12,7 +12,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duckdb_rows
+from comparison import assert_same_rows, duckdb_rows
 from starling.jobs import snowflake_jobs, snowflake_sql, star_marts, stream_jobs
 from starling.schema import (CUSTOMER_ATTRS, PRODUCT_ATTRS, RECORD_COLUMNS, SELLER_ATTRS,
                              STORE_ATTRS, SUPPLIER_ATTRS)

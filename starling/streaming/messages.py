@@ -1,8 +1,8 @@
 """Sale messages: JSON objects of string values, classified, quarantined and typed.
 
 Works on batch and streaming DataFrames alike (plain column expressions, no state). The
-payload is parsed once with `from_json` into a map of strings, so extra keys are ignored and
-any field can be tested for presence; numbers are checked against a pattern and converted
+payload is parsed once with `from_json` as a map of strings, so extra keys are ignored and any
+field can be tested for presence; numbers are checked against a pattern and converted
 exactly to the staging types, dates are read as ISO or month/day/year.
 """
 
@@ -29,24 +29,39 @@ ID_FIELDS = ["sale_customer_id", "sale_seller_id", "sale_product_id"]
 # Reasons a message cannot be applied, in order of precedence.
 REASONS = ["null", "not_json", "missing_field", "bad_number", "bad_date"]
 
-_MAP = "_fields"
+_VALUES = "_values"
+FIELD_PLACES = {name: place for place, (name, _) in enumerate(MESSAGE_FIELDS)}
 
 
 def parse_payload(messages: DataFrame, payload: str = "payload") -> DataFrame:
-    """Add the payload parsed as a string map (NULL when it is not exactly one JSON object).
+    """Add the values of the record fields as a list of strings (NULL when the payload is not
+    exactly one JSON object).
 
     Parsed as an array of one, so that text or a second object after the first makes it invalid.
     A JSON null is a blank value, so a field is NULL only where its key is absent.
+
+    The list is the output of a generator, so each message is parsed once. As a plain column, Spark
+    would copy the parsing into a filter above it, once for each of the fields tested there. Names
+    are looked up by one lambda: dozens of lookups side by side make code too long to be compiled.
     """
     objects = F.from_json(F.concat(F.lit("["), F.col(payload), F.lit("]")),
                           "array<map<string,string>>",
                           {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    fields = F.transform_values(F.get(objects, 0), lambda _, value: F.coalesce(value, F.lit("")))
-    return messages.withColumn(_MAP, F.when(F.size(objects) == 1, fields))
+
+    def without_nulls(fields: Column) -> Column:
+        return F.transform_values(fields, lambda _, value: F.coalesce(value, F.lit("")))
+
+    def listed(fields: Column) -> Column:
+        return F.when(fields.isNotNull(), F.transform(
+            F.array(*map(F.lit, FIELD_PLACES)), lambda name: F.element_at(fields, name)))
+
+    values = F.transform(F.array(objects), lambda found: F.when(
+        F.size(found) == 1, F.get(F.transform(F.transform(found, without_nulls), listed), 0)))
+    return messages.select("*", F.explode(values).alias(_VALUES))
 
 
 def field(name: str) -> Column:
-    return F.element_at(F.col(_MAP), F.lit(name))
+    return F.get(F.col(_VALUES), F.lit(FIELD_PLACES[name]))
 
 
 def _to_number(text: Column, dtype: T.DataType) -> Column:
@@ -58,9 +73,7 @@ def _to_number(text: Column, dtype: T.DataType) -> Column:
 def reason(payload: str = "payload", blank_numbers: bool = False) -> Column:
     """The first reason (by precedence) the parsed message is bad, or NULL when it is good. With
     `blank_numbers`, a blank number is a missing value and no fault, except in the three ids."""
-    missing = F.lit(False)
-    for name, _ in MESSAGE_FIELDS:
-        missing = missing | field(name).isNull()
+    missing = F.exists(_VALUES, lambda value: value.isNull())
     bad_number = F.lit(False)
     for name, dtype in NUMBER_FIELDS:
         bad = _to_number(field(name), dtype).isNull()
@@ -71,7 +84,7 @@ def reason(payload: str = "payload", blank_numbers: bool = False) -> Column:
     for name in OPTIONAL_DATES:
         bad_date = bad_date | ((field(name) != "") & parse_iso_or_mdy(field(name)).isNull())
     return (F.when(F.col(payload).isNull(), "null")
-            .when(F.col(_MAP).isNull(), "not_json")
+            .when(F.col(_VALUES).isNull(), "not_json")
             .when(missing, "missing_field")
             .when(bad_number, "bad_number")
             .when(bad_date, "bad_date"))
@@ -109,6 +122,14 @@ def decode(classified: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
             .select("msg_offset", "published_at", *keep, *typed_fields()))
 
 
+def judged(classified: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every message with its reason and the columns `keep`: bad ones with their payload, good ones
+    with their typed fields."""
+    bad = F.col("reason").isNotNull()
+    return classified.select("msg_offset", "published_at", *keep, "reason",
+                             F.when(bad, F.col("payload")).alias("payload"), *typed_fields())
+
+
 def dates_month_day_year(messages: DataFrame) -> DataFrame:
     """The three date fields of every message read as month/day/year only; else NULL."""
     parsed = parse_payload(messages)

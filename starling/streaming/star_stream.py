@@ -3,7 +3,7 @@
 One Structured Streaming query reads the topic from its first message; each micro-batch runs
 `apply_batch` through `foreachBatch`:
 
-1. classify messages; bad ones go to the quarantine table and change nothing else;
+1. classify and decode messages; bad ones go to the quarantine table and change nothing else;
 2. write, for each dimension, the latest attributes of every key in the batch;
 3. append one fact for each good message;
 4. write a commit marker for the batch.
@@ -35,7 +35,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starling.operators.merge import last_per_key
 from starling.operators.star import date_key
 from starling.sources.tables import read_if_written
-from starling.streaming.messages import classify, decode, quarantine
+from starling.streaming.messages import classify, judged, quarantine
 
 
 @dataclass(frozen=True)
@@ -105,7 +105,8 @@ class Warehouse:
 
     dim_x/batch=<n>/        the latest attributes, in batch n, of every key in it; `_seq` is the
                             arrival position of the message they come from
-    decoded/, fact_sales/, quarantine/, tap/, each with batch=<n>/
+    decoded/batch=<n>/      all messages of batch n: typed fields, or payload and reason
+    fact_sales/, quarantine/, tap/, each with batch=<n>/
                             rows of batch n
     dim_x/_base/upto=<k>/   the dimension as of batch k, which stands for all batches up to k
     _commits/batch=<n>/     marker: batch n is complete; `base` is the k in use
@@ -248,13 +249,11 @@ def apply_batch(spark: SparkSession, wh: Warehouse, batch: DataFrame, batch_id:
             raise StopRequested(f"stopped in batch {batch_id} at {table}")
         return spark.read.schema(frame.schema).parquet(path)
 
-    classified = classify(batch, blank_numbers=options.blank_numbers).persist()
-    try:
-        write(quarantine(classified, ["topic_partition"]), "quarantine")
-        # Reading the typed rows back gives each table a scan of its own columns only.
-        good = write(decode(classified, ["topic_partition"]), "decoded")
-    finally:
-        classified.unpersist()
+    # Messages are parsed once. Reading them back gives each table a scan of its own columns only.
+    decoded = write(judged(classify(batch, blank_numbers=options.blank_numbers), ["topic_partition"]),
+                    "decoded")
+    write(quarantine(decoded, ["topic_partition"]), "quarantine")
+    good = decoded.where("reason is null")
     if "dim_date" in kept:
         write(date_rows(good), "dim_date")
     for dim in STREAM_DIMENSIONS:

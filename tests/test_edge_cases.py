@@ -11,6 +11,7 @@ from helpers import sales
 from starling.functions.columns import (full_name, parse_iso_or_mdy, parse_mdy,
                                         staging_arrival_order)
 from starling.functions.keys import dense_number
+from starling.operators import history
 from starling.operators import marts as M
 from starling.operators import reports as R
 from starling.operators import snowflake as S
@@ -34,6 +35,31 @@ def test_partial_match_multiplies_and_full_match_does_not(spark):
     assert full.agg(F.sum("sale_total_price")).first()[0] == Decimal("30.00")
 
 
+def test_partial_match_joins_before_it_multiplies(spark):
+    """Lists of keys are multiplied out above all joins, so no join moves repeated sales."""
+    rows = sales(spark, {}, {"product_price": Decimal("20.00")}, {"product_category": None})
+    dims = {s.name: star_dimension(rows, s) for s in STAR_DIMENSIONS}
+    partial = star_fact_sales_partial(rows, dims, star_dim_date(rows))
+    plan = partial._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.rindex("Generate explode") < plan.index("Join LeftOuter")
+    assert sorted((r.sale_id, r.product_key is None) for r in partial.collect()) == [
+        (1, False), (1, False), (2, False), (2, False), (3, True)]
+
+
+def test_only_repeated_lines_are_shuffled(spark, monkeypatch):
+    early, late = datetime(2021, 2, 1), datetime(2021, 3, 1)
+    rows = sales(spark, {"id": 1}, {"id": 1, "loaded_at": late}, {"id": 2}, {"id": 2},
+                 {"id": None}, {"id": None, "loaded_at": late}, {"id": 1, "source_file": None})
+    expected = [("None", "1", early), ("pet_sales_1.csv", "1", late), ("pet_sales_1.csv", "2", early),
+                ("pet_sales_1.csv", "None", late)]
+    for limit in (history.BROADCAST_LINES, 0):
+        monkeypatch.setattr(history, "BROADCAST_LINES", limit)
+        cleaned = history.staging_deduplicate(rows)
+        assert sorted((str(r.source_file), str(r.id), r.loaded_at) for r in cleaned.collect()) == expected
+        plan = cleaned._jdf.queryExecution().optimizedPlan().toString()
+        assert ("LeftAnti" in plan) == (limit > 0)
+
+
 def test_fact_keys_point_at_the_equal_dimension_row(spark):
     rows = sales(spark, {}, {"customer_email": "other@example.test"},
                  {"customer_last_name": None}, {"sale_date": None})

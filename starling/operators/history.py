@@ -7,16 +7,38 @@ from pyspark.sql import functions as F
 
 from starling.functions.columns import revenue, staging_arrival_order
 from starling.schema import CUSTOMER_ATTRS
+from starling.session import checkpoint_root
+
+
+# So many hashes of repeated lines take about 50 MB on each executor.
+BROADCAST_LINES = 2_000_000
+
+
+def loaded_last(sales: DataFrame) -> DataFrame:
+    """Per source file and id, the whole row loaded last."""
+    latest = sales.groupBy("source_file", "id").agg(
+        F.max_by(F.struct(*sales.columns), F.col("loaded_at")).alias("_row"))
+    return latest.select("_row.*")
 
 
 def staging_deduplicate(sales: DataFrame) -> DataFrame:
     """One row per export line (source file and id): the one loaded last, all columns kept.
 
     Lines of different files stay apart even if they agree in everything else.
+
+    Only rows whose line occurs several times are shuffled; all others stay where they are. Lines
+    are told apart by a hash first. If two share one, they merely take the longer way. With very
+    many repeated lines, all rows take it.
     """
-    latest = sales.groupBy("source_file", "id").agg(
-        F.max_by(F.struct(*sales.columns), F.col("loaded_at")).alias("_row"))
-    return latest.select("_row.*")
+    checkpoint_root(sales.sparkSession)
+    marked = sales.withColumn("_line", F.xxhash64("source_file", "id"))
+    repeated = (marked.groupBy("_line").agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
+                .select("_line").checkpoint(eager=True))
+    if repeated.count() > BROADCAST_LINES:
+        return loaded_last(sales)
+    once, several = (marked.join(F.broadcast(repeated), "_line", how).drop("_line")
+                     for how in ("left_anti", "left_semi"))
+    return once.unionByName(loaded_last(several))
 
 
 def customer_history(sales: DataFrame) -> DataFrame:

@@ -13,10 +13,10 @@ Two documents are linked if their multisets overlap in at least 0.8 of their uni
    than a few points. Points after a time by which all registers are full are never made.
 3. Signatures are cut into bands, and documents equal in a band meet in a bucket. In a bucket of at
    most LEADERS documents each is compared with each. A larger one has LEADERS leaders, and all its
-   members are compared with those: the work grows with the members, not with their square. Leaders
-   are the documents that share the most buckets with others, which is what an original does that
-   many copies were made from. With `leaders=None` all documents lead, so every pair that meets
-   anywhere is compared, at a cost that grows with the square of the largest bucket.
+   members are compared with those first. Leaders are the documents that share the most buckets with
+   others, which is what an original does that many copies were made from. That joins most groups.
+   Then all pairs of members that are still in different groups are compared, so no link between
+   documents that meet is lost. A large group in one piece makes no pairs there.
 4. A comparison starts with four bits of each register. Similar documents agree in enough of them,
    and most pairs below the limit do not.
 5. Pairs are verified on the multisets themselves, and connected pairs form the classes. First each
@@ -51,8 +51,8 @@ REGISTERS = 2 * BANDS * BAND_REGISTERS
 SKETCH_BITS = 4
 # Two documents agree in 312 of 384 registers on average at a similarity of 0.8, in 276 at 0.7.
 LEAST_EQUAL = 292
-# With 16 leaders, a group of 2,800 near copies fell into the same classes as with all leading; with
-# 4, one document in 350 was missed.
+# With 16 leaders, a group of 2,800 near copies fell into one piece already; with 4, one document in
+# 350 was left to the comparison of all.
 LEADERS = 16
 # So many doc_ids take about 50 MB on each executor. More are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
@@ -256,6 +256,16 @@ def pairs_between_groups(members: DataFrame, leading: DataFrame, groups: DataFra
                       F.greatest("doc_id", "leader.doc_id").alias("b")).distinct()
 
 
+def outside_largest_group(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of each bucket that aren't in the group most of its members belong to. Every
+    pair of documents from different groups has an end among them."""
+    grouped = (members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+               .withColumn("group", F.coalesce("component", "doc_id")))
+    largest = (grouped.groupBy("band", "group").agg(F.count("*").alias("size"))
+               .groupBy("band").agg(F.max(F.struct("size", "group")).alias("largest")))
+    return grouped.join(largest, "band").where("group != largest.group").select(members.columns)
+
+
 def similar_pairs(features: DataFrame, docs: DataFrame, leaders: int | None = LEADERS) -> DataFrame:
     """Links (a, b) between documents of `features`, enough to connect every pair found similar."""
     members = bucket_members(features)
@@ -265,6 +275,15 @@ def similar_pairs(features: DataFrame, docs: DataFrame, leaders: int | None = LE
                 .select(F.col("doc_id").alias("a"), F.col("first.doc_id").alias("b")).where("a != b"))
     groups = stored(components(verified(may_be_similar(foremost, features), docs)), "groups")
     apart = pairs_between_groups(members, leading, groups, leaders)
+    links = groups.union(verified(may_be_similar(apart, features), docs))
+    if leaders is None:
+        return links
+    large = members.where(F.col("members") > leaders)
+    if large.isEmpty():
+        return links
+    groups = stored(components(links), "groups")
+    rest = bucket_leaders(outside_largest_group(large, groups), None)
+    apart = pairs_between_groups(large, rest, groups, leaders=0)
     return groups.union(verified(may_be_similar(apart, features), docs))
 
 
@@ -275,7 +294,8 @@ def duplicate_classes(docs: DataFrame, leaders: int | None = LEADERS) -> DataFra
     A document without near duplicates is a class of its own. Texts without words, null ones
     included, are copies of each other. Rows with a null doc_id take no part; rows that repeat a
     doc_id with its text are one document each and share a class. Other columns are not read. An
-    empty table gives no rows. `leaders` bounds the comparisons in large buckets; None compares all.
+    empty table gives no rows. In large buckets, `leaders` documents are compared with the others before
+    the rest; None compares all at once. The classes are the same.
     """
     features = stored(document_features(docs), "features")
     copies = ["copy_key", "copy_check"]

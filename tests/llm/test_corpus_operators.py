@@ -133,9 +133,9 @@ def test_near_duplicate_classes_equal_brute_force(spark):
 
 
 def test_large_group_of_near_copies_is_found(spark):
-    """Copies with random changes, most pairs of which lie between 0.65 and 0.85. With far fewer
-    leaders than members, nine in ten of the documents with a link are in their class, and no
-    document is in a class without one. All leading gives the exact classes."""
+    """Copies with random changes, most pairs of which lie between 0.65 and 0.85. Even with far fewer
+    leaders than members, the documents with a link are in their class, and no document is in a
+    class without one."""
     rng = random.Random(8)
     origin = prose(rng, 400)
     texts = [origin] + [[f"x{rng.randrange(10**9)}" if rng.random() < share else w for w in origin]
@@ -149,7 +149,7 @@ def test_large_group_of_near_copies_is_found(spark):
         one, other = sorted((root[a], root[b]))
         root = [one if r == other else r for r in root]
     frame = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
-    for leaders, least in ((8, 0.9), (None, 0.98)):
+    for leaders, least in ((2, 0.98), (8, 0.98), (None, 0.98)):
         found = {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(frame, leaders).collect()}
         assert len(linked) > 50 and sum(found[i] == root[i] for i in linked) >= least * len(linked)
         assert all(found[i] == i for i in root if i not in linked)

@@ -15,8 +15,11 @@ Two documents are linked if their multisets overlap in at least 0.8 of their uni
    most LEADERS documents each is compared with each. A larger one has LEADERS leaders, and all its
    members are compared with those first. Leaders are the documents that share the most buckets with
    others, which is what an original does that many copies were made from. That joins most groups.
-   Then all pairs of members that are still in different groups are compared, so no link between
-   documents that meet is lost. A large group in one piece makes no pairs there.
+   Then all members that are still in different groups are compared, so no link between documents
+   that meet is lost. These comparisons are made in blocks of bounded size, and only pairs that may
+   be similar become rows. Their number is that of the members outside a bucket's largest group times
+   all its members: none for a group in one piece, but it grows with the square of a bucket in which
+   many members lie just below the similarity asked for.
 4. A comparison starts with four bits of each register. Similar documents agree in enough of them,
    and most pairs below the limit do not.
 5. Pairs are verified on the multisets themselves, and connected pairs form the classes. First each
@@ -35,6 +38,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,6 +58,8 @@ LEAST_EQUAL = 292
 # With 16 leaders, a group of 2,800 near copies fell into one piece already; with 4, one document in
 # 350 was left to the comparison of all.
 LEADERS = 16
+# So many documents on either side are compared in one block; their sketches take 400 KB.
+BLOCK = 1000
 # So many doc_ids take about 50 MB on each executor. More are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
 
@@ -256,14 +262,53 @@ def pairs_between_groups(members: DataFrame, leading: DataFrame, groups: DataFra
                       F.greatest("doc_id", "leader.doc_id").alias("b")).distinct()
 
 
-def outside_largest_group(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """The members of each bucket that aren't in the group most of its members belong to. Every
-    pair of documents from different groups has an end among them."""
+def compared(block: pa.Table) -> pa.Table:
+    """Pairs (a, b) of a row with `apart` and one without, from different groups, whose sizes and
+    sketches leave room for the similarity asked for."""
+    doc_id, group, size, apart = (block.column(name).to_numpy()
+                                  for name in ("doc_id", "group", "size", "apart"))
+    sketch = pc.list_flatten(block.column("sketch")).to_numpy().reshape(len(block), SKETCH_BITS, -1)
+    others = np.flatnonzero(~apart)
+    their_group, their_size, their_sketch = group[others], size[others], sketch[others]
+    one, other = [], []
+    for row in np.flatnonzero(apart):
+        # A register differs if any of its bits does.
+        differ = np.bitwise_or.reduce(their_sketch ^ sketch[row], axis=1).view(np.uint64)
+        near = others[
+            (np.bitwise_count(differ).sum(axis=1) <= REGISTERS - LEAST_EQUAL) & (their_group != group[row])
+            & (np.minimum(their_size, size[row]) >= SIMILARITY * np.maximum(their_size, size[row]))]
+        one.append(np.full(len(near), doc_id[row]))
+        other.append(doc_id[near])
+    one, other = (np.concatenate([*ids, np.empty(0, np.int64)]).astype(np.int64) for ids in (one, other))
+    return pa.table({"a": np.minimum(one, other), "b": np.maximum(one, other)})
+
+
+def similar_in_blocks(members: DataFrame, groups: DataFrame, features: DataFrame,
+                      block: int = BLOCK) -> DataFrame:
+    """The pairs (a, b) of members of one bucket that aren't in one group yet and may be similar.
+
+    Every such pair has an end outside the group that most members of the bucket belong to. So the
+    members outside it are compared with all, about `block` with `block` at a time.
+    """
     grouped = (members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                .withColumn("group", F.coalesce("component", "doc_id")))
-    largest = (grouped.groupBy("band", "group").agg(F.count("*").alias("size"))
-               .groupBy("band").agg(F.max(F.struct("size", "group")).alias("largest")))
-    return grouped.join(largest, "band").where("group != largest.group").select(members.columns)
+    largest = (grouped.groupBy("band", "group").agg(F.count("*").alias("grouped"))
+               .groupBy("band").agg(F.max(F.struct("grouped", "group")).alias("largest")))
+    rows = stored(grouped.join(largest, "band").where("members > largest.grouped")
+                  .join(features.select("doc_id", "size", "sketch"), "doc_id")
+                  .select("band", "doc_id", "group", "size", "sketch",
+                          (F.col("group") != F.col("largest.group")).alias("apart"),
+                          F.ceil((F.col("members") - F.col("largest.grouped")) / block).alias("blocks_apart"),
+                          F.ceil(F.col("members") / block).alias("blocks")), "compared")
+
+    def side(these: DataFrame, apart: bool, own: str, other: str) -> DataFrame:
+        return these.select("band", "doc_id", "group", "size", "sketch", F.lit(apart).alias("apart"),
+                            F.pmod(F.xxhash64("doc_id"), own).alias(own),
+                            F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(other))
+
+    return (side(rows.where("apart"), True, "blocks_apart", "blocks")
+            .unionByName(side(rows, False, "blocks", "blocks_apart"))
+            .groupBy("band", "blocks_apart", "blocks").applyInArrow(compared, "a long, b long").distinct())
 
 
 def similar_pairs(features: DataFrame, docs: DataFrame, leaders: int | None = LEADERS) -> DataFrame:
@@ -282,9 +327,7 @@ def similar_pairs(features: DataFrame, docs: DataFrame, leaders: int | None = LE
     if large.isEmpty():
         return links
     groups = stored(components(links), "groups")
-    rest = bucket_leaders(outside_largest_group(large, groups), None)
-    apart = pairs_between_groups(large, rest, groups, leaders=0)
-    return groups.union(verified(may_be_similar(apart, features), docs))
+    return groups.union(verified(similar_in_blocks(large, groups, features), docs))
 
 
 def duplicate_classes(docs: DataFrame, leaders: int | None = LEADERS) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import sys
 import zlib
 from collections import Counter, defaultdict
 from datetime import datetime
@@ -97,6 +98,13 @@ def test_huge_texts_are_encoded_in_bounded_chunks(monkeypatch, text):
     assert max(lengths) <= 8192 and sum(lengths) < (1.5 if "  " in text else 1.2) * len(text)
 
 
+def test_remembered_words_take_bounded_memory():
+    memo = tokens.WordMemo(lambda word: tokens.as_bytes([1, 2, 3]))
+    for number in range(500_000):
+        assert len(memo[f"word{number}"]) == 12
+    assert sys.getsizeof(memo) + sum(sys.getsizeof(w) + sys.getsizeof(ids) for w, ids in memo.items()) < 50e6
+
+
 def test_token_count_columns(odd_docs):
     path = tokens.tokenizer_path("word_bpe_49k.json")
     encode = tokens.load_tokenizer(path).encode
@@ -155,6 +163,39 @@ def test_large_group_of_near_copies_is_found(spark):
         assert all(found[i] == i for i in root if i not in linked)
 
 
+def test_large_buckets_make_few_joined_pairs(spark, monkeypatch):
+    """Copies too far apart to be linked meet in large buckets. All are compared, but few as joined rows."""
+    rng = random.Random(9)
+    origin = prose(rng, 400)
+    texts = []
+    for _ in range(300):  # eight changed words leave two copies a similarity of about 0.7
+        changed = set(rng.sample(range(400), 8))
+        texts.append(" ".join(f"x{rng.randrange(10**9)}" if i in changed else w for i, w in enumerate(origin)))
+    joined, may_be_similar = [], near_duplicates.may_be_similar
+
+    def counted(pairs, features):
+        joined.append(pairs.count())
+        return may_be_similar(pairs, features)
+
+    monkeypatch.setattr(near_duplicates, "may_be_similar", counted)
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert near_duplicates.duplicate_classes(frame, leaders=4).count() == 300
+    assert sum(joined) < 300 * 32
+
+
+def test_blocks_hold_every_pair_between_groups(spark):
+    """Documents with equal sketches: whatever the size of the blocks, all pairs from different groups
+    are found once."""
+    features = spark.range(40).selectExpr("id AS doc_id", "100L AS size", "array_repeat(7L, 24) AS sketch")
+    members = features.selectExpr("doc_id", "explode(array(1L, 2L)) AS band", "40L AS members")
+    groups = spark.createDataFrame([(i, 0) for i in range(1, 25)] + [(31, 30)], "node long, component long")
+    group = [0] * 25 + list(range(25, 31)) + [30] + list(range(32, 40))
+    expected = [(a, b) for a in range(40) for b in range(a + 1, 40) if group[a] != group[b]]
+    for block in (3, 1000):
+        found = near_duplicates.similar_in_blocks(members, groups, features, block).collect()
+        assert sorted(map(tuple, found)) == expected
+
+
 def test_license_phrases_equal_brute_force(spark, odd_docs):
     rng = random.Random(3)
     words = "MIT license, apache general public License é under the released".split()

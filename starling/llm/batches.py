@@ -27,6 +27,9 @@ def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Itera
         held += int(size)
     if start < batch.num_rows:
         yield batch.slice(start)
+    # Arrow keeps freed memory for itself. Workers live on after a task, so what one batch took would
+    # add to what later stages need.
+    pa.default_memory_pool().release_unused()
 
 
 def texts_of(batch: pa.RecordBatch, column: str) -> pa.Array:

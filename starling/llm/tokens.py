@@ -26,7 +26,8 @@ BLANK_PAIRS = ["  ", "\n\n", " \n", "\n ", *"\t\r\v\f\x85\xa0\u1680\u2028\u2029\
 # How byte-level BPE splits a text before merging, as the rank files need it.
 BYTE_LEVEL_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
                       r"""|\s+(?!\S)|\s+""")
-MEMO_WORDS = 800_000
+# They take about 70 MB, which a worker keeps from one task to the next.
+MEMO_WORDS = 300_000
 MEMO_CHARS = 48
 
 

@@ -41,7 +41,7 @@ POSITIVE_WORDS, NEGATIVE_WORDS = 400, 50_000
 EVIDENCE = 14
 # As many clean words closest to each insult are negative examples from the start.
 CLOSEST = 4
-MEMO_WORDS = 600_000
+MEMO_WORDS = 300_000
 # So many words are scored at once: 20 MB for the longest.
 TOGETHER = 2000
 COPY_KEYS, KEY_HASHES = 2, 6

@@ -16,10 +16,11 @@ Two documents are linked if their multisets overlap in at least 0.8 of their uni
    members are compared with those first. Leaders are the documents that share the most buckets with
    others, which is what an original does that many copies were made from. That joins most groups.
    Then all members that are still in different groups are compared, so no link between documents
-   that meet is lost. These comparisons are made in blocks of bounded size, and only pairs that may
-   be similar become rows. Their number is that of the members outside a bucket's largest group times
-   all its members: none for a group in one piece, but it grows with the square of a bucket in which
-   many members lie just below the similarity asked for.
+   that meet is lost. These comparisons are made and verified in blocks of bounded size. A block gives
+   only the links that join its groups, fewer than it has documents. The number of comparisons is that
+   of the members outside a bucket's largest group times all its members: none for a group in one
+   piece, but it grows with the square of a bucket in which many members lie just below the similarity
+   asked for.
 4. A comparison starts with four bits of each register. Similar documents agree in enough of them,
    and most pairs below the limit do not.
 5. Pairs are verified on the multisets themselves, and connected pairs form the classes. First each
@@ -60,6 +61,8 @@ LEAST_EQUAL = 292
 LEADERS = 16
 # So many documents on either side are compared in one block; their sketches take 400 KB.
 BLOCK = 1000
+# And so many of their shingles, on average for each document; longer documents make more blocks.
+BLOCK_SHINGLES = 4000
 # So many doc_ids take about 50 MB on each executor. More are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
 
@@ -207,13 +210,18 @@ def may_be_similar(pairs: DataFrame, features: DataFrame) -> DataFrame:
     ).select("a", "b")
 
 
+def multisets_of(ids: DataFrame, docs: DataFrame) -> DataFrame:
+    """The multisets of the documents whose doc_id is in `ids`."""
+    named = stored(ids.distinct(), "named")
+    if named.count() <= BROADCAST_IDS:  # texts needn't move then
+        named = F.broadcast(named)
+    return stored(multisets(docs.join(named, "doc_id", "left_semi")), "multisets")
+
+
 def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) whose multisets are similar enough."""
     pairs = stored(pairs, "pairs")
-    named = stored(pairs.select("a").union(pairs.select("b")).distinct().toDF("doc_id"), "named")
-    if named.count() <= BROADCAST_IDS:  # texts needn't move then
-        named = F.broadcast(named)
-    sets = stored(multisets(docs.join(named, "doc_id", "left_semi")), "multisets")
+    sets = multisets_of(pairs.select("a").union(pairs.select("b")).toDF("doc_id"), docs)
     one = sets.select(F.col("doc_id").alias("a"), F.col("elements").alias("of_a"))
     other = sets.select(F.col("doc_id").alias("b"), F.col("elements").alias("of_b"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
@@ -262,53 +270,78 @@ def pairs_between_groups(members: DataFrame, leading: DataFrame, groups: DataFra
                       F.greatest("doc_id", "leader.doc_id").alias("b")).distinct()
 
 
-def compared(block: pa.Table) -> pa.Table:
-    """Pairs (a, b) of a row with `apart` and one without, from different groups, whose sizes and
-    sketches leave room for the similarity asked for."""
+def links_between_groups(block: pa.Table) -> pa.Table:
+    """Links (a, b) that join the groups of a block: similar documents, one with `apart` and one without.
+
+    Each document with `apart` is compared with all others outside its group, first by size and sketch,
+    then by multiset. Groups with a link are one from then on.
+    """
     doc_id, group, size, apart = (block.column(name).to_numpy()
                                   for name in ("doc_id", "group", "size", "apart"))
+    group = group.copy()
     sketch = pc.list_flatten(block.column("sketch")).to_numpy().reshape(len(block), SKETCH_BITS, -1)
+    elements = pc.list_flatten(block.column("elements")).to_numpy()
+    count = pc.list_value_length(block.column("elements")).to_numpy().astype(np.int64)
+    ends = np.cumsum(count)
     others = np.flatnonzero(~apart)
-    their_group, their_size, their_sketch = group[others], size[others], sketch[others]
+    their_size, their_sketch = size[others], sketch[others]
     one, other = [], []
     for row in np.flatnonzero(apart):
         # A register differs if any of its bits does.
         differ = np.bitwise_or.reduce(their_sketch ^ sketch[row], axis=1).view(np.uint64)
         near = others[
-            (np.bitwise_count(differ).sum(axis=1) <= REGISTERS - LEAST_EQUAL) & (their_group != group[row])
+            (np.bitwise_count(differ).sum(axis=1) <= REGISTERS - LEAST_EQUAL) & (group[others] != group[row])
             & (np.minimum(their_size, size[row]) >= SIMILARITY * np.maximum(their_size, size[row]))]
-        one.append(np.full(len(near), doc_id[row]))
-        other.append(doc_id[near])
+        if not len(near):
+            continue
+        own = np.sort(elements[ends[row] - count[row]:ends[row]])
+        theirs = np.concatenate([elements[ends[n] - count[n]:ends[n]] for n in near])
+        found = own[np.minimum(np.searchsorted(own, theirs), len(own) - 1)] == theirs
+        shared = np.add.reduceat(found, np.cumsum(count[near]) - count[near], dtype=np.int64)
+        near = near[shared >= SIMILARITY * (count[row] + count[near] - shared)]
+        joined, first = np.unique(group[near], return_index=True)
+        one.append(np.full(len(first), doc_id[row]))
+        other.append(doc_id[near[first]])
+        group[np.isin(group, joined)] = group[row]
     one, other = (np.concatenate([*ids, np.empty(0, np.int64)]).astype(np.int64) for ids in (one, other))
     return pa.table({"a": np.minimum(one, other), "b": np.maximum(one, other)})
 
 
-def similar_in_blocks(members: DataFrame, groups: DataFrame, features: DataFrame,
+def similar_in_blocks(members: DataFrame, groups: DataFrame, features: DataFrame, docs: DataFrame,
                       block: int = BLOCK) -> DataFrame:
-    """The pairs (a, b) of members of one bucket that aren't in one group yet and may be similar.
+    """Links (a, b) between similar members of one bucket that aren't in one group yet, enough to
+    connect all of them.
 
     Every such pair has an end outside the group that most members of the bucket belong to. So the
     members outside it are compared with all, about `block` with `block` at a time.
     """
     grouped = (members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-               .withColumn("group", F.coalesce("component", "doc_id")))
-    largest = (grouped.groupBy("band", "group").agg(F.count("*").alias("grouped"))
-               .groupBy("band").agg(F.max(F.struct("grouped", "group")).alias("largest")))
+               .withColumn("group", F.coalesce("component", "doc_id"))
+               .join(features.select("doc_id", "size", "sketch"), "doc_id"))
+    largest = (grouped.groupBy("band", "group").agg(F.count("*").alias("grouped"), F.sum("size").alias("shingles"))
+               .groupBy("band").agg(F.max(F.struct("grouped", "group", "shingles")).alias("largest"),
+                                    F.sum("shingles").alias("shingles")))
+
+    def blocks(documents: Column, shingles: Column) -> Column:
+        return F.ceil(F.greatest(documents, shingles / BLOCK_SHINGLES) / block)
+
     rows = stored(grouped.join(largest, "band").where("members > largest.grouped")
-                  .join(features.select("doc_id", "size", "sketch"), "doc_id")
                   .select("band", "doc_id", "group", "size", "sketch",
                           (F.col("group") != F.col("largest.group")).alias("apart"),
-                          F.ceil((F.col("members") - F.col("largest.grouped")) / block).alias("blocks_apart"),
-                          F.ceil(F.col("members") / block).alias("blocks")), "compared")
+                          blocks(F.col("members") - F.col("largest.grouped"),
+                                 F.col("shingles") - F.col("largest.shingles")).alias("blocks_apart"),
+                          blocks(F.col("members"), F.col("shingles")).alias("blocks")), "compared")
+    rows = rows.join(multisets_of(rows.select("doc_id"), docs), "doc_id")
 
     def side(these: DataFrame, apart: bool, own: str, other: str) -> DataFrame:
-        return these.select("band", "doc_id", "group", "size", "sketch", F.lit(apart).alias("apart"),
+        return these.select("band", "doc_id", "group", "size", "sketch", "elements", F.lit(apart).alias("apart"),
                             F.pmod(F.xxhash64("doc_id"), own).alias(own),
                             F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(other))
 
     return (side(rows.where("apart"), True, "blocks_apart", "blocks")
             .unionByName(side(rows, False, "blocks", "blocks_apart"))
-            .groupBy("band", "blocks_apart", "blocks").applyInArrow(compared, "a long, b long").distinct())
+            .groupBy("band", "blocks_apart", "blocks").applyInArrow(links_between_groups, "a long, b long")
+            .distinct())
 
 
 def similar_pairs(features: DataFrame, docs: DataFrame, leaders: int | None = LEADERS) -> DataFrame:
@@ -327,7 +360,7 @@ def similar_pairs(features: DataFrame, docs: DataFrame, leaders: int | None = LE
     if large.isEmpty():
         return links
     groups = stored(components(links), "groups")
-    return groups.union(verified(similar_in_blocks(large, groups, features), docs))
+    return groups.union(similar_in_blocks(large, groups, features, docs))
 
 
 def duplicate_classes(docs: DataFrame, leaders: int | None = LEADERS) -> DataFrame:

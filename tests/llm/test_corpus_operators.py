@@ -183,17 +183,38 @@ def test_large_buckets_make_few_joined_pairs(spark, monkeypatch):
     assert sum(joined) < 300 * 32
 
 
-def test_blocks_hold_every_pair_between_groups(spark):
-    """Documents with equal sketches: whatever the size of the blocks, all pairs from different groups
-    are found once."""
+@pytest.mark.parametrize("step", [0, 1, 6])
+def test_blocks_hold_every_pair_between_groups(spark, step):
+    """Documents with equal sketches: whatever the size of the blocks, all groups with similar documents
+    are joined, by similar documents of different groups only. A block gives fewer links than documents.
+    Texts begin `step` words after each other, so with 6 only neighbours are similar; between 19 and 20
+    lies a gap."""
+    starts = [i * step + (i >= 20) * 200 for i in range(40)]
+    docs = spark.createDataFrame([(i, " ".join(f"w{at}" for at in range(start, start + 104)))
+                                  for i, start in enumerate(starts)], "doc_id long, text string")
     features = spark.range(40).selectExpr("id AS doc_id", "100L AS size", "array_repeat(7L, 24) AS sketch")
     members = features.selectExpr("doc_id", "explode(array(1L, 2L)) AS band", "40L AS members")
-    groups = spark.createDataFrame([(i, 0) for i in range(1, 25)] + [(31, 30)], "node long, component long")
-    group = [0] * 25 + list(range(25, 31)) + [30] + list(range(32, 40))
-    expected = [(a, b) for a in range(40) for b in range(a + 1, 40) if group[a] != group[b]]
+    groups = spark.createDataFrame([(i, 0) for i in range(1, 15)] + [(31, 30)], "node long, component long")
+    group = [0] * 15 + list(range(15, 31)) + [30] + list(range(32, 40))
+
+    def shared(a, b):
+        return max(0, 100 - abs(starts[a] - starts[b]))
+
+    similar = {(a, b) for a in range(40) for b in range(a + 1, 40)
+               if group[a] != group[b] and shared(a, b) >= 0.8 * (200 - shared(a, b))}
+
+    def joined(links):
+        classes = list(group)
+        for a, b in links:
+            least, most = sorted((classes[a], classes[b]))
+            classes = [least if c == most else c for c in classes]
+        return classes
+
     for block in (3, 1000):
-        found = near_duplicates.similar_in_blocks(members, groups, features, block).collect()
-        assert sorted(map(tuple, found)) == expected
+        found = [tuple(r) for r in near_duplicates.similar_in_blocks(members, groups, features, docs, block).collect()]
+        assert len(set(found)) == len(found) and set(found) <= similar
+        assert joined(found) == joined(similar)
+    assert len(found) < 2 * 40  # one block for each of two buckets
 
 
 def test_license_phrases_equal_brute_force(spark, odd_docs):

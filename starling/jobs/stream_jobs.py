@@ -25,7 +25,7 @@ from starling.streaming.replay import RepairedWarehouse, replay_quarantine, tabl
 from starling.streaming.revenue import run_revenue_by_month
 from starling.streaming.topic import csv_messages, publish, read_topic
 
-CHUNK_ROWS = 10_000
+CHUNK_ROWS, LEAST_CHUNK_ROWS = 10_000, 1_000
 # The job to be stopped takes its messages in small pieces: a tenth of the topic in a batch, or 1,000
 # messages of a small one. The restarted job takes what is left in batches of the usual size.
 RESTART_CHUNK_ROWS, RESTART_CHUNKS, RESTART_FILES = 500, 20, 2
@@ -169,23 +169,32 @@ def stream_star_live(spark: SparkSession, folder: str, interval: str = "1 second
     The run starts on an empty topic and applies what has arrived whenever `interval` has passed.
     A month is read only once all of its messages are applied.
     """
-    root, messages = scratch_path(spark, "live"), sale_messages(spark, folder)
-    topic, warehouse = os.path.join(root, "topic"), os.path.join(root, "warehouse")
+    root = scratch_path(spark, "live")
+    topic, warehouse, stored = (os.path.join(root, name) for name in ("topic", "warehouse", "months"))
+    star = Warehouse(spark, warehouse)
+    # Stored by month first, so that publishing a month doesn't read all the others again.
+    messages = sale_messages(spark, folder).withColumn("month", F.trunc("published_at", "month"))
+    messages.write.partitionBy("month").parquet(stored)
+    messages = spark.read.schema(messages.schema).parquet(stored)
     publish(messages.limit(0), topic)
-    month = F.trunc("published_at", "month")
-    waves = messages.groupBy(month.alias("month")).count().orderBy("month").collect()
+    waves = messages.groupBy("month").count().orderBy("month").collect()
     query = start_stream_star(spark, read_topic(spark, topic), warehouse,
                               os.path.join(root, "checkpoint"), interval=interval)
-    rows, published = [], 0
+    rows, published, facts, quarantined, read = [], 0, 0, 0, -1
     try:
         for wave in waves:
-            publish(messages.where(month == F.lit(wave["month"])), topic, CHUNK_ROWS)
+            # A chunk is read by one task, so there are enough of them for all cores.
+            share = wave["count"] // (2 * spark.sparkContext.defaultParallelism)
+            publish(messages.where(F.col("month") == F.lit(wave["month"])), topic,
+                    min(max(share, LEAST_CHUNK_ROWS), CHUNK_ROWS))
             published += wave["count"]
             query.processAllAvailable()
             held = {r["table_name"]: r["rows"] for r in table_counts(
-                spark, warehouse, ["fact_sales", "quarantine", "dim_customer", "dim_product"]).collect()}
-            rows.append((wave["month"].year, wave["month"].month, published, held["fact_sales"],
-                         held["quarantine"], held["dim_customer"], held["dim_product"]))
+                spark, warehouse, ["fact_sales", "quarantine", "dim_customer", "dim_product"], read).collect()}
+            read = star.last_commit()[0]
+            facts, quarantined = facts + held["fact_sales"], quarantined + held["quarantine"]
+            rows.append((wave["month"].year, wave["month"].month, published, facts, quarantined,
+                         held["dim_customer"], held["dim_product"]))
     finally:
         query.stop()
     return spark.createDataFrame(rows, "year int, month int, messages long, facts long, "

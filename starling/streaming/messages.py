@@ -48,15 +48,12 @@ def parse_payload(messages: DataFrame, payload: str = "payload") -> DataFrame:
                           "array<map<string,string>>",
                           {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
-    def without_nulls(fields: Column) -> Column:
-        return F.transform_values(fields, lambda _, value: F.coalesce(value, F.lit("")))
-
     def listed(fields: Column) -> Column:
-        return F.when(fields.isNotNull(), F.transform(
-            F.array(*map(F.lit, FIELD_PLACES)), lambda name: F.element_at(fields, name)))
+        return F.transform(F.array(*map(F.lit, FIELD_PLACES)), lambda name: F.coalesce(
+            F.element_at(fields, name), F.when(F.map_contains_key(fields, name), F.lit(""))))
 
     values = F.transform(F.array(objects), lambda found: F.when(
-        F.size(found) == 1, F.get(F.transform(F.transform(found, without_nulls), listed), 0)))
+        (F.size(found) == 1) & F.get(found, 0).isNotNull(), listed(F.get(found, 0))))
     return messages.select("*", F.explode(values).alias(_VALUES))
 
 

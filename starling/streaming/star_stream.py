@@ -299,12 +299,15 @@ def run_stream_star(spark: SparkSession, source: DataFrame, root: str,
     start_stream_star(spark, source, root, checkpoint_dir, options).awaitTermination()
 
 
-def table_counts(spark: SparkSession, root: str, tables: list[str] | None = None) -> DataFrame:
-    """Rows per table of the streaming star as of the last complete batch."""
+def table_counts(spark: SparkSession, root: str, tables: list[str] | None = None,
+                 after: int = -1) -> DataFrame:
+    """Rows per table of the streaming star as of the last complete batch. Facts and quarantine, whose
+    rows never change, are counted in the batches after batch `after` only."""
     wh = Warehouse(spark, root)
+    last = wh.last_commit()[0]
     out = spark.createDataFrame([], "table_name string, rows long")
     for table in tables or TABLES:
-        data = wh.current(table) if table in DIMENSION_TABLES else wh.rows(table)
+        data = wh.current(table) if table in DIMENSION_TABLES else wh._batches(table, after, last)
         count = F.count(F.lit(1)).alias("rows")
         counted = (spark.range(1).select(F.lit(table), F.lit(0).cast("long")) if data is None
                    else data.agg(F.lit(table).alias("table_name"), count))

@@ -106,6 +106,34 @@ def test_restarted_job_takes_the_rest_in_large_batches(spark, small, monkeypatch
     assert batches == [0, 0, 1, 0]
 
 
+def test_live_run_reads_each_month_once(spark, small, tmp_path, monkeypatch):
+    """A month is published from its own stored messages, not by reading the whole table again."""
+    folder, waves, send = str(tmp_path), [], stream_jobs.publish
+    (sale_messages(spark, small).where(F.month("published_at") <= 2)
+     .write.parquet(str(tmp_path / "sale_messages.parquet")))
+    monkeypatch.setattr(stream_jobs, "publish", lambda messages, *args: (
+        waves.append(messages), send(messages, *args)))
+    months = stream_jobs.stream_star_live(spark, folder).collect()
+    assert len(months) == 2 and len(waves) == 3
+    for wave in waves[1:]:
+        assert not any(folder in file for file in wave.inputFiles())
+        plan = wave._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: [isnotnull(month" in plan
+
+
+def test_facts_can_be_counted_from_a_batch_on(spark, small_batches):
+    def rows(*after):
+        return {r.table_name: r.rows for r in table_counts(
+            spark, small_batches.root, ["fact_sales", "dim_store"], *after).collect()}
+
+    batches = {r.batch: r["count"] for r in spark.read.parquet(
+        small_batches.path("fact_sales")).groupBy("batch").count().collect()}
+    assert len(batches) > 2
+    assert rows()["fact_sales"] == sum(batches.values())
+    assert rows(0) == {**rows(), "fact_sales": sum(batches.values()) - batches[0]}
+    assert rows(max(batches)) == {**rows(), "fact_sales": 0}
+
+
 def _publish_in_two_parts(spark, folder, topic, chunk_rows):
     messages = sale_messages(spark, folder)
     middle = messages.approxQuantile("msg_offset", [0.5], 0.0)[0]
